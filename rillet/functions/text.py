@@ -31,9 +31,13 @@ def decode_utf8(raw) -> Column:
     return F.make_valid_utf8(_col(raw).cast("string"))
 
 
+# Characters U+0000 to U+0020: spaces, tabs, carriage returns, newlines, controls.
+CONTROL_AND_SPACE = "".join(chr(i) for i in range(0x21))
+
+
 def java_trim(s) -> Column:
     """Remove leading and trailing characters up to U+0020 (spaces, tabs, CR, LF)."""
-    return F.regexp_replace(_col(s), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.btrim(_col(s), F.lit(CONTROL_AND_SPACE))
 
 
 def is_decimal_literal(s) -> Column:
@@ -43,7 +47,11 @@ def is_decimal_literal(s) -> Column:
 
 
 def decimal_or_null(s) -> Column:
-    """The value of a finite decimal literal as a double, else null."""
+    """The value of a finite decimal literal as a double, else null.
+
+    The literal check rules out ``NaN`` and ``Infinity``; the bound rules out
+    literals too large for a double, such as ``1e999``.
+    """
     s = _col(s)
-    value = F.when(is_decimal_literal(s), s.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    value = s.try_cast("double")
+    return F.when(is_decimal_literal(s) & (F.abs(value) < F.lit(float("inf"))), value)
