@@ -60,3 +60,31 @@ def run_folder(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable on executors for Pandas functions.
+
+    Jobs that run Python on executors (``mapInPandas``, state functions) need
+    the package there.  Once per application it is zipped into the shared
+    checkpoint folder and added with ``addPyFile``; clusters that install the
+    package on every node are unaffected.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import shutil
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = run_folder(spark, "pylib")
+    if "://" in target and not target.startswith("file:"):
+        local = tempfile.mkdtemp(prefix="rillet-pylib-")
+        archive = shutil.make_archive(os.path.join(local, "rillet"), "zip",
+                                      os.path.dirname(package_dir), "rillet")
+    else:
+        archive = shutil.make_archive(os.path.join(target.removeprefix("file:"), "rillet"),
+                                      "zip", os.path.dirname(package_dir), "rillet")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
