@@ -101,42 +101,71 @@ def update_model(centers: np.ndarray, weights: np.ndarray, points: np.ndarray,
 
 
 def fold_batches(batches: Iterator[pd.DataFrame], centers: np.ndarray, weights: np.ndarray,
-                 decay: float, batch: str = "batch_start") -> Iterator[pd.DataFrame]:
-    """Apply :func:`update_model` per batch in order; yield the model after each."""
+                 decay: float, batch: str = "batch_start", final_only: bool = False,
+                 chunk_rows: int = 50_000) -> Iterator[pd.DataFrame]:
+    """Apply :func:`update_model` per batch in order; yield the model after each.
+
+    Input arrives sorted by batch in Arrow chunks; batch boundaries are found
+    with one vectorised comparison per chunk, and a batch split across chunks
+    is carried over.  Output is gathered into large frames.
+    """
     k = len(centers)
+    out_keys, out_centers, out_weights = [], [], []
     pending_key, pending = None, []
 
-    def emit(key, chunks):
+    def apply(key, chunks):
         nonlocal centers, weights
-        pts = np.vstack(chunks) if chunks else np.empty((0, centers.shape[1]))
-        centers, weights = update_model(centers, weights, pts, decay)
-        return pd.DataFrame({batch: [key] * k, "cluster": np.arange(k, dtype=np.int32),
-                             "center": [c.tolist() for c in centers],
-                             "weight": weights.astype(float)})
+        centers, weights = update_model(centers, weights, np.vstack(chunks), decay)
+        if not final_only:
+            out_keys.append(key)
+            out_centers.append(centers.copy())
+            out_weights.append(weights.copy())
+
+    def frame(keys, cs, ws):
+        return pd.DataFrame({batch: np.repeat(np.array(keys), k),
+                             "cluster": np.tile(np.arange(k, dtype=np.int32), len(keys)),
+                             "center": [row.tolist() for c in cs for row in c],
+                             "weight": np.concatenate(ws).astype(float)})
 
     for pdf in batches:
-        for key, group in pdf.groupby(batch, sort=False):
-            pts = np.array(group["features"].tolist(), dtype=float)
+        if pdf.empty:
+            continue
+        keys = pdf[batch].to_numpy()
+        feats = np.array(pdf["features"].tolist(), dtype=float)
+        cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+        for lo, hi in zip(np.r_[0, cuts], np.r_[cuts, len(keys)]):
+            key = keys[lo]
             if pending_key is not None and key != pending_key:
-                yield emit(pending_key, pending)
+                apply(pending_key, pending)
                 pending = []
             pending_key = key
-            pending.append(pts)
+            pending.append(feats[lo:hi])
+        if len(out_keys) * k >= chunk_rows:
+            yield frame(out_keys, out_centers, out_weights)
+            out_keys, out_centers, out_weights = [], [], []
     if pending_key is not None:
-        yield emit(pending_key, pending)
+        apply(pending_key, pending)
+        if final_only:
+            out_keys, out_centers, out_weights = [pending_key], [centers], [weights]
+    if out_keys:
+        yield frame(out_keys, out_centers, out_weights)
 
 
 def train_online(points: DataFrame, centers: Sequence[Sequence[float]],
                  weights: Sequence[float] | None = None, decay: float = 1.0,
-                 batch: str = "batch_start") -> DataFrame:
-    """Model history: ``batch, cluster, center, weight`` after every batch."""
+                 batch: str = "batch_start", final_only: bool = False) -> DataFrame:
+    """Model history: ``batch, cluster, center, weight`` after every batch.
+
+    With ``final_only`` only the model after the last batch is returned.
+    """
     ship_library(points.sparkSession)
     c0 = np.asarray(centers, dtype=float)
     w0 = np.zeros(len(c0)) if weights is None else np.asarray(weights, dtype=float)
     ordered = (points.select(batch, "features").repartition(1)
                .sortWithinPartitions(batch))
     schema = f"{batch} timestamp, cluster int, center array<double>, weight double"
-    return ordered.mapInPandas(lambda it: fold_batches(it, c0, w0, decay, batch), schema)
+    return ordered.mapInPandas(
+        lambda it: fold_batches(it, c0, w0, decay, batch, final_only), schema)
 
 
 def model_versions(history: DataFrame, batch: str = "batch_start") -> DataFrame:

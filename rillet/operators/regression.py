@@ -71,8 +71,14 @@ def descend(w: list[float], gram: np.ndarray, target: np.ndarray, step: float,
     return cur.tolist(), t
 
 
-def _loss(w: np.ndarray, gram: np.ndarray, target: np.ndarray, yy: float) -> float:
-    return float(w @ gram @ w - 2.0 * w @ target + yy)
+def _loss(w: Sequence[float], gram: np.ndarray, target: np.ndarray, yy: float) -> float:
+    """Mean squared error of ``w`` from the batch moments: wᵀGw − 2wᵀh + yᵀy/n."""
+    if len(w) == 2:
+        w0, w1 = w
+        quad = gram[0, 0] * w0 * w0 + 2.0 * gram[0, 1] * w0 * w1 + gram[1, 1] * w1 * w1
+        return float(quad - 2.0 * (w0 * target[0] + w1 * target[1]) + yy)
+    v = np.asarray(w, dtype=float)
+    return float(v @ gram @ v - 2.0 * v @ target + yy)
 
 
 def fold_batches(moments: Iterator[pd.DataFrame], dim: int, initial: Sequence[float],
@@ -81,37 +87,41 @@ def fold_batches(moments: Iterator[pd.DataFrame], dim: int, initial: Sequence[fl
     """Fold per-batch moments in batch order into the weights after each batch."""
     w = [float(v) for v in initial]
     done = False
+    pairs = [(i, j) for i in range(dim) for j in range(i, dim)]
     for pdf in moments:
         rows = []
-        for rec in pdf.to_dict("records"):
+        keys = pdf[batch].tolist()
+        counts = pdf["n"].tolist()
+        xx = {p: pdf[f"xx_{p[0]}_{p[1]}"].tolist() for p in pairs}
+        xy = [pdf[f"xy_{i}"].tolist() for i in range(dim)]
+        yys = pdf["yy"].tolist()
+        for r in range(len(keys)):
             if done:
                 break
-            n = float(rec["n"])
+            n = float(counts[r])
             gram = np.empty((dim, dim))
-            for i in range(dim):
-                for j in range(i, dim):
-                    gram[i, j] = gram[j, i] = rec[f"xx_{i}_{j}"] / n
-            target = np.array([rec[f"xy_{i}"] / n for i in range(dim)])
-            yy = rec["yy"] / n
-            before = _loss(np.asarray(w), gram, target, yy)
+            for i, j in pairs:
+                gram[i, j] = gram[j, i] = xx[(i, j)][r] / n
+            target = np.array([xy[i][r] / n for i in range(dim)])
+            yy = yys[r] / n
+            before = _loss(w, gram, target, yy)
             new_w, t = descend(w, gram, target, step, iterations, tol)
-            after = _loss(np.asarray(new_w), gram, target, yy)
+            after = _loss(new_w, gram, target, yy)
             diverged = bool(not all(math.isfinite(v) for v in new_w)
                             or not math.isfinite(after)
                             or after > before * (1 + 1e-6) + 1e-12)
             if diverged and check_divergence and not stop_on_divergence:
                 raise DivergenceError(
-                    f"batch {rec[batch]}: loss rose from {before:.6g} to {after:.6g}; "
+                    f"batch {keys[r]}: loss rose from {before:.6g} to {after:.6g}; "
                     "scale the features or lower the step")
-            rows.append({batch: rec[batch], "n": int(rec["n"]), "iterations": t,
-                         "weights": new_w, "loss_before": before, "loss_after": after,
-                         "diverged": diverged})
+            rows.append((keys[r], int(counts[r]), t, new_w, before, after, diverged))
             if diverged and stop_on_divergence:
                 done = True
             else:
                 w = new_w
         if rows:
-            yield pd.DataFrame(rows)
+            yield pd.DataFrame(rows, columns=[batch, "n", "iterations", "weights",
+                                              "loss_before", "loss_after", "diverged"])
 
 
 def train_online(examples: DataFrame, dim: int, batch: str = "batch_start",

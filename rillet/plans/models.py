@@ -114,9 +114,8 @@ def kmeans_model_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def kmeans_update(spark: SparkSession, folder: str) -> DataFrame:
     """The model after the last training batch."""
-    history = kmeans_model_history(spark, folder)
-    last = history.select(F.max("batch_start")).scalar()
-    return history.where(F.col("batch_start") == last).select("cluster", "center", "weight")
+    final = kmeans.train_online(training_points(spark, folder), FIXED_CENTERS, final_only=True)
+    return final.select("cluster", "center", "weight")
 
 
 def scoring_points(spark: SparkSession, folder: str) -> DataFrame:
