@@ -1,0 +1,25 @@
+"""Joins against a small, already materialised side.
+
+A model table has one row per batch, so its size is known after it is
+written.  ``join_small`` counts it and broadcasts it only below a row bound;
+beyond the bound it falls back to a shuffle join, where adaptive execution
+splits skewed keys.  Broadcasting avoids sending every row of one hot key
+(one busy second, or a single batch) to one task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 200_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "inner",
+               max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` when it has at most ``max_rows``."""
+    rows = small.count()
+    side = F.broadcast(small) if rows <= max_rows else small
+    return big.join(side, on=on, how=how)

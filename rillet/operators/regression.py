@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillet.operators.joins import join_small
 from rillet.session import ship_library
 
 
@@ -156,9 +157,13 @@ def predict(weights: str = "weights", features: str = "features") -> F.Column:
 
 
 def score(examples: DataFrame, history: DataFrame, batch: str = "batch_start") -> DataFrame:
-    """Each example with ``prediction`` from the weights after its own batch."""
+    """Each example with ``prediction`` from the weights after its own batch.
+
+    ``history`` should be materialised; it is broadcast when its row count
+    (one row per batch) is below the bound of :func:`join_small`.
+    """
     model = history.select(batch, "weights")
-    joined = examples.join(model, on=batch)
+    joined = join_small(examples, model, on=batch)
     return joined.withColumn("prediction", predict()).drop("weights")
 
 

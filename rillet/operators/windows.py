@@ -35,39 +35,44 @@ def _window_starts(pane_start: str, length: float, slide: float):
 
 
 def sliding_concat(df: DataFrame, ts: str, value: str, order: Sequence[str] = (),
-                   length: float = 30.0, slide: float = 5.0, sep: str = ",") -> DataFrame:
+                   length: float = 30.0, slide: float = 5.0, sep: str = ",",
+                   by: Sequence[str] = ()) -> DataFrame:
     """Join the values of each sliding window with ``sep``, in (ts, *order) order.
 
     Windows are ``[start, start + length)`` for every start that is a multiple
     of ``slide``; windows without rows give no row.  Values are used as they
     are: empty values leave adjacent separators and nothing is escaped.
+    ``by`` keeps one window per key (for example per connection), which also
+    spreads a busy window over several tasks.
     """
+    by = list(by)
     keys = [ts, *order]
     item = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)], F.col(value).alias("v"))
-    panes = (df.select(batch_start(ts, slide).alias("pane_start"), item.alias("item"))
-             .groupBy("pane_start")
+    panes = (df.select(*by, batch_start(ts, slide).alias("pane_start"), item.alias("item"))
+             .groupBy(*by, "pane_start")
              .agg(F.count(F.lit(1)).alias("n"),
                   F.array_join(F.transform(F.array_sort(F.collect_list("item")),
                                            lambda x: x["v"]), sep).alias("text")))
-    windows = (panes.select(_window_starts("pane_start", length, slide).alias("window_start"),
+    windows = (panes.select(*by, _window_starts("pane_start", length, slide).alias("window_start"),
                             F.struct("pane_start", "text").alias("pane"), "n")
-               .groupBy("window_start")
+               .groupBy(*by, "window_start")
                .agg(F.sum("n").alias("n"),
                     F.array_join(F.transform(F.array_sort(F.collect_list("pane")),
                                              lambda p: p["text"]), sep).alias("lines")))
     end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(int(length * 1_000_000)))
-    return windows.select("window_start", end.alias("window_end"), "n", "lines")
+    return windows.select(*by, "window_start", end.alias("window_end"), "n", "lines")
 
 
 def sliding_count(words: DataFrame, ts: str, key: str = "word", length: float = 30.0,
-                  slide: float = 5.0, name: str = "count") -> DataFrame:
+                  slide: float = 5.0, name: str = "count", by: Sequence[str] = ()) -> DataFrame:
     """Occurrences of each key in every sliding window that holds it.
 
     Keys are counted per pane first (map-side combined), then each
     ``(pane, key, count)`` is added to the windows that contain the pane.
     """
-    per_pane = (words.select(batch_start(ts, slide).alias("pane_start"), key)
-                .groupBy("pane_start", key).agg(F.count(F.lit(1)).alias("c")))
-    return (per_pane.select(_window_starts("pane_start", length, slide).alias("window_start"),
+    by = list(by)
+    per_pane = (words.select(*by, batch_start(ts, slide).alias("pane_start"), key)
+                .groupBy(*by, "pane_start", key).agg(F.count(F.lit(1)).alias("c")))
+    return (per_pane.select(*by, _window_starts("pane_start", length, slide).alias("window_start"),
                             key, "c")
-            .groupBy("window_start", key).agg(F.sum("c").alias(name)))
+            .groupBy(*by, "window_start", key).agg(F.sum("c").alias(name)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rillet.operators import batches, kmeans, points, regression, telemetry
 from rillet.operators.asof import latest_version
+from rillet.operators.joins import join_small
 from rillet.operators.routing import good_rows
 from rillet.plans.points import SCORER_SOCKETS, TRAIN_FILES, TRAINER_SOCKETS, distinct_lines
 from rillet.plans.telemetry import readings
@@ -138,9 +139,10 @@ def streaming_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     history = _materialize(spark, kmeans.train_online(training_points(spark, folder), initial))
     versions = kmeans.model_versions(history).withColumnRenamed("batch_start", "model_batch")
     scoring = scoring_points(spark, folder)
-    lookup = latest_version(scoring, history, "batch_start", "batch_start", name="model_batch")
-    with_model = (scoring.join(lookup, on="batch_start", how="left")
-                  .join(versions, on="model_batch", how="left"))
+    lookup = _materialize(spark, latest_version(scoring, history, "batch_start", "batch_start",
+                                                name="model_batch"))
+    with_model = join_small(join_small(scoring, lookup, on="batch_start", how="left"),
+                            versions, on="model_batch", how="left")
     centers = F.coalesce(F.col("centers"), kmeans.literal_centers(initial))
     out = with_model.withColumn("cluster", kmeans.nearest(F.col("features"), centers))
     return out.select("source", "seq", "label", "cluster")

@@ -42,6 +42,31 @@ def read_lines(spark: SparkSession, path: str | None = None, *, host: str | None
     return df.withColumnRenamed("value", "line").withColumnRenamed("timestamp", "received_at")
 
 
+def read_log_files(spark: SparkSession, path: str, *, stream: bool = True,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of landed log files with ``path``, 1-based ``line_no`` and ``line``.
+
+    Each file is read whole and split on newlines, so line numbers are exact
+    per file; a final newline ends the last line rather than starting an
+    empty one, and carriage returns stay part of the line.  As a stream, each
+    new file is read once; ``modified_at`` is the file's arrival batch time.
+    """
+    if stream:
+        reader = spark.readStream.format("text").option("wholetext", True)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+        files = reader.load(path)
+    else:
+        files = spark.read.format("text").option("wholetext", True).load(path)
+    text = F.col("value")
+    lines = F.when(text == "", F.array().cast("array<string>")).otherwise(
+        F.split(F.regexp_replace(text, "\n$", ""), "\n"))
+    return files.select(F.input_file_name().alias("path"),
+                        F.posexplode(lines).alias("line_no", "line"),
+                        F.current_timestamp().alias("modified_at")).withColumn(
+        "line_no", F.col("line_no") + 1)
+
+
 def read_kafka(spark: SparkSession, brokers: str, topics: str | list[str], *,
                group: str | None = None, starting_offsets: str = "latest",
                min_partitions: int | None = None,
