@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.text import decode_utf8
+from rillet.functions.time import batch_start, utc_stamp
 from rillet.operators import messages, telemetry
 from rillet.operators.routing import good_rows, rejected_rows
 from rillet.sources.tables import read_table
@@ -14,11 +15,13 @@ DEVICE_ZONE = "+08:00"
 DEFAULT_INDEX = "micro"
 
 
-def telemetry_records(spark: SparkSession, folder: str) -> DataFrame:
+def telemetry_records(spark: SparkSession, folder: str, with_key: bool = False) -> DataFrame:
     """Distinct telemetry records (copies share partition and offset), value as text."""
     msgs = read_table(spark, folder, "kafka_messages").where(F.col("topic") == "telemetry")
-    msgs = messages.drop_replays(msgs.select("topic", "partition", "offset", "timestamp", "value"))
-    return msgs.select("partition", "offset", "timestamp", decode_utf8("value").alias("value"))
+    keep = ["topic", "partition", "offset", "timestamp", "value"] + (["key"] if with_key else [])
+    msgs = messages.drop_replays(msgs.select(*keep))
+    return msgs.select("partition", "offset", "timestamp", *(["key"] if with_key else []),
+                       decode_utf8("value").alias("value"))
 
 
 def parsed(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +41,7 @@ def parse_telemetry(spark: SparkSession, folder: str) -> DataFrame:
 # Positional parse of telemetry values; good records meet every rule.
 TELEMETRY_CTE = r"""
 WITH rec AS (
-  SELECT DISTINCT ON ("partition", "offset") "partition", "offset", "timestamp",
+  SELECT DISTINCT ON ("partition", "offset") "partition", "offset", "timestamp", key,
          decode(value) AS value
   FROM kafka_messages WHERE topic = 'telemetry'
 ), f AS (
@@ -97,7 +100,6 @@ def telemetry_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def telemetry_to_index(spark: SparkSession, folder: str) -> DataFrame:
     """Readings with their UTC time text, as indexed."""
-    from rillet.functions.time import utc_stamp
     return readings(spark, folder).select("partition", "offset", "humidity", "temp", "cpu",
                                           "memory", "disk", utc_stamp("ts").alias("time"))
 
@@ -141,3 +143,33 @@ def telemetry_features_wide(spark: SparkSession, folder: str) -> DataFrame:
 TELEMETRY_FEATURES_WIDE_SQL = TELEMETRY_CTE + """
 SELECT "partition", "offset", temp AS label, [humidity, cpu, memory, disk] AS features FROM good
 """
+
+
+def telemetry_device_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device and hour of broker time: good readings, rejects and mean temperature.
+
+    The device is the record key decoded as text (null when the producer sent
+    none).  One hub device sends a large share of all records; the counts are
+    hash aggregates combined map-side, so it costs one partial row per input
+    partition.
+    """
+    recs = telemetry_records(spark, folder, with_key=True)
+    parsed = telemetry.parse_telemetry(recs, "value", DEVICE_ZONE)
+    hour = batch_start("timestamp", 3600.0)
+    good = F.col("error").isNull()
+    return (parsed.select(decode_utf8("key").alias("device"), hour.alias("hour"), "error", "temp")
+            .groupBy("device", "hour")
+            .agg(F.count_if(good).alias("readings"),
+                 F.count_if(~good).alias("rejects"),
+                 F.avg("temp").alias("mean_temp")))
+
+
+TELEMETRY_DEVICE_HEALTH_SQL = TELEMETRY_CTE + """
+SELECT decode(key) AS device, to_timestamp((epoch_us("timestamp") // 3600000000) * 3600) AS hour,
+       count(*) FILTER (WHERE ok) AS readings, count(*) FILTER (WHERE NOT ok) AS rejects,
+       avg(CASE WHEN ok THEN temp END) AS mean_temp
+FROM (SELECT *, coalesce(local_ts IS NOT NULL AND isfinite(temp) AND isfinite(humidity)
+                         AND isfinite(cpu) AND isfinite(memory) AND isfinite(disk), false) AS ok
+      FROM num)
+GROUP BY ALL
+"""
