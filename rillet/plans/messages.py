@@ -60,3 +60,25 @@ def queue_console(spark: SparkSession, folder: str, queue: str = DEFAULT_QUEUE)
     """Bodies of one named queue, redeliveries included."""
     msgs = messages.queue_messages(read_table(spark, folder, "queue_messages"), queue)
     return msgs.select("delivery_tag", decode_utf8("body").alias("body"), "redelivered", "ts")
+
+
+def queue_redelivery_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries, redeliveries and their share per exact queue name and hour.
+
+    A rising share means consumers fail or time out before acknowledging.
+    """
+    from rillet.functions.time import batch_start
+    msgs = read_table(spark, folder, "queue_messages").select(
+        "queue", batch_start("ts", 3600.0).alias("hour"), "redelivered")
+    counts = msgs.groupBy("queue", "hour").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_if(F.col("redelivered")).alias("redeliveries"))
+    return counts.withColumn("rate", F.col("redeliveries") / F.col("deliveries"))
+
+
+QUEUE_REDELIVERY_RATE_SQL = """
+SELECT queue, to_timestamp((epoch_us(ts) // 3600000000) * 3600) AS hour, count(*) AS deliveries,
+       count(*) FILTER (WHERE redelivered) AS redeliveries,
+       (count(*) FILTER (WHERE redelivered))::DOUBLE / count(*) AS rate
+FROM queue_messages GROUP BY ALL
+"""
