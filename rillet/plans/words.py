@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.text import decode_utf8
-from rillet.operators import batches, state, windows, words
+from rillet.operators import batches, sets, state, windows, words
 from rillet.sources.tables import read_table
 
 FEEDER_CONNECTIONS = ("feeder-north:9999", "feeder-north:9999#2")
@@ -119,15 +119,7 @@ def feeder_union(spark: SparkSession, folder: str) -> DataFrame:
                                                                "received_at")
     first = lines.where(F.col("source") == FEEDER_CONNECTIONS[0])
     second = lines.where(F.col("source") == FEEDER_CONNECTIONS[1])
-    return union_streams_of(first, second)
-
-
-def union_streams_of(*streams: DataFrame) -> DataFrame:
-    """Bag union of streams by column name."""
-    out = streams[0]
-    for other in streams[1:]:
-        out = out.unionByName(other)
-    return out
+    return sets.union_streams(first, second)
 
 
 def union_streams(spark: SparkSession, folder: str) -> DataFrame:

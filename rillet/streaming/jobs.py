@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.functions.text import decode_utf8
-from rillet.functions.time import utc_stamp
-from rillet.operators import events, logs, telemetry, words
+from rillet.functions.time import batch_start, utc_stamp
+from rillet.operators import events, logs, sets, telemetry, words
 from rillet.operators.routing import good_rows, rejected_rows
 from rillet.sinks import console, files, index, jdbc
 from rillet.streaming.runner import start
@@ -232,3 +232,133 @@ def sliding_concat(lines: DataFrame, *, checkpoint: str, path: str, ts: str = "r
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=interval)
     return writer.start()
+
+
+def console_stream(stream: DataFrame, *, checkpoint: str, rows: int = 10, interval: str = "1 second",
+            available_now: bool = False) -> StreamingQuery:
+    """Print the first ``rows`` records of every micro-batch."""
+    writer = (stream.writeStream.format("console").option("numRows", rows)
+              .option("truncate", False).option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=interval)
+    return writer.start()
+
+
+def _store(batch: DataFrame, path: str | None, batch_id: int) -> None:
+    if path:
+        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+
+
+def kafka_word_count(records: DataFrame, *, checkpoint: str, output_path: str | None = None,
+                     interval: str = "2 seconds", available_now: bool = False,
+                     rows: int = 10) -> StreamingQuery:
+    """Words per micro-batch of a Kafka text topic, keys dropped, shown 10 at a time.
+
+    Read the topic with :func:`rillet.sources.read_kafka` and ``group=`` to
+    consume it as a consumer group.
+    """
+    values = records.select(decode_utf8("value").alias("value"))
+    tokens = words.tokenize(values, "value", token="word").select("word")
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        counts = words.word_count(batch)
+        _preview(counts, rows)
+        _store(counts, output_path, batch_id)
+
+    return start(tokens, [run], checkpoint, interval=interval, available_now=available_now)
+
+
+def _preview(df: DataFrame, rows: int) -> None:
+    console.preview(df, rows)
+
+
+def topic_console(messages_stream: DataFrame, topic_filter: str, *, checkpoint: str,
+                  rows: int = 10, interval: str = "1 second",
+                  available_now: bool = False) -> StreamingQuery:
+    """Payloads of MQTT messages whose topic matches the filter, 10 per batch."""
+    from rillet.operators.messages import filter_topic
+    shown = filter_topic(messages_stream, topic_filter).select(
+        "topic", decode_utf8("payload").alias("payload"), "ts")
+    return console_stream(shown, checkpoint=checkpoint, rows=rows, interval=interval,
+                   available_now=available_now)
+
+
+def queue_console(spark: SparkSession, landed_path: str, queue: str, *, checkpoint: str,
+                  rows: int = 10, interval: str = "1 second",
+                  available_now: bool = False) -> StreamingQuery:
+    """Bodies of one named queue from the landed table, reading only its partition."""
+    from rillet.sources.live import read_landed_stream
+    schema = ("body binary, delivery_tag bigint, redelivered boolean, ts timestamp, "
+              "queue string, batch_id bigint")
+    escaped = queue.replace("'", "''")
+    stream = read_landed_stream(spark, landed_path, schema, where=f"queue = '{escaped}'")
+    shown = stream.select("delivery_tag", decode_utf8("body").alias("body"), "redelivered", "ts")
+    return console_stream(shown, checkpoint=checkpoint, rows=rows, interval=interval,
+                   available_now=available_now)
+
+
+def line_value_counts(*connections: DataFrame, checkpoint: str, output_path: str | None = None,
+                      interval: str = "1 second", available_now: bool = False,
+                      rows: int = 10) -> StreamingQuery:
+    """Identical whole lines per micro-batch over the union of several connections."""
+    merged = sets.union_streams(*[c.select("line") for c in connections])
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        counts = words.count_by_value(batch, "line")
+        _preview(counts, rows)
+        _store(counts, output_path, batch_id)
+
+    return start(merged, [run], checkpoint, interval=interval, available_now=available_now)
+
+
+def event_counts(raw: DataFrame, *, checkpoint: str, output_path: str | None = None,
+                 interval: str = "10 seconds", available_now: bool = False,
+                 message: str = "Received %d flume events.") -> StreamingQuery:
+    """Events per micro-batch, printed as a received-events message."""
+    stamped = with_batch_time(raw.select("received_at"))
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        counted = batch.groupBy("batch_time").agg(F.count(F.lit(1)).alias("n")).withColumn(
+            "message", F.format_string(message, F.col("n")))
+        for row in counted.select("message").collect():
+            print(row.message)
+        _store(counted, output_path, batch_id)
+
+    return start(stamped, [run], checkpoint, interval=interval, available_now=available_now)
+
+
+def points_online_regression(lines: DataFrame, *, model_path: str, quarantine_path: str,
+                             checkpoint: str, dim: int = 2, ts: str = "arrived_at",
+                             interval: str = "1 second", available_now: bool = False,
+                             preview_rows: int = 10) -> StreamingQuery:
+    """Point lines → rejects to quarantine, good points with ``dim`` features → model table."""
+    from rillet.operators import points as point_ops
+    from rillet.operators import regression
+    from rillet.streaming import learning
+    parsed = point_ops.parse_points(lines)
+    arity = F.when(F.col("error").isNull() & (F.size("features") != dim),
+                   F.lit(f"not exactly {dim} features")).otherwise(F.col("error"))
+    parsed = parsed.withColumn("error", arity).withColumn("batch_start", batch_start(ts, 1.0))
+
+    def train(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        (rejected_rows(batch, ["source", "seq", "line"]).write.mode("overwrite")
+         .parquet(f"{quarantine_path.rstrip('/')}/batch_id={batch_id}"))
+        good = good_rows(batch, ["batch_start", "label", "features"])
+        first = good.select(F.min(F.unix_millis("batch_start"))).first()[0]
+        if first is None:
+            return
+        start_w = learning.latest_weights(spark, model_path, first, dim)
+        history = regression.train_online(good, dim, initial=start_w).persist()
+        try:
+            scored = regression.score(good, history)
+            _preview(scored.select("label", "prediction"), preview_rows)
+            rows = history.join(regression.batch_errors(scored), "batch_start")
+            (rows.select("batch_start", "n", "iterations", "weights", "mse", "sse",
+                         F.unix_millis("batch_start").alias("batch_ms"))
+             .coalesce(1).write.mode("overwrite")
+             .parquet(f"{model_path.rstrip('/')}/batch_id={batch_id}"))
+        finally:
+            history.unpersist()
+
+    return start(parsed, [train], checkpoint, interval=interval, available_now=available_now)
