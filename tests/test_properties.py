@@ -1,4 +1,4 @@
-"""Property checks on generated inputs, against plain reference implementations."""
+"""Property checks on generated inputs, against plain Python versions of each rule."""
 
 import re
 

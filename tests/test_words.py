@@ -10,7 +10,7 @@ from rillet.plans import words as word_jobs
 
 
 def java_split(line):
-    """Reference behaviour of splitting on one space: trailing empties dropped."""
+    """Splitting on one space as String.split does: trailing empty tokens dropped."""
     parts = line.split(" ")
     while parts and parts[-1] == "":
         parts.pop()
