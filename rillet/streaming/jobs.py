@@ -330,35 +330,34 @@ def event_counts(raw: DataFrame, *, checkpoint: str, output_path: str | None = N
 def points_online_regression(lines: DataFrame, *, model_path: str, quarantine_path: str,
                              checkpoint: str, dim: int = 2, ts: str = "arrived_at",
                              interval: str = "1 second", available_now: bool = False,
-                             preview_rows: int = 10) -> StreamingQuery:
-    """Point lines → rejects to quarantine, good points with ``dim`` features → model table."""
+                             preview_rows: int = 10, watermark: str = "10 seconds",
+                             exclude: str | None = None) -> StreamingQuery:
+    """Point lines → rejects to quarantine, good points with ``dim`` features → model table.
+
+    Two queries share the parse: one stores each micro-batch's rejects, the
+    other trains on closed windows (see :mod:`rillet.streaming.learning`).
+    Returns the training query; the rejects query runs with ``-rejects``
+    appended to the checkpoint folder.
+    """
     from rillet.operators import points as point_ops
-    from rillet.operators import regression
     from rillet.streaming import learning
     parsed = point_ops.parse_points(lines)
     arity = F.when(F.col("error").isNull() & (F.size("features") != dim),
                    F.lit(f"not exactly {dim} features")).otherwise(F.col("error"))
-    parsed = parsed.withColumn("error", arity).withColumn("batch_start", batch_start(ts, 1.0))
+    parsed = parsed.withColumn("error", arity)
 
-    def train(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+    def store_rejects(batch: DataFrame, batch_id: int) -> None:
         (rejected_rows(batch, ["source", "seq", "line"]).write.mode("overwrite")
          .parquet(f"{quarantine_path.rstrip('/')}/batch_id={batch_id}"))
-        good = good_rows(batch, ["batch_start", "label", "features"])
-        first = good.select(F.min(F.unix_millis("batch_start"))).first()[0]
-        if first is None:
-            return
-        start_w = learning.latest_weights(spark, model_path, first, dim)
-        history = regression.train_online(good, dim, initial=start_w).persist()
-        try:
-            scored = regression.score(good, history)
-            _preview(scored.select("label", "prediction"), preview_rows)
-            rows = history.join(regression.batch_errors(scored), "batch_start")
-            (rows.select("batch_start", "n", "iterations", "weights", "mse", "sse",
-                         F.unix_millis("batch_start").alias("batch_ms"))
-             .coalesce(1).write.mode("overwrite")
-             .parquet(f"{model_path.rstrip('/')}/batch_id={batch_id}"))
-        finally:
-            history.unpersist()
-
-    return start(parsed, [train], checkpoint, interval=interval, available_now=available_now)
+
+    rejects = start(parsed, [store_rejects], checkpoint.rstrip("/") + "-rejects",
+                    interval=interval, available_now=available_now)
+    good = good_rows(parsed, [ts, "source", "label", "features"])
+    training = learning.online_regression(good, model_path=model_path, checkpoint=checkpoint,
+                                          dim=dim, ts=ts, interval=interval,
+                                          available_now=available_now,
+                                          preview_rows=preview_rows, watermark=watermark,
+                                          exclude=exclude)
+    if available_now:
+        rejects.awaitTermination()
+    return training

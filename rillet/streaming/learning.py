@@ -1,13 +1,14 @@
 """Online learners as streams, with a model table versioned by batch.
 
-The unit of training is the fixed-length window (1 second); a micro-batch
-may deliver several windows, which are trained in time order, and a window
-is expected to arrive within one micro-batch (as when the source delivers
-in broker-time order and the trigger matches the window).  Before a
-micro-batch trains, it reads the latest stored model older than its first
-window; after training it writes one model row per window into the
-micro-batch's partition of the model table, overwriting it if the
-micro-batch runs again.  So a
+The unit of training is the fixed-length event-time window (1 second).
+Examples are watermarked and grouped by window in append mode, so each
+window reaches the training step exactly once and complete, after the
+watermark has passed its end – even when its rows arrived spread over
+several micro-batches.  A micro-batch may close several windows; they are
+trained in time order.  Before training, the latest stored model older than
+the first closed window is read; after training one model row per window is
+written into the micro-batch's partition of the model table, overwritten if
+the micro-batch runs again.  So a
 restart – even after a batch that was half written – continues from the
 stored models and ends with the same history as an uninterrupted run.
 """
@@ -51,13 +52,35 @@ def read_regression_models(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MODEL_SCHEMA).parquet(path).drop("batch_ms", "batch_id")
 
 
+def closed_windows(stream: DataFrame, ts: str, columns: list[str], window_seconds: float = 1.0,
+                   watermark: str | None = "10 seconds",
+                   exclude: str | None = None) -> DataFrame:
+    """Rows of each event-time window, emitted once the watermark passes the window.
+
+    ``watermark`` is the allowed lateness on ``ts``; pass None when the stream
+    already carries a watermark on ``ts`` (for example from a dedup).
+    ``exclude`` drops rows after the watermark has seen them (an end-of-input
+    marker moves the watermark without becoming data).  Rows later than the
+    watermark are dropped by Spark, as in any append-mode aggregation.
+    """
+    marked = stream.withWatermark(ts, watermark) if watermark else stream
+    if exclude:
+        marked = marked.where(F.when(F.expr(exclude), F.col(ts).isNull()).otherwise(F.lit(True)))
+    width = f"{int(round(window_seconds * 1000))} milliseconds"
+    grouped = marked.groupBy(F.window(ts, width).alias("w")).agg(
+        F.collect_list(F.struct(*columns)).alias("rows"))
+    return grouped.select(F.col("w.start").alias("batch_start"), F.inline("rows"))
+
+
 def online_regression(examples: DataFrame, *, model_path: str, checkpoint: str, dim: int = 2,
                       ts: str = "timestamp", window_seconds: float = 1.0, step: float = 0.1,
                       iterations: int = 50, tol: float = 1e-3, interval: str = "1 second",
                       available_now: bool = False, preview_rows: int = 10,
-                      quarantine: DataFrame | None = None) -> StreamingQuery:
+                      watermark: str | None = "10 seconds",
+                      exclude: str | None = None) -> StreamingQuery:
     """Train on ``label, features`` examples per window; store every window's model."""
-    windowed = examples.withColumn("batch_start", batch_start(ts, window_seconds))
+    windowed = closed_windows(examples, ts, ["label", "features"], window_seconds, watermark,
+                              exclude)
 
     def train(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -94,9 +117,10 @@ def latest_centers(spark: SparkSession, path: str, before_ms: int, initial, weig
 
 def kmeans_training(points: DataFrame, *, model_path: str, checkpoint: str, initial,
                     ts: str = "arrived_at", window_seconds: float = 1.0, decay: float = 1.0,
-                    interval: str = "1 second", available_now: bool = False) -> StreamingQuery:
-    """Update the centres once per window; store centres and weights per window."""
-    windowed = points.withColumn("batch_start", batch_start(ts, window_seconds))
+                    interval: str = "1 second", available_now: bool = False,
+                    watermark: str = "10 seconds", exclude: str | None = None) -> StreamingQuery:
+    """Update the centres once per closed window; store centres and weights per window."""
+    windowed = closed_windows(points, ts, ["features"], window_seconds, watermark, exclude)
 
     def train(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
