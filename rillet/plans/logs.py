@@ -109,3 +109,23 @@ SELECT to_timestamp((epoch_us(modified_at) // 3000000) * 3) AS batch_start,
        count(*) FILTER (WHERE good) AS good, count(*) FILTER (WHERE NOT good) AS rejected
 FROM d GROUP BY ALL
 """
+
+
+def log_levels_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct good lines per source, level and hour of file modification time.
+
+    A source whose ERROR or FATAL share jumps is the first place to look.
+    """
+    lines, _ = logs.split_rejects(structured(spark, folder))
+    slim = (batches.with_batches(lines.select("path", "line_no", "source", "logtype",
+                                              "modified_at"), "modified_at", 3600.0)
+            .dropDuplicates(["path", "line_no"]))
+    return (slim.withColumnRenamed("batch_start", "hour").groupBy("source", "logtype", "hour")
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+LOG_LEVELS_BY_SOURCE_SQL = LOG_FIELDS_CTE + """
+SELECT src AS source, g3 AS logtype,
+       to_timestamp((epoch_us(modified_at) // 3600000000) * 3600) AS hour, count(*) AS n
+FROM d WHERE good GROUP BY ALL
+"""

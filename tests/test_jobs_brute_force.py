@@ -234,3 +234,25 @@ def test_kmeans_fold_on_training_points(spark, small_dir):
     final = {r.cluster: r for r in models.kmeans_update(spark, small_dir).collect()}
     last = history[max(history)]
     assert all(np.allclose(final[j].center, last[0][j], rtol=1e-9, atol=1e-9) for j in final)
+
+
+def test_car_activity(spark, small_dir):
+    raw = _table(small_dir, "agent_events")
+    groups = collections.defaultdict(list)
+    for t, b in zip(raw["received_at"], raw["body"]):
+        obj = _strict_object(b.decode("utf-8", "replace"))
+        if obj is None or not isinstance(obj.get("car"), str):
+            continue
+        hour = _utc(t).replace(minute=0, second=0, microsecond=0)
+        groups[(obj["car"], hour)].append(obj)
+    got = {(r.car, r.hour): r for r in events.car_activity(spark, small_dir).collect()}
+    assert set(got) == set(groups)
+    for key, objs in groups.items():
+        r = got[key]
+        loads = [float(o["load_kg"]) for o in objs if isinstance(o.get("load_kg"), (int, float))]
+        floors = {o["floor"] for o in objs if isinstance(o.get("floor"), int)}
+        assert r.events == len(objs)
+        assert r.floors == len(floors)
+        if loads:
+            assert r.max_load_kg == max(loads)
+            assert math.isclose(r.mean_load_kg, sum(loads) / len(loads), rel_tol=1e-9)
