@@ -56,8 +56,36 @@ def matches_topic(topic: Column, topic_filter: str) -> Column:
     return F.coalesce(topic.rlike(topic_filter_regex(topic_filter)), F.lit(False))
 
 
+def topic_prefix(topic_filter: str) -> tuple[str, bool]:
+    """The literal text every matching topic starts with, and whether it is the whole topic.
+
+    ``site/+/x`` gives ``("site/", False)``, ``site/#`` gives ``("site", False)``
+    (the parent level matches too) and ``a/b`` gives ``("a/b", True)``.
+    """
+    levels = topic_filter.split("/")
+    literal = []
+    for level in levels:
+        if level in ("+", "#"):
+            break
+        literal.append(level)
+    if len(literal) == len(levels):
+        return topic_filter, True
+    prefix = "/".join(literal)
+    follows = levels[len(literal)]
+    return (prefix + "/" if literal and follows == "+" else prefix), False
+
+
 def filter_topic(df: DataFrame, topic_filter: str, topic: str = "topic") -> DataFrame:
-    """Rows whose topic matches the subscription filter."""
+    """Rows whose topic matches the subscription filter.
+
+    The filter's literal prefix is added as a plain predicate, which reaches
+    the Parquet scan; the exact level-by-level match follows.
+    """
+    prefix, exact = topic_prefix(topic_filter)
+    if exact:
+        return df.where(F.col(topic) == F.lit(prefix))
+    if prefix:
+        df = df.where(F.col(topic).startswith(prefix))
     return df.where(matches_topic(F.col(topic), topic_filter))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.text import decode_utf8
-from rillet.operators import batches, sets, state, windows, words
+from rillet.operators import batches, state, windows, words
 from rillet.sources.tables import read_table
 
 FEEDER_CONNECTIONS = ("feeder-north:9999", "feeder-north:9999#2")
@@ -114,12 +114,16 @@ SELECT line_id, position, word AS name, '1' AS value FROM tok
 
 
 def feeder_union(spark: SparkSession, folder: str) -> DataFrame:
-    """The two connections to the north feeder as one stream; duplicates stay."""
+    """The two connections to the north feeder as one stream; duplicates stay.
+
+    Both connections are landed in one table and each row belongs to one
+    connection, so their bag union is a single scan filtered on the two
+    sources (pushed to Parquet); live connections are merged with
+    :func:`rillet.operators.sets.union_streams`.
+    """
     lines = read_table(spark, folder, "socket_lines").select("line_id", "source", "line",
                                                                "received_at")
-    first = lines.where(F.col("source") == FEEDER_CONNECTIONS[0])
-    second = lines.where(F.col("source") == FEEDER_CONNECTIONS[1])
-    return sets.union_streams(first, second)
+    return lines.where(F.col("source").isin(*FEEDER_CONNECTIONS))
 
 
 def union_streams(spark: SparkSession, folder: str) -> DataFrame:

@@ -177,3 +177,18 @@ def test_topic_filters_against_level_matching(spark, small_dir):
     got = {(r.filter, r.topic) for r in messages.topic_filter_matches(df, filters).collect()}
     want = {(f, t) for f in filters for t in topics if mqtt_match(f, t)}
     assert got == want
+
+
+def test_topic_prefixes(spark):
+    assert messages.topic_prefix("site/+/temperature") == ("site/", False)
+    assert messages.topic_prefix("site/#") == ("site", False)
+    assert messages.topic_prefix("#") == ("", False)
+    assert messages.topic_prefix("a/b") == ("a/b", True)
+    assert messages.topic_prefix("/site/+/alarm") == ("/site/", False)
+    # Made-up topics: the prefix predicate must never drop a match.
+    topics = ["site", "site/", "site/1/temperature", "site//temperature", "sitex/1/temperature",
+              "/site/1/alarm", "a/b", "a/b/c"]
+    df = spark.createDataFrame([(t,) for t in topics], "topic string")
+    for f in ["site/+/temperature", "site/#", "#", "a/b", "/site/+/alarm", "+/b"]:
+        got = sorted(r.topic for r in messages.filter_topic(df, f).collect())
+        assert got == sorted(t for t in topics if mqtt_match(f, t)), f
