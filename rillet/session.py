@@ -91,3 +91,25 @@ def ship_library(spark: SparkSession) -> None:
                                       "zip", os.path.dirname(package_dir), "rillet")
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
+
+
+def scale_conf(input_bytes: int, total_cores: int, partition_bytes: int = 256 << 20,
+               waves: int = 3) -> dict[str, str]:
+    """Settings that keep shuffle partitions at a size that fits executor memory.
+
+    The shuffle partition count is the larger of ``input_bytes / partition_bytes``
+    and ``waves`` tasks per core, so no task handles more than about
+    ``partition_bytes`` before spilling; adaptive execution then coalesces
+    small partitions to the advisory size and splits skewed ones.  File
+    splits use the same size.  For 100 TB on 8,000 cores this gives about
+    400,000 shuffle partitions of 256 MB.
+    """
+    partitions = max(int(input_bytes // partition_bytes) + 1, waves * total_cores)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes * 4),
+    }

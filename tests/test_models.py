@@ -115,3 +115,10 @@ def test_latest_version_against_brute_force(spark):
     for t in keys:
         earlier = [x for x in versions if x <= t]
         assert got[t] == (max(earlier) if earlier else None)
+
+
+def test_scale_conf_sizes_partitions():
+    from rillet.session import scale_conf
+    conf = scale_conf(100 << 40, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20) + 1
+    assert int(scale_conf(1 << 20, 8)["spark.sql.shuffle.partitions"]) == 24
