@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rillet.operators import points
 from rillet.operators.routing import good_rows, rejected_rows

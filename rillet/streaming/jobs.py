@@ -8,15 +8,19 @@ adds is the micro-batch, the checkpoint and replay-safe outputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.functions.text import decode_utf8
-from rillet.functions.time import batch_start, utc_stamp
+from rillet.functions.time import utc_stamp
 from rillet.operators import events, logs, sets, telemetry, words
+from rillet.operators import points as point_ops
+from rillet.operators.messages import filter_topic
 from rillet.operators.routing import good_rows, rejected_rows
 from rillet.sinks import console, files, index, jdbc
+from rillet.sources.live import read_landed_stream
+from rillet.streaming import learning
 from rillet.streaming.runner import start
 
 
@@ -194,7 +198,6 @@ def cumulative_word_count(lines: DataFrame, *, checkpoint: str, table: str,
 
 def read_cumulative(spark: SparkSession, table: str) -> DataFrame:
     """Current totals: the newest update of each word."""
-    from pyspark.sql import Window
     stored = spark.read.schema("word string, count bigint, batch_id bigint").parquet(table)
     newest = Window.partitionBy("word").orderBy(F.col("batch_id").desc())
     return (stored.withColumn("_r", F.row_number().over(newest)).where("_r = 1")
@@ -262,21 +265,16 @@ def kafka_word_count(records: DataFrame, *, checkpoint: str, output_path: str |
 
     def run(batch: DataFrame, batch_id: int) -> None:
         counts = words.word_count(batch)
-        _preview(counts, rows)
+        console.preview(counts, rows)
         _store(counts, output_path, batch_id)
 
     return start(tokens, [run], checkpoint, interval=interval, available_now=available_now)
 
 
-def _preview(df: DataFrame, rows: int) -> None:
-    console.preview(df, rows)
-
-
 def topic_console(messages_stream: DataFrame, topic_filter: str, *, checkpoint: str,
                   rows: int = 10, interval: str = "1 second",
                   available_now: bool = False) -> StreamingQuery:
     """Payloads of MQTT messages whose topic matches the filter, 10 per batch."""
-    from rillet.operators.messages import filter_topic
     shown = filter_topic(messages_stream, topic_filter).select(
         "topic", decode_utf8("payload").alias("payload"), "ts")
     return console_stream(shown, checkpoint=checkpoint, rows=rows, interval=interval,
@@ -287,7 +285,6 @@ def queue_console(spark: SparkSession, landed_path: str, queue: str, *, checkpoi
                   rows: int = 10, interval: str = "1 second",
                   available_now: bool = False) -> StreamingQuery:
     """Bodies of one named queue from the landed table, reading only its partition."""
-    from rillet.sources.live import read_landed_stream
     schema = ("body binary, delivery_tag bigint, redelivered boolean, ts timestamp, "
               "queue string, batch_id bigint")
     escaped = queue.replace("'", "''")
@@ -305,7 +302,7 @@ def line_value_counts(*connections: DataFrame, checkpoint: str, output_path: str
 
     def run(batch: DataFrame, batch_id: int) -> None:
         counts = words.count_by_value(batch, "line")
-        _preview(counts, rows)
+        console.preview(counts, rows)
         _store(counts, output_path, batch_id)
 
     return start(merged, [run], checkpoint, interval=interval, available_now=available_now)
@@ -339,8 +336,6 @@ def points_online_regression(lines: DataFrame, *, model_path: str, quarantine_pa
     Returns the training query; the rejects query runs with ``-rejects``
     appended to the checkpoint folder.
     """
-    from rillet.operators import points as point_ops
-    from rillet.streaming import learning
     parsed = point_ops.parse_points(lines)
     arity = F.when(F.col("error").isNull() & (F.size("features") != dim),
                    F.lit(f"not exactly {dim} features")).otherwise(F.col("error"))
