@@ -82,6 +82,26 @@ def _loss(w: Sequence[float], gram: np.ndarray, target: np.ndarray, yy: float) -
     return float(v @ gram @ v - 2.0 * v @ target + yy)
 
 
+def _descend2(w0: float, w1: float, g00: float, g01: float, g11: float, h0: float, h1: float,
+              rates: list[float], tol: float) -> tuple[float, float, int]:
+    """The recurrence for two features in plain floats."""
+    t = 0
+    for t, eta in enumerate(rates, start=1):
+        d0 = eta * (g00 * w0 + g01 * w1 - h0)
+        d1 = eta * (g01 * w0 + g11 * w1 - h1)
+        w0 -= d0
+        w1 -= d1
+        if t > 1 and math.sqrt(d0 * d0 + d1 * d1) < tol * max(math.sqrt(w0 * w0 + w1 * w1), 1.0):
+            break
+    return w0, w1, t
+
+
+def _loss2(w0: float, w1: float, g00: float, g01: float, g11: float, h0: float, h1: float,
+           yy: float) -> float:
+    return (g00 * w0 * w0 + 2.0 * g01 * w0 * w1 + g11 * w1 * w1
+            - 2.0 * (w0 * h0 + w1 * h1) + yy)
+
+
 def fold_batches(moments: Iterator[pd.DataFrame], dim: int, initial: Sequence[float],
                  step: float, iterations: int, tol: float, check_divergence: bool,
                  stop_on_divergence: bool, batch: str = "batch_start") -> Iterator[pd.DataFrame]:
@@ -89,6 +109,8 @@ def fold_batches(moments: Iterator[pd.DataFrame], dim: int, initial: Sequence[fl
     w = [float(v) for v in initial]
     done = False
     pairs = [(i, j) for i in range(dim) for j in range(i, dim)]
+    rates = [step / math.sqrt(t) for t in range(1, iterations + 1)]
+    columns = [batch, "n", "iterations", "weights", "loss_before", "loss_after", "diverged"]
     for pdf in moments:
         rows = []
         keys = pdf[batch].tolist()
@@ -100,14 +122,22 @@ def fold_batches(moments: Iterator[pd.DataFrame], dim: int, initial: Sequence[fl
             if done:
                 break
             n = float(counts[r])
-            gram = np.empty((dim, dim))
-            for i, j in pairs:
-                gram[i, j] = gram[j, i] = xx[(i, j)][r] / n
-            target = np.array([xy[i][r] / n for i in range(dim)])
             yy = yys[r] / n
-            before = _loss(w, gram, target, yy)
-            new_w, t = descend(w, gram, target, step, iterations, tol)
-            after = _loss(new_w, gram, target, yy)
+            if dim == 2:
+                g = (xx[(0, 0)][r] / n, xx[(0, 1)][r] / n, xx[(1, 1)][r] / n)
+                h = (xy[0][r] / n, xy[1][r] / n)
+                before = _loss2(w[0], w[1], *g, *h, yy)
+                n0, n1, t = _descend2(w[0], w[1], *g, *h, rates, tol)
+                new_w = [n0, n1]
+                after = _loss2(n0, n1, *g, *h, yy)
+            else:
+                gram = np.empty((dim, dim))
+                for i, j in pairs:
+                    gram[i, j] = gram[j, i] = xx[(i, j)][r] / n
+                target = np.array([xy[i][r] / n for i in range(dim)])
+                before = _loss(w, gram, target, yy)
+                new_w, t = descend(w, gram, target, step, iterations, tol)
+                after = _loss(new_w, gram, target, yy)
             diverged = bool(not all(math.isfinite(v) for v in new_w)
                             or not math.isfinite(after)
                             or after > before * (1 + 1e-6) + 1e-12)
@@ -121,8 +151,7 @@ def fold_batches(moments: Iterator[pd.DataFrame], dim: int, initial: Sequence[fl
             else:
                 w = new_w
         if rows:
-            yield pd.DataFrame(rows, columns=[batch, "n", "iterations", "weights",
-                                              "loss_before", "loss_after", "diverged"])
+            yield pd.DataFrame(rows, columns=columns)
 
 
 def train_online(examples: DataFrame, dim: int, batch: str = "batch_start",

@@ -44,10 +44,18 @@ def _unlabelled(spark: SparkSession, folder: str, prefix: str, dim: int) -> Data
 def trainer_examples(spark: SparkSession, folder: str) -> DataFrame:
     """Trainer-socket points with exactly two features, in 1-second batches."""
     return batches.with_batches(_labelled(spark, folder, TRAINER_SOCKETS, 2), "arrived_at",
-                                BATCH_SECONDS)
+                                BATCH_SECONDS).select("source", "seq", "batch_start", "label",
+                                                      "features")
 
 
 def _online(spark: SparkSession, examples: DataFrame, dim: int) -> tuple[DataFrame, DataFrame]:
+    """Train and score with the examples parsed once.
+
+    The examples are written once as a compact checkpoint (batch, label,
+    features and ids); the per-batch moments and the scoring pass both read
+    it instead of scanning and parsing the raw records twice.
+    """
+    examples = _materialize(spark, examples)
     history = _materialize(spark, regression.train_online(examples, dim))
     scored = regression.score(examples, history)
     return history, scored
@@ -80,7 +88,8 @@ def telemetry_examples(spark: SparkSession, folder: str, scale: float | None = F
                        features=("memory", "cpu")) -> DataFrame:
     """Telemetry readings as examples, batched by 1-second broker time."""
     rows = telemetry.assemble_features(readings(spark, folder), "temp", features, scale)
-    return batches.with_batches(rows, "timestamp", BATCH_SECONDS)
+    return batches.with_batches(rows, "timestamp", BATCH_SECONDS).select(
+        "partition", "offset", "batch_start", "label", "features")
 
 
 def telemetry_online_regression(spark: SparkSession, folder: str) -> DataFrame:
