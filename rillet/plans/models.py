@@ -143,6 +143,20 @@ def kmeans_assign(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     """Train from random centres on landed points; score each socket point with
     the model as it stood after the training batches up to its own."""
+    return _scored_with_versions(spark, folder).select("source", "seq", "label", "cluster")
+
+
+def kmeans_scoring_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each scoring point with its cluster and the model version that scored it.
+
+    ``model_batch`` is the training batch after which the model was stored;
+    null means the random start model, before any training batch.
+    """
+    return _scored_with_versions(spark, folder).select("source", "seq", "label", "cluster",
+                                                       "model_batch")
+
+
+def _scored_with_versions(spark: SparkSession, folder: str) -> DataFrame:
     start = kmeans.random_centers(spark, RANDOM_K, RANDOM_DIM, RANDOM_SEED)
     initial = [row["center"] for row in start.orderBy("cluster").collect()]
     history = _materialize(spark, kmeans.train_online(training_points(spark, folder), initial))
@@ -153,8 +167,7 @@ def streaming_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     with_model = join_small(join_small(scoring, lookup, on="batch_start", how="left"),
                             versions, on="model_batch", how="left")
     centers = F.coalesce(F.col("centers"), kmeans.literal_centers(initial))
-    out = with_model.withColumn("cluster", kmeans.nearest(F.col("features"), centers))
-    return out.select("source", "seq", "label", "cluster")
+    return with_model.withColumn("cluster", kmeans.nearest(F.col("features"), centers))
 
 
 KMEANS_ASSIGN_SQL = r"""

@@ -256,3 +256,29 @@ def test_car_activity(spark, small_dir):
         if loads:
             assert r.max_load_kg == max(loads)
             assert math.isclose(r.mean_load_kg, sum(loads) / len(loads), rel_tol=1e-9)
+
+
+def test_streaming_kmeans_quality(spark, mid_dir):
+    rows = models.streaming_kmeans(spark, mid_dir).collect()
+    by_cluster = {}
+    for r in rows:
+        by_cluster.setdefault(r.cluster, []).append(r.label)
+    good = 0
+    for labels in by_cluster.values():
+        top = max(set(labels), key=labels.count)
+        good += sum(1 for l in labels if l == top)
+    assert good >= 0.75 * len(rows)
+
+
+def test_scoring_versions_are_latest_training_batch(spark, small_dir):
+    scored = models.kmeans_scoring_versions(spark, small_dir).collect()
+    train = sorted({r.batch_start for r in models.training_points(spark, small_dir)
+                    .select("batch_start").collect()})
+    points = {(r.source, r.seq): r.batch_start for r in models.scoring_points(spark, small_dir)
+              .select("source", "seq", "batch_start").collect()}
+    assert len(scored) == len(points)
+    for r in scored:
+        earlier = [t for t in train if t <= points[(r.source, r.seq)]]
+        assert r.model_batch == (max(earlier) if earlier else None)
+    assert [(r.source, r.seq, r.cluster) for r in sorted(scored)] == [
+        (r.source, r.seq, r.cluster) for r in sorted(models.streaming_kmeans(spark, small_dir).collect())]
