@@ -1,10 +1,17 @@
-"""The online learners against Spark's own RDD-based MLlib implementations."""
+"""The online learners against Spark's own RDD-based MLlib implementations.
+
+MLlib runs one Spark job per gradient step, so the comparison covers the first
+batches of each model history; every batch is checked against a direct
+Python version in ``test_jobs_brute_force``.
+"""
 
 import collections
 import warnings
 
 import numpy as np
 import pytest
+
+FIRST_BATCHES = 12
 from pyspark.mllib.clustering import StreamingKMeansModel
 from pyspark.mllib.regression import LabeledPoint, LinearRegressionWithSGD
 
@@ -32,7 +39,7 @@ def test_regression_matches_mllib_on_trainer_points(spark, small_dir):
     batches = collections.defaultdict(list)
     for r in examples:
         batches[r.batch_start].append((list(r.features), r.label))
-    keys = sorted(batches)
+    keys = sorted(batches)[:FIRST_BATCHES]
     expected = _mllib_regression(spark.sparkContext, [batches[k] for k in keys])
     got = {r.batch_start: r.weights for r in
            models.points_online_regression(spark, small_dir).collect()}
@@ -51,7 +58,7 @@ def test_kmeans_matches_mllib_updates(spark, small_dir):
     for r in models.kmeans_model_history(spark, small_dir).collect():
         mine[r.batch_start][r.cluster] = (r.center, r.weight)
     sc = spark.sparkContext
-    for key in sorted(batches):
+    for key in sorted(batches)[:FIRST_BATCHES]:
         model = model.update(sc.parallelize(batches[key], 1), 1.0, "batches")
         for j, (c, w) in enumerate(zip(model.centers, model.clusterWeights)):
             assert np.allclose(mine[key][j][0], c, rtol=1e-9, atol=1e-9)
