@@ -30,5 +30,10 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the landed table ``name`` from ``folder``."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read the landed table ``name`` from ``folder``.
+
+    Tables with a declared schema are read with it, so no Parquet footer is
+    opened to infer one; other tables fall back to inference.
+    """
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(table_path(folder, name))
