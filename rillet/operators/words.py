@@ -54,14 +54,20 @@ def top_words(counts: DataFrame, n: int = 100, word: str = "word",
 
 
 def heavy_hitters(words: DataFrame, fraction: float = 0.01, word: str = "word",
-                  name: str = "count") -> DataFrame:
+                  name: str = "count", materialize: bool = True) -> DataFrame:
     """Words that make up at least ``fraction`` of all tokens, with their counts.
 
     Counts are exact, which meets any error bound.  The total is a scalar
     subquery over the same per-word counts, so no row is cross joined and no
-    data reaches the driver.
+    data reaches the driver.  With ``materialize`` the per-word counts (one
+    row per distinct word) are checkpointed first, so the text is scanned
+    and tokenised once for both the counts and the total.
     """
     counts = word_count(words, word=word, name=name)
+    if materialize:
+        from rillet.session import checkpoint_root
+        checkpoint_root(counts.sparkSession)
+        counts = counts.checkpoint(eager=True)
     total = counts.select(F.sum(name)).scalar()
     return counts.where(F.col(name) >= F.lit(fraction) * total)
 
