@@ -147,6 +147,13 @@ def kmeans_scoring(points: DataFrame, *, model_path: str, output_path: str, chec
         stored = _models(spark, model_path, KMEANS_SCHEMA)
         if stored is None:
             stored = spark.createDataFrame([], KMEANS_SCHEMA)
+        # Only versions from the newest one at or before the batch's first window up
+        # to its last window can be chosen; the rest of the history is not read.
+        lo, hi = batch.agg(F.min(F.unix_millis("batch_start")),
+                           F.max(F.unix_millis("batch_start"))).first()
+        floor = stored.where(F.col("batch_ms") <= lo).agg(F.max("batch_ms")).first()[0]
+        stored = stored.where((F.col("batch_ms") >= (lo if floor is None else floor))
+                              & (F.col("batch_ms") <= hi))
         versions = kmeans.model_versions(stored.withColumn("batch_start", F.col("batch_ms")))
         keys = batch.select(F.unix_millis("batch_start").alias("t"))
         lookup = latest_version(keys.select(F.timestamp_millis("t").alias("t")),
