@@ -55,3 +55,20 @@ def decimal_or_null(s) -> Column:
     s = _col(s)
     value = s.try_cast("double")
     return F.when(is_decimal_literal(s) & (F.abs(value) < F.lit(float("inf"))), value)
+
+
+# The same rules as SQL text, for jobs that build a whole parse as a few
+# ``selectExpr`` stages: one call into Spark per stage instead of one per
+# column operation.
+CONTROL_AND_SPACE_SQL = "'" + "".join("\\u%04x" % i for i in range(0x21)) + "'"
+DECIMAL_LITERAL_SQL = "'" + DECIMAL_LITERAL.replace("\\", "\\\\") + "'"
+
+
+def java_trim_sql(expr: str) -> str:
+    return f"btrim({expr}, {CONTROL_AND_SPACE_SQL})"
+
+
+def decimal_or_null_sql(expr: str) -> str:
+    value = f"try_cast({expr} AS DOUBLE)"
+    return (f"CASE WHEN coalesce({expr} RLIKE {DECIMAL_LITERAL_SQL}, false) "
+            f"AND abs({value}) < double('Infinity') THEN {value} END")

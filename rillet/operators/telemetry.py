@@ -15,8 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.functions.text import decimal_or_null, java_trim
-from rillet.functions.time import parse_local_time, utc_stamp
+from rillet.functions.text import decimal_or_null_sql, java_trim_sql
+from rillet.functions.time import utc_stamp
 
 READINGS = ("temp", "humidity", "cpu", "memory", "disk")
 
@@ -24,39 +24,39 @@ READINGS = ("temp", "humidity", "cpu", "memory", "disk")
 def parse_telemetry(df: DataFrame, value: str = "value", zone: str = "+08:00") -> DataFrame:
     """Add ``ts`` and the five readings, plus ``error`` for records that fail.
 
-    The parse is staged column by column so that every intermediate value is
-    computed once and the generated code stays small.
+    The parse runs in stages so that every intermediate value is computed
+    once and the generated code stays small.
     """
-    fields = F.split(F.col(value), ",")
-    out = df.withColumns({"_f0": F.get(fields, 0), "_f1": F.get(fields, 1),
-                          "_f2": F.get(fields, 2)})
-    out = out.withColumns({"_t1": F.split("_f1", " "), "_t2": F.split("_f2", " ")})
+    keep = [f"`{c}`" for c in df.columns]
+    v = f"`{value}`"
 
-    def after_colon(token):
-        return F.get(F.split(java_trim(token), ":"), 1)
+    def after_colon(token: str) -> str:
+        return f"get(split({java_trim_sql(token)}, ':'), 1)"
 
     raw = {
-        "temp": java_trim(F.get(F.col("_t1"), 1)),
-        "humidity": java_trim(F.get(F.col("_t1"), 2)),
-        "cpu": after_colon(F.get(F.col("_t2"), 1)),
-        "memory": after_colon(F.get(F.col("_t2"), 2)),
-        "disk": after_colon(F.get(F.col("_t2"), 3)),
+        "temp": java_trim_sql("get(_t1, 1)"),
+        "humidity": java_trim_sql("get(_t1, 2)"),
+        "cpu": after_colon("get(_t2, 1)"),
+        "memory": after_colon("get(_t2, 2)"),
+        "disk": after_colon("get(_t2, 3)"),
     }
-    out = out.withColumns({f"_{k}": decimal_or_null(v) for k, v in raw.items()})
-    out = out.withColumn("_ts", parse_local_time(java_trim(F.col("_f0")), zone))
-    bad_number = F.lit(False)
-    for k in READINGS:
-        bad_number = bad_number | F.col(f"_{k}").isNull()
-    error = (F.when(F.col(value).isNull(), F.lit("null value"))
-             .when(F.col(value) == "", F.lit("empty value"))
-             .when(F.col("_f2").isNull(), F.lit("fewer than three comma-separated fields"))
-             .when(bad_number, F.lit("a reading is missing or not a finite number"))
-             .when(F.col("_ts").isNull(), F.lit("time is not yyyy-MM-dd HH:mm:ss")))
-    out = out.withColumn("error", error)
-    good = F.col("error").isNull()
-    out = out.withColumns({"ts": F.when(good, F.col("_ts")),
-                           **{k: F.when(good, F.col(f"_{k}")) for k in READINGS}})
-    return out.drop("_f0", "_f1", "_f2", "_t1", "_t2", "_ts", *[f"_{k}" for k in READINGS])
+    out = df.selectExpr("*", f"split({v}, ',') AS _f")
+    out = out.selectExpr("*", "get(_f, 0) AS _f0", "get(_f, 2) AS _f2",
+                         "split(get(_f, 1), ' ') AS _t1", "split(get(_f, 2), ' ') AS _t2")
+    out = out.selectExpr("*", *[f"{sql} AS _s_{k}" for k, sql in raw.items()])
+    out = out.selectExpr(
+        "*", *[f"{decimal_or_null_sql(f'_s_{k}')} AS _{k}" for k in READINGS],
+        f"try_to_timestamp(concat({java_trim_sql('_f0')}, ' {zone}'), "
+        f"'yyyy-MM-dd HH:mm:ss XXX') AS _ts")
+    bad_number = " OR ".join(f"_{k} IS NULL" for k in READINGS)
+    error = (f"CASE WHEN {v} IS NULL THEN 'null value' "
+             f"WHEN {v} = '' THEN 'empty value' "
+             "WHEN _f2 IS NULL THEN 'fewer than three comma-separated fields' "
+             f"WHEN {bad_number} THEN 'a reading is missing or not a finite number' "
+             "WHEN _ts IS NULL THEN 'time is not yyyy-MM-dd HH:mm:ss' END")
+    out = out.selectExpr("*", f"{error} AS error")
+    return out.selectExpr(*keep, "error", "CASE WHEN error IS NULL THEN _ts END AS ts",
+                          *[f"CASE WHEN error IS NULL THEN _{k} END AS {k}" for k in READINGS])
 
 
 def telemetry_document(ts: str = "ts") -> F.Column:

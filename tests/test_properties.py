@@ -5,7 +5,9 @@ import re
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from rillet.functions.text import decimal_or_null, tokens
+from pyspark.sql import functions as F
+
+from rillet.functions.text import decimal_or_null, decimal_or_null_sql, java_trim, java_trim_sql, tokens
 from rillet.operators import logs, messages
 from tests.test_records import mqtt_match
 from tests.test_words import java_split
@@ -73,7 +75,25 @@ def test_log_fields_follow_leftmost_greedy_match(spark, lines):
 def test_decimal_literals(spark, texts):
     literal = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$")
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
-    got = {r.i: r.v for r in df.select("i", decimal_or_null("t").alias("v")).collect()}
+    got = {r.i: (r.v, r.w) for r in df.select("i", decimal_or_null("t").alias("v"),
+                                              F.expr(decimal_or_null_sql("t")).alias("w")).collect()}
     for i, t in enumerate(texts):
         ok = bool(literal.match(t)) and abs(float(t)) != float("inf")
-        assert got[i] == (float(t) if ok else None), t
+        assert got[i] == ((float(t),) * 2 if ok else (None, None)), t
+
+
+@SETTINGS
+@given(st.lists(st.lists(st.sampled_from(["a", " ", "\t", "\n", "\r", "\x00", "\x1f", "\x21",
+                                          "é"]), max_size=8).map("".join), min_size=20,
+                max_size=30))
+def test_trim_forms_agree(spark, texts):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = df.select("i", java_trim("t").alias("a"), F.expr(java_trim_sql("t")).alias("b")).collect()
+    for r in got:
+        text = texts[r.i]
+        start, end = 0, len(text)
+        while start < end and ord(text[start]) <= 0x20:
+            start += 1
+        while end > start and ord(text[end - 1]) <= 0x20:
+            end -= 1
+        assert r.a == r.b == text[start:end]

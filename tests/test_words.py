@@ -113,3 +113,28 @@ def test_batch_show_header_and_limit(spark, small_dir):
     r = rows[0]
     end_ms = int(r.batch_start.timestamp() * 1000) + 1000
     assert r.header == f"========= {end_ms} ms========="
+
+
+def test_sliding_windows_by_source(spark, small_dir):
+    from rillet.operators import windows
+    table = pq.read_table(f"{small_dir}/socket_lines.parquet").to_pydict()
+    rows = sorted(zip(table["received_at"], table["line_id"], table["source"], table["line"]))
+    expected = collections.defaultdict(list)
+    for ts, line_id, source, line in rows:
+        pane = int(ts.timestamp() * 1_000_000) // 5_000_000 * 5
+        for k in range(6):
+            expected[(source, pane - 5 * k)].append(line)
+    df = spark.read.parquet(f"{small_dir}/socket_lines.parquet")
+    got = windows.sliding_concat(df, "received_at", "line", order=["line_id"], by=["source"])
+    result = {(r.source, int(r.window_start.timestamp())): (r.n, r.lines) for r in got.collect()}
+    assert result == {k: (len(v), ",".join(v)) for k, v in expected.items()}
+    counts = windows.sliding_count(words.tokenize(df, keep=["source", "received_at"], token="word"),
+                                   "received_at", by=["source"])
+    per_key = collections.Counter()
+    for ts, _, source, line in rows:
+        pane = int(ts.timestamp() * 1_000_000) // 5_000_000 * 5
+        for k in range(6):
+            for token in java_split(line):
+                per_key[(source, pane - 5 * k, token)] += 1
+    assert {(r.source, int(r.window_start.timestamp()), r.word): r["count"]
+            for r in counts.collect()} == dict(per_key)
