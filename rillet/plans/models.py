@@ -22,7 +22,11 @@ RANDOM_K, RANDOM_DIM, RANDOM_SEED = 5, 3, 0
 
 
 def _materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Cut the lineage of a small reused result into the shared checkpoint folder."""
+    """Write a result that is read more than once to the shared checkpoint folder.
+
+    Later reads start from the written copy, which also cuts the lineage, so
+    a lost executor does not recompute the parse or the fold.
+    """
     checkpoint_root(spark)
     return df.checkpoint(eager=True)
 
