@@ -282,3 +282,27 @@ def test_scoring_versions_are_latest_training_batch(spark, small_dir):
         assert r.model_batch == (max(earlier) if earlier else None)
     assert [(r.source, r.seq, r.cluster) for r in sorted(scored)] == [
         (r.source, r.seq, r.cluster) for r in sorted(models.streaming_kmeans(spark, small_dir).collect())]
+
+
+def test_agent_gateway_health(spark, small_dir):
+    raw = _table(small_dir, "agent_events")
+    groups = collections.defaultdict(lambda: [0, 0, []])
+    for headers, body, t in zip(raw["headers"], raw["body"], raw["received_at"]):
+        h = dict(headers) if headers is not None else {}
+        key = (h.get("host"), _utc(t).replace(minute=0, second=0, microsecond=0))
+        g = groups[key]
+        g[0] += 1
+        if _strict_object(body.decode("utf-8", "replace")) is None:
+            g[1] += 1
+        stamp = h.get("timestamp")
+        if stamp is not None and re.fullmatch(r"\s*[+-]?[0-9]+\s*", stamp):
+            g[2].append(int(t.timestamp() * 1000) - int(stamp))
+    got = {(r.host, r.hour): r for r in events.agent_gateway_health(spark, small_dir).collect()}
+    assert set(got) == set(groups)
+    for key, (n, bad, lags) in groups.items():
+        r = got[key]
+        assert (r.events, r.rejected) == (n, bad)
+        if lags:
+            assert math.isclose(r.mean_lag_ms, sum(lags) / len(lags), rel_tol=1e-9)
+        else:
+            assert r.mean_lag_ms is None
