@@ -15,6 +15,8 @@ stored models and ends with the same history as an uninterrupted run.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,10 +39,35 @@ def _models(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
         return None
 
 
-def latest_weights(spark: SparkSession, path: str, before_ms: int, dim: int) -> list[float]:
-    """Weights of the newest stored model older than ``before_ms`` (zeros if none)."""
-    stored = _models(spark, path, MODEL_SCHEMA)
-    if stored is not None:
+def _previous_partition(spark: SparkSession, path: str, schema: str,
+                        batch_id: int | None) -> DataFrame | None:
+    """The model rows of the newest micro-batch before ``batch_id``, or None.
+
+    Windows close in time order, so the newest model older than a batch's
+    first window sits in the previous non-empty micro-batch's partition.
+    Only the folder listing is read to find it, not the model history.
+    """
+    stored = _models(spark, path, schema)
+    if stored is None or batch_id is None:
+        return None
+    ids = {int(m.group(1)) for f in stored.inputFiles()
+           if (m := re.search(r"batch_id=([0-9]+)", f))}
+    earlier = [i for i in ids if i < batch_id]
+    if not earlier:
+        return None
+    return stored.where(F.col("batch_id") == max(earlier))
+
+
+def latest_weights(spark: SparkSession, path: str, before_ms: int, dim: int,
+                   batch_id: int | None = None) -> list[float]:
+    """Weights of the newest stored model older than ``before_ms`` (zeros if none).
+
+    With ``batch_id`` only the previous micro-batch's partition is read.
+    """
+    for stored in (_previous_partition(spark, path, MODEL_SCHEMA, batch_id),
+                   _models(spark, path, MODEL_SCHEMA)):
+        if stored is None:
+            continue
         row = (stored.where(F.col("batch_ms") < before_ms).orderBy(F.col("batch_ms").desc())
                .select("weights").limit(1).collect())
         if row:
@@ -85,7 +112,7 @@ def online_regression(examples: DataFrame, *, model_path: str, checkpoint: str,
     def train(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         first = batch.select(F.min(F.unix_millis("batch_start"))).first()[0]
-        start_w = latest_weights(spark, model_path, first, dim)
+        start_w = latest_weights(spark, model_path, first, dim, batch_id)
         history = regression.train_online(batch, dim, initial=start_w, step=step,
                                           iterations=iterations, tol=tol).persist()
         try:
@@ -102,10 +129,16 @@ def online_regression(examples: DataFrame, *, model_path: str, checkpoint: str,
     return start(windowed, [train], checkpoint, interval=interval, available_now=available_now)
 
 
-def latest_centers(spark: SparkSession, path: str, before_ms: int, initial, weights=None):
-    """Centres and weights of the newest stored model older than ``before_ms``."""
-    stored = _models(spark, path, KMEANS_SCHEMA)
-    if stored is not None:
+def latest_centers(spark: SparkSession, path: str, before_ms: int, initial, weights=None,
+                   batch_id: int | None = None):
+    """Centres and weights of the newest stored model older than ``before_ms``.
+
+    With ``batch_id`` only the previous micro-batch's partition is read.
+    """
+    for stored in (_previous_partition(spark, path, KMEANS_SCHEMA, batch_id),
+                   _models(spark, path, KMEANS_SCHEMA)):
+        if stored is None:
+            continue
         newest = stored.where(F.col("batch_ms") < before_ms).select(F.max("batch_ms")).first()[0]
         if newest is not None:
             rows = (stored.where(F.col("batch_ms") == newest).orderBy("cluster")
@@ -125,7 +158,7 @@ def kmeans_training(points: DataFrame, *, model_path: str, checkpoint: str, init
     def train(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         first = batch.select(F.min(F.unix_millis("batch_start"))).first()[0]
-        centers, weights = latest_centers(spark, model_path, first, initial)
+        centers, weights = latest_centers(spark, model_path, first, initial, batch_id=batch_id)
         history = kmeans.train_online(batch, centers, weights, decay)
         (history.withColumn("batch_ms", F.unix_millis("batch_start")).coalesce(1)
          .write.mode("overwrite").parquet(f"{model_path.rstrip('/')}/batch_id={batch_id}"))
