@@ -145,7 +145,8 @@ def fold_batches(moments: Iterator[pd.DataFrame], dim: int, initial: Sequence[fl
                 raise DivergenceError(
                     f"batch {keys[r]}: loss rose from {before:.6g} to {after:.6g}; "
                     "scale the features or lower the step")
-            rows.append((keys[r], int(counts[r]), t, new_w, before, after, diverged))
+            rows.append((keys[r], int(counts[r]), t, None if diverged else new_w, before,
+                         after, diverged))
             if diverged and stop_on_divergence:
                 done = True
             else:

@@ -106,8 +106,9 @@ def telemetry_online_regression(spark: SparkSession, folder: str) -> DataFrame:
 def regression_divergence_check(spark: SparkSession, folder: str) -> DataFrame:
     """Train on unscaled telemetry and stop at the first batch whose loss rises.
 
-    The model history ends at that batch; its row is flagged ``diverged`` and
-    its runaway weights are reported but never carried forward.
+    The model history ends at that batch; its row is flagged ``diverged``,
+    reports the loss before and after, and carries no weights, so runaway
+    weights are never written or carried forward.
     """
     examples = telemetry_examples(spark, folder, scale=None)
     history = regression.train_online(examples, 2, stop_on_divergence=True)

@@ -67,7 +67,8 @@ def test_regression_divergence(spark):
     with pytest.raises(Exception, match="loss rose"):
         regression.train_online(ex, 2).collect()
     stopped = regression.train_online(ex, 2, stop_on_divergence=True).collect()
-    assert len(stopped) == 1 and stopped[0].diverged
+    assert len(stopped) == 1 and stopped[0].diverged and stopped[0].weights is None
+    assert stopped[0].loss_after > stopped[0].loss_before
 
 
 def test_kmeans_updates_match_known_values():
