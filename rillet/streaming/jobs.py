@@ -310,9 +310,16 @@ def line_value_counts(*connections: DataFrame, checkpoint: str, output_path: str
 
 def event_counts(raw: DataFrame, *, checkpoint: str, output_path: str | None = None,
                  interval: str = "10 seconds", available_now: bool = False,
-                 message: str = "Received %d flume events.") -> StreamingQuery:
-    """Events per micro-batch, printed as a received-events message."""
+                 message: str = "Received %d flume events.",
+                 observe_as: str | None = "events") -> StreamingQuery:
+    """Events per micro-batch, printed as a received-events message.
+
+    With ``observe_as`` the count is also an observed metric of the query, so
+    monitoring reads it from ``query.lastProgress["observedMetrics"]``.
+    """
     stamped = with_batch_time(raw.select("received_at"))
+    if observe_as:
+        stamped = stamped.observe(observe_as, F.count(F.lit(1)).alias("n"))
 
     def run(batch: DataFrame, batch_id: int) -> None:
         counted = batch.groupBy("batch_time").agg(F.count(F.lit(1)).alias("n")).withColumn(
