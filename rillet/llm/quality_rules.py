@@ -164,7 +164,8 @@ def judge_documents(documents: DataFrame, max_distance: float = MAX_DISTANCE) ->
     factor = _consistency()
     for _ in range(ROUNDS):
         near = _with_distance(passed, models)
-        limit = near.groupBy("group").agg(F.percentile_approx("distance", KEEP, 1000).alias("limit"))
+        # Written first, so that Spark knows its size and broadcasts it where it is small.
+        limit = saved(near.groupBy("group").agg(F.percentile_approx("distance", KEEP, 1000).alias("limit")), "limits")
         models = saved(_models(near.join(limit, "group").where("distance <= limit"), factor), "models")
     distance = F.when(~F.col("base_failed"), F.sqrt("distance"))
     return _with_distance(rows, models).withColumn("distance", distance).select(
