@@ -195,7 +195,10 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
                     data = zstandard.ZstdDecompressor().decompress(file.read(int(size)))
                 yield _frame(list(_parse(data)), RECORDS)
 
-    frames = index.groupBy("archive", "frame_start").agg(F.first("frame_bytes").alias("frame_bytes"))
+    # The list of frames is short and the frames are not, so the list is dealt to a fixed number of tasks.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frames = (index.groupBy("archive", "frame_start").agg(F.first("frame_bytes").alias("frame_bytes"))
+              .repartition(tasks, "archive", "frame_start"))
     return frames.mapInPandas(read, RECORDS)
 
 
