@@ -33,8 +33,9 @@ def epoch_millis(ts) -> Column:
 
 def utc_stamp(ts) -> Column:
     """``yyyy-MM-dd'T'HH:mm:ss'Z'`` of the instant in UTC, whatever the session zone."""
-    shifted = F.to_utc_timestamp(_col(ts), F.current_timezone())
-    return F.date_format(shifted, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    seconds = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.unix_seconds(_col(ts)).cast("decimal(18,6)"))
+    plain = (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + seconds).cast("string")
+    return F.concat(F.replace(plain, F.lit(" "), F.lit("T")), F.lit("Z"))
 
 
 def parse_local_time(text, zone: str = "+08:00", pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:

@@ -49,7 +49,7 @@ def topic_filter_regex(topic_filter: str) -> str:
     else:
         pattern = "/".join(parts)
     guard = "(?!\\$)" if levels[0] in ("+", "#") else ""
-    return f"(?s)^{guard}{pattern}$"
+    return f"(?s)\\A{guard}{pattern}\\z"
 
 
 def matches_topic(topic: Column, topic_filter: str) -> Column:
