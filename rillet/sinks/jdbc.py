@@ -1,16 +1,13 @@
 """JDBC table output that is safe to replay.
 
-Rows carry their batch id and a key.  Writing a batch first reads the keys
-already stored for that batch (the filter is pushed into the database) and
-appends only the missing rows, so a batch that is written again – whole or
-after a partial write – ends with exactly one copy of each row.  Rows are
-inserted by Spark's JDBC writer in batches per partition.
+Rows carry their batch id.  Writing a batch first deletes the rows already
+stored for it, so a batch that is written again, whole or after a partial
+write, ends with exactly its latest rows.  Spark's JDBC writer inserts the rows
+in batches per partition.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,26 +17,33 @@ def read_table(spark: SparkSession, url: str, table: str,
     return spark.read.jdbc(url, table, properties=dict(properties or {}))
 
 
-def _exists(spark: SparkSession, url: str, table: str, properties: dict[str, str]) -> bool:
+def _delete_batch(spark: SparkSession, url: str, table: str, properties: dict[str, str], batch_id: int) -> None:
+    """Remove a batch's rows; does nothing when there is no such table, and raises any other error."""
+    jvm = spark.sparkContext._jvm
+    settings = jvm.java.util.Properties()
+    for key, value in properties.items():
+        settings.setProperty(key, value)
+    connection = jvm.java.sql.DriverManager.getConnection(url, settings)
     try:
-        spark.read.jdbc(url, table, properties=properties).schema
-        return True
-    except Exception:
-        return False
-
-
-def write_batch(rows: DataFrame, url: str, table: str, batch_id: int, key: Sequence[str],
+        about = connection.getMetaData()
+        tables, names = about.getTables(None, None, "%", None), set()
+        while tables.next():
+            names.add(tables.getString("TABLE_NAME").lower())
+        if table.split(".")[-1].strip('"`').lower() in names:
+            quote = about.getIdentifierQuoteString().strip()
+            connection.createStatement().executeUpdate(
+                f"DELETE FROM {table} WHERE {quote}batch_id{quote} = {int(batch_id)}")
+    finally:
+        connection.close()
+
+
+def write_batch(rows: DataFrame, url: str, table: str, batch_id: int,
                 properties: dict[str, str] | None = None,
                 column_types: str | None = None) -> None:
-    """Append one batch's rows, skipping rows of this batch that are already stored."""
-    spark = rows.sparkSession
+    """Replace the stored rows of one batch by ``rows``."""
     props = dict(properties or {})
-    out = rows.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-    if _exists(spark, url, table, props):
-        stored = (spark.read.jdbc(url, table, properties=props)
-                  .where(F.col("batch_id") == int(batch_id)).select(*key))
-        out = out.join(stored, on=list(key), how="left_anti")
-    writer = out.write.mode("append")
+    _delete_batch(rows.sparkSession, url, table, props, batch_id)
+    writer = rows.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")).write.mode("append")
     if column_types:
         writer = writer.option("createTableColumnTypes", column_types)
     writer.jdbc(url, table, properties=props)

@@ -136,8 +136,7 @@ def words_to_database(lines: DataFrame, *, url: str, checkpoint: str,
             .select("line_id", "position", "name", F.lit("1").alias("value")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        jdbc.write_batch(batch, url, table, batch_id, key=["line_id", "position"],
-                         properties=properties,
+        jdbc.write_batch(batch, url, table, batch_id, properties=properties,
                          column_types="name VARCHAR(32672), value VARCHAR(8)")
 
     return start(rows, [write], checkpoint, interval=interval, available_now=available_now)
@@ -287,8 +286,7 @@ def queue_console(spark: SparkSession, landed_path: str, queue: str, *, checkpoi
     """Bodies of one named queue from the landed table, reading only its partition."""
     schema = ("body binary, delivery_tag bigint, redelivered boolean, ts timestamp, "
               "queue string, batch_id bigint")
-    escaped = queue.replace("'", "''")
-    stream = read_landed_stream(spark, landed_path, schema, where=f"queue = '{escaped}'")
+    stream = read_landed_stream(spark, landed_path, schema).where(F.col("queue") == queue)
     shown = stream.select("delivery_tag", decode_utf8("body").alias("body"), "redelivered", "ts")
     return console_stream(shown, checkpoint=checkpoint, rows=rows, interval=interval,
                    available_now=available_now)
