@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.text import decode_utf8
+from rillet.functions.time import batch_start
 from rillet.operators import messages
 from rillet.sources.tables import read_table
 
@@ -67,7 +68,6 @@ def queue_redelivery_rate(spark: SparkSession, folder: str) -> DataFrame:
 
     A rising share means consumers fail or time out before acknowledging.
     """
-    from rillet.functions.time import batch_start
     msgs = read_table(spark, folder, "queue_messages").select(
         "queue", batch_start("ts", 3600.0).alias("hour"), "redelivered")
     counts = msgs.groupBy("queue", "hour").agg(
@@ -82,3 +82,55 @@ SELECT queue, to_timestamp((epoch_us(ts) // 3600000000) * 3600) AS hour, count(*
        (count(*) FILTER (WHERE redelivered))::DOUBLE / count(*) AS rate
 FROM queue_messages GROUP BY ALL
 """
+
+
+def button_presses(spark: SparkSession, folder: str) -> DataFrame:
+    """Elevator button presses per site, floor and hour; a message delivered twice counts once."""
+    level = F.split("topic", "/")
+    presses = (read_table(spark, folder, "mqtt_messages").where(F.col("topic").startswith("site/"))
+               .where(F.col("payload") == F.lit(b"pressed")).distinct()
+               .select(level.alias("level"), batch_start("ts", 3600.0).alias("hour")))
+    return (presses.where("size(level) = 4 AND level[2] = 'button' AND level[1] != '' AND level[3] != ''")
+            .groupBy(F.col("level")[1].alias("site"), F.col("level")[3].alias("floor"), "hour")
+            .agg(F.count("*").alias("presses")))
+
+
+BUTTON_PRESSES_SQL = """
+SELECT level[2] AS site, level[4] AS floor, hour, count(*) AS presses
+FROM (SELECT string_split(topic, '/') AS level, to_timestamp((epoch_us(ts) // 3600000000) * 3600) AS hour
+      FROM (SELECT DISTINCT * FROM mqtt_messages) WHERE payload = 'pressed'::BLOB)
+WHERE len(level) = 4 AND level[1] = 'site' AND level[3] = 'button' AND level[2] != '' AND level[4] != ''
+GROUP BY ALL
+"""
+
+
+def kafka_landing_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Lost offsets and repeated copies of each Kafka partition, and where to read again.
+
+    Each record also marks the offset after it.  An offset that is marked but
+    not landed begins a gap, so gaps are found without sorting a partition.
+    """
+    rows = read_table(spark, folder, "kafka_messages").groupBy("topic", "partition", "offset").agg(
+        F.count("*").alias("rows"))
+    marks = F.array(F.struct("offset", "rows"), F.struct((F.col("offset") + 1).alias("offset"), F.lit(0).alias("rows")))
+    offsets = (rows.select("topic", "partition", F.inline(marks)).groupBy("topic", "partition", "offset")
+               .agg(F.sum("rows").alias("rows")))
+    landed = F.when(F.col("rows") > 0, F.col("offset"))
+    found = offsets.groupBy("topic", "partition").agg(
+        F.min(landed).alias("first_offset"), F.max(landed).alias("last_offset"), F.count(landed).alias("records"),
+        (F.sum("rows") - F.count(landed)).alias("copies"),
+        F.min(F.when(F.col("rows") == 0, F.col("offset"))).alias("gap"))
+    missing = F.col("last_offset") - F.col("first_offset") + 1 - F.col("records")
+    return found.withColumn("missing", missing).select(
+        "topic", "partition", "first_offset", "last_offset", "records", "copies", "missing",
+        F.when(F.col("missing") > 0, F.col("gap")).alias("first_missing"))
+
+
+KAFKA_LANDING_AUDIT_SQL = """
+WITH r AS (SELECT topic, "partition", "offset", count(*) AS n FROM kafka_messages GROUP BY ALL),
+     g AS (SELECT *, lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS following FROM r)
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS records,
+       (sum(n) - count(*))::BIGINT AS copies, max("offset") - min("offset") + 1 - count(*) AS missing,
+       min(CASE WHEN following > "offset" + 1 THEN "offset" + 1 END) AS first_missing
+FROM g GROUP BY ALL
+"""
