@@ -23,7 +23,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.operators.joins import join_small
 from rillet.session import ship_library
 
 
@@ -140,12 +139,12 @@ def fold_batches(moments: Iterator[pd.DataFrame], dim: int, initial: Sequence[fl
                 after = _loss(new_w, gram, target, yy)
             diverged = bool(not all(math.isfinite(v) for v in new_w)
                             or not math.isfinite(after)
-                            or after > before * (1 + 1e-6) + 1e-12)
+                            or after > before * (1 + 1e-6) + 1e-9 * yy)
             if diverged and check_divergence and not stop_on_divergence:
                 raise DivergenceError(
                     f"batch {keys[r]}: loss rose from {before:.6g} to {after:.6g}; "
                     "scale the features or lower the step")
-            rows.append((keys[r], int(counts[r]), t, None if diverged else new_w, before,
+            rows.append((keys[r], int(counts[r]), t, None if diverged and stop_on_divergence else new_w, before,
                          after, diverged))
             if diverged and stop_on_divergence:
                 done = True
@@ -157,12 +156,13 @@ def fold_batches(moments: Iterator[pd.DataFrame], dim: int, initial: Sequence[fl
 
 def train_online(examples: DataFrame, dim: int, batch: str = "batch_start",
                  initial: Sequence[float] | None = None, step: float = 0.1,
-                 iterations: int = 50, tol: float = 1e-3, check_divergence: bool = True,
+                 iterations: int = 50, tol: float = 1e-3, check_divergence: bool = False,
                  stop_on_divergence: bool = False) -> DataFrame:
     """Weights after every batch: ``batch, n, iterations, weights, loss_before, loss_after, diverged``.
 
     ``examples`` has ``label`` and ``features`` (``dim`` doubles) and the batch
-    column.  With ``check_divergence`` a batch whose loss rises raises
+    column.  Training goes on whatever the loss does.  With ``check_divergence`` a
+    batch whose loss rises, by more than rounding at the size of its labels, raises
     :class:`DivergenceError`; with ``stop_on_divergence`` the model history
     instead ends at the first such batch, which is reported and not applied.
     """
@@ -189,11 +189,10 @@ def predict(weights: str = "weights", features: str = "features") -> F.Column:
 def score(examples: DataFrame, history: DataFrame, batch: str = "batch_start") -> DataFrame:
     """Each example with ``prediction`` from the weights after its own batch.
 
-    ``history`` should be materialised; it is broadcast when its row count
-    (one row per batch) is below the bound of :func:`join_small`.
+    Spark broadcasts ``history`` (one row per batch) where it is measured to be small.
     """
     model = history.select(batch, "weights")
-    joined = join_small(examples, model, on=batch)
+    joined = examples.join(model, on=batch)
     return joined.withColumn("prediction", predict()).drop("weights")
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rillet.operators import batches, kmeans, points, regression, telemetry
 from rillet.operators.asof import latest_version
-from rillet.operators.joins import join_small
 from rillet.operators.routing import good_rows
 from rillet.plans.points import SCORER_SOCKETS, TRAIN_FILES, TRAINER_SOCKETS, distinct_lines
 from rillet.plans.telemetry import readings
@@ -169,8 +168,7 @@ def _scored_with_versions(spark: SparkSession, folder: str) -> DataFrame:
     scoring = scoring_points(spark, folder)
     lookup = _materialize(spark, latest_version(scoring, history, "batch_start", "batch_start",
                                                 name="model_batch"))
-    with_model = join_small(join_small(scoring, lookup, on="batch_start", how="left"),
-                            versions, on="model_batch", how="left")
+    with_model = scoring.join(lookup, "batch_start", "left").join(versions, "model_batch", "left")
     centers = F.coalesce(F.col("centers"), kmeans.literal_centers(initial))
     return with_model.withColumn("cluster", kmeans.nearest(F.col("features"), centers))
 

@@ -65,7 +65,7 @@ def test_regression_divergence(spark):
     batch = [([40.0, 12.5], 25.5), ([80.0, 70.0], 30.0)]
     ex = _examples(spark, [batch])
     with pytest.raises(Exception, match="loss rose"):
-        regression.train_online(ex, 2).collect()
+        regression.train_online(ex, 2, check_divergence=True).collect()
     stopped = regression.train_online(ex, 2, stop_on_divergence=True).collect()
     assert len(stopped) == 1 and stopped[0].diverged and stopped[0].weights is None
     assert stopped[0].loss_after > stopped[0].loss_before
@@ -123,3 +123,10 @@ def test_scale_conf_sizes_partitions():
     conf = scale_conf(100 << 40, 8000)
     assert int(conf["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20) + 1
     assert int(scale_conf(1 << 20, 8)["spark.sql.shuffle.partitions"]) == 24
+
+
+def test_regression_goes_on_when_the_fit_is_as_good_as_rounding(spark):
+    ex = spark.range(3000).selectExpr("timestamp_seconds(id) AS batch_start", "double(1013.25) AS label",
+                                      "array(double(0.5), double(0.25)) AS features")
+    found = regression.train_online(ex, 2, check_divergence=True).orderBy("batch_start").collect()
+    assert len(found) == 3000 and found[-1].loss_after < 1e-3
