@@ -16,24 +16,32 @@ The update rule per batch, in batch order:
    weights, the centres become ``x + p`` and ``x − p`` with
    ``p = 1e-14·max(|x|, 1)`` per coordinate.
 
-Each batch needs the centres left by the one before, so the update is a fold
-in batch order.  Spark parses, dedups and batches the points; the fold keeps
-only ``k`` centres in memory and streams the points of one batch at a time.
+Each batch needs the centres left by the one before, but only the per-cluster
+counts and sums of its points.  So training guesses the centres that every
+batch starts from, lets Spark assign and sum all points under that guess, and
+folds the sums in batch order into new centres.  These are the next guess.
+Every pass makes at least one more batch exact, and once a pass returns the
+centres it was given, they are the ones that batch-by-batch training gives.
+The points stay distributed; one task sees at most ``k`` rows of sums a batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.session import ship_library
+from rillet.session import checkpoint_root, ship_library
 
 SPLIT_RATIO = 1e-8
 SPLIT_OFFSET = 1e-14
+# Points that the first guess is trained on. It decides the number of passes, not the result.
+FIRST_GUESS_POINTS = 20_000
+# Centres this close, relative to their size, differ by the order of summation only.
+SAME_CENTER = 1e-9
 
 
 def random_centers(spark: SparkSession, k: int, dim: int, seed: int = 0) -> DataFrame:
@@ -72,23 +80,16 @@ def assign_clusters(points: DataFrame, centers: Sequence[Sequence[float]] | Colu
     return points.withColumn(name, nearest(F.col(features), cols))
 
 
-def update_model(centers: np.ndarray, weights: np.ndarray, points: np.ndarray,
+def move_centers(centers: np.ndarray, weights: np.ndarray, counts: np.ndarray, sums: np.ndarray,
                  decay: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
-    """One batch of the update rule; returns new (centres, weights)."""
+    """Steps 2 to 4 of the update rule, from one batch's count and sum per cluster."""
     centers = centers.copy()
     weights = weights * decay
-    if len(points):
-        d = ((points[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
-        label = d.argmin(axis=1)
-        k = len(centers)
-        counts = np.bincount(label, minlength=k).astype(float)
-        sums = np.zeros_like(centers)
-        np.add.at(sums, label, points)
-        touched = counts > 0
-        new_w = weights + counts
-        centers[touched] = ((weights[touched, None] * centers[touched] + sums[touched])
-                            / new_w[touched, None])
-        weights = new_w
+    touched = counts > 0
+    grown = weights + counts
+    centers[touched] = ((weights[touched, None] * centers[touched] + sums[touched])
+                        / grown[touched, None])
+    weights = grown
     heavy, light = int(weights.argmax()), int(weights.argmin())
     if weights[light] < SPLIT_RATIO * weights[heavy]:
         x = centers[heavy].copy()
@@ -100,72 +101,125 @@ def update_model(centers: np.ndarray, weights: np.ndarray, points: np.ndarray,
     return centers, weights
 
 
-def fold_batches(batches: Iterator[pd.DataFrame], centers: np.ndarray, weights: np.ndarray,
-                 decay: float, batch: str = "batch_start", final_only: bool = False,
-                 chunk_rows: int = 50_000) -> Iterator[pd.DataFrame]:
-    """Apply :func:`update_model` per batch in order; yield the model after each.
-
-    Input arrives sorted by batch in Arrow chunks; batch boundaries are found
-    with one vectorised comparison per chunk, and a batch split across chunks
-    is carried over.  Output is gathered into large frames.
-    """
-    k = len(centers)
-    out_keys, out_centers, out_weights = [], [], []
-    pending_key, pending = None, []
-
-    def apply(key, chunks):
-        nonlocal centers, weights
-        centers, weights = update_model(centers, weights, np.vstack(chunks), decay)
-        if not final_only:
-            out_keys.append(key)
-            out_centers.append(centers.copy())
-            out_weights.append(weights.copy())
-
-    def frame(keys, cs, ws):
-        return pd.DataFrame({batch: np.repeat(np.array(keys), k),
-                             "cluster": np.tile(np.arange(k, dtype=np.int32), len(keys)),
-                             "center": [row.tolist() for c in cs for row in c],
-                             "weight": np.concatenate(ws).astype(float)})
-
-    for pdf in batches:
-        if pdf.empty:
+def update_model(centers: np.ndarray, weights: np.ndarray, points: np.ndarray,
+                 decay: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+    """One batch of the update rule; returns new (centres, weights)."""
+    label = ((points[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    counts = np.bincount(label, minlength=len(centers)).astype(float)
+    sums = np.zeros_like(centers)
+    np.add.at(sums, label, points)
+    return move_centers(centers, weights, counts, sums, decay)
+
+
+def update_from_sums(centers: np.ndarray, weights: np.ndarray, rows: np.ndarray,
+                     decay: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+    """One batch of the update rule, from rows of ``cluster, count, sums…``."""
+    counts, sums = np.zeros(len(centers)), np.zeros_like(centers)
+    cluster = rows[:, 0].astype(int)
+    counts[cluster] = rows[:, 1]
+    sums[cluster] = rows[:, 2:]
+    return move_centers(centers, weights, counts, sums, decay)
+
+
+def rows_by_batch(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[int, np.ndarray]]:
+    """``(batch, rows)`` in turn, from frames sorted by their first column, the batch."""
+    current, parts = None, []
+    for frame in frames:
+        if frame.empty:
             continue
-        keys = pdf[batch].to_numpy()
-        feats = np.array(pdf["features"].tolist(), dtype=float)
+        keys = frame.iloc[:, 0].to_numpy()
+        rows = frame.iloc[:, 1:].to_numpy(dtype=float)
         cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
         for lo, hi in zip(np.r_[0, cuts], np.r_[cuts, len(keys)]):
-            key = keys[lo]
-            if pending_key is not None and key != pending_key:
-                apply(pending_key, pending)
-                pending = []
-            pending_key = key
-            pending.append(feats[lo:hi])
-        if len(out_keys) * k >= chunk_rows:
-            yield frame(out_keys, out_centers, out_weights)
-            out_keys, out_centers, out_weights = [], [], []
-    if pending_key is not None:
-        apply(pending_key, pending)
-        if final_only:
-            out_keys, out_centers, out_weights = [pending_key], [centers], [weights]
-    if out_keys:
-        yield frame(out_keys, out_centers, out_weights)
+            if parts and keys[lo] != current:
+                yield current, np.vstack(parts)
+                parts = []
+            current = int(keys[lo])
+            parts.append(rows[lo:hi])
+    if parts:
+        yield current, np.vstack(parts)
+
+
+def fold_batches(frames: Iterator[pd.DataFrame], update: Callable, centers: np.ndarray,
+                 weights: np.ndarray, decay: float, chunk: int = 10_000) -> Iterator[pd.DataFrame]:
+    """Apply ``update`` per batch in order; yield the model before and after each."""
+    columns = ["batch", "before", "centers", "weights"]
+    out = []
+    for key, rows in rows_by_batch(frames):
+        before = centers
+        centers, weights = update(centers, weights, rows, decay)
+        out.append((key, before.tolist(), centers.tolist(), weights.tolist()))
+        if len(out) == chunk:
+            yield pd.DataFrame(out, columns=columns)
+            out = []
+    if out:
+        yield pd.DataFrame(out, columns=columns)
+
+
+def _cluster_sums(points: DataFrame, guess: DataFrame, later: Column, dim: int) -> DataFrame:
+    """Count and sums of each batch's points per cluster, under the guessed centres."""
+    placed = points.join(guess.select("batch", "before"), "batch", "left").withColumn(
+        "cluster", nearest(F.col("features"), F.coalesce("before", later)))
+    sums = [F.sum(F.get("features", i)).alias(f"s{i}") for i in range(dim)]
+    return placed.groupBy("batch", "cluster").agg(F.count(F.lit(1)).alias("n"), *sums)
+
+
+def _moved(found: DataFrame, guess: DataFrame, later: Column) -> DataFrame:
+    """Batches that start from other centres than guessed."""
+    def differs(a: Column, b: Column) -> Column:
+        near = F.abs(a - b) <= SAME_CENTER * F.greatest(F.abs(a), F.lit(1.0))
+        return ~(a.eqNullSafe(b) | near)
+
+    pairs = found.select("batch", "before").join(
+        guess.select("batch", F.col("before").alias("guessed")), "batch", "left")
+    per_center = F.zip_with("before", F.coalesce("guessed", later),
+                            lambda c, g: F.exists(F.zip_with(c, g, differs), lambda d: d))
+    return pairs.where(F.exists(per_center, lambda d: d))
 
 
 def train_online(points: DataFrame, centers: Sequence[Sequence[float]],
                  weights: Sequence[float] | None = None, decay: float = 1.0,
-                 batch: str = "batch_start", final_only: bool = False) -> DataFrame:
+                 batch: str = "batch_start", final_only: bool = False,
+                 first_guess_points: int = FIRST_GUESS_POINTS) -> DataFrame:
     """Model history: ``batch, cluster, center, weight`` after every batch.
 
     With ``final_only`` only the model after the last batch is returned.
+    Training runs when this is called; each pass is written to the session's
+    checkpoint folder.  ``first_guess_points`` is how many of the earliest
+    points the first guess is trained on, in one task.
     """
-    ship_library(points.sparkSession)
+    spark = points.sparkSession
+    ship_library(spark)
+    checkpoint_root(spark)
     c0 = np.asarray(centers, dtype=float)
     w0 = np.zeros(len(c0)) if weights is None else np.asarray(weights, dtype=float)
-    ordered = (points.select(batch, "features").repartition(1)
-               .sortWithinPartitions(batch))
-    schema = f"{batch} timestamp, cluster int, center array<double>, weight double"
-    return ordered.mapInPandas(
-        lambda it: fold_batches(it, c0, w0, decay, batch, final_only), schema)
+    dim = c0.shape[1]
+    schema = ("batch bigint, before array<array<double>>, centers array<array<double>>, "
+              "weights array<double>")
+
+    def fold(rows: DataFrame, update: Callable) -> DataFrame:
+        return rows.mapInPandas(lambda it: fold_batches(it, update, c0, w0, decay),
+                                schema).checkpoint()
+
+    points = points.select(F.unix_micros(batch).alias("batch"), "features").checkpoint()
+    earliest = points.orderBy("batch").limit(first_guess_points).select(
+        "batch", *[F.get("features", i).alias(f"x{i}") for i in range(dim)])
+    found = fold(earliest.repartition(1).sortWithinPartitions("batch"), update_model)
+    last = found.orderBy(F.desc("batch")).select("centers").head()
+    later = literal_centers(last.centers if last else c0)
+    while True:
+        guess = found
+        sums = _cluster_sums(points, guess, later, dim)
+        found = fold(sums.repartition(1).sortWithinPartitions("batch", "cluster"),
+                     update_from_sums)
+        if _moved(found, guess, later).isEmpty():
+            break
+    if final_only:
+        found = found.orderBy(F.desc("batch")).limit(1)
+    each = F.posexplode(F.arrays_zip("centers", "weights")).alias("cluster", "model")
+    return found.select(F.timestamp_micros("batch").alias(batch), each).select(
+        batch, "cluster", F.col("model.centers").alias("center"),
+        F.col("model.weights").alias("weight"))
 
 
 def model_versions(history: DataFrame, batch: str = "batch_start") -> DataFrame:

@@ -142,7 +142,7 @@ def fold_batches(moments: Iterator[pd.DataFrame], dim: int, initial: Sequence[fl
                             or after > before * (1 + 1e-6) + 1e-9 * yy)
             if diverged and check_divergence and not stop_on_divergence:
                 raise DivergenceError(
-                    f"batch {keys[r]}: loss rose from {before:.6g} to {after:.6g}; "
+                    f"batch {pd.Timestamp(keys[r], unit='us')} UTC: loss rose from {before:.6g} to {after:.6g}; "
                     "scale the features or lower the step")
             rows.append((keys[r], int(counts[r]), t, None if diverged and stop_on_divergence else new_w, before,
                          after, diverged))
@@ -169,15 +169,17 @@ def train_online(examples: DataFrame, dim: int, batch: str = "batch_start",
     ship_library(examples.sparkSession)
     initial = list(initial) if initial is not None else [0.0] * dim
     moments = batch_moments(examples, dim, batch)
-    ordered = moments.repartition(1).sortWithinPartitions(batch)
-    schema = (f"{batch} timestamp, n bigint, iterations int, weights array<double>, "
+    # Python sees batch times as integers, so the session time zone cannot move them.
+    ordered = (moments.withColumn(batch, F.unix_micros(batch)).repartition(1)
+               .sortWithinPartitions(batch))
+    schema = (f"{batch} bigint, n bigint, iterations int, weights array<double>, "
               "loss_before double, loss_after double, diverged boolean")
 
     def fold(it):
         return fold_batches(it, dim, initial, step, iterations, tol, check_divergence,
                             stop_on_divergence, batch)
 
-    return ordered.mapInPandas(fold, schema)
+    return ordered.mapInPandas(fold, schema).withColumn(batch, F.timestamp_micros(batch))
 
 
 def predict(weights: str = "weights", features: str = "features") -> F.Column:

@@ -130,3 +130,32 @@ def test_regression_goes_on_when_the_fit_is_as_good_as_rounding(spark):
                                       "array(double(0.5), double(0.25)) AS features")
     found = regression.train_online(ex, 2, check_divergence=True).orderBy("batch_start").collect()
     assert len(found) == 3000 and found[-1].loss_after < 1e-3
+
+
+def test_kmeans_passes_match_training_batch_by_batch(spark):
+    """From a first guess trained on hardly any points, the passes reach the direct result."""
+    rng = np.random.default_rng(3)
+    centers = [[0.0, 0.0], [4.0, 4.0], [-4.0, 4.0]]
+    seconds = np.sort(rng.integers(0, 60, 600))
+    xs = rng.normal(size=(600, 2)) * 2 + np.array(centers)[rng.integers(0, 3, 600)]
+    pts = spark.createDataFrame([(int(t), x.tolist()) for t, x in zip(seconds, xs)],
+                                "t long, features array<double>").withColumn(
+        "batch_start", F.timestamp_seconds("t"))
+    for guess_points, decay in ((1, 1.0), (100, 0.9)):
+        got = {(r.t, r.cluster): (r.center, r.weight) for r in kmeans.train_online(
+            pts, centers, decay=decay, first_guess_points=guess_points)
+            .withColumn("t", F.unix_seconds("batch_start")).collect()}
+        c, w = np.array(centers), np.zeros(3)
+        for t in np.unique(seconds):
+            c, w = kmeans.update_model(c, w, xs[seconds == t], decay)
+            for j in range(3):
+                assert np.allclose(got[(int(t), j)][0], c[j], rtol=1e-8, atol=1e-8)
+                assert math.isclose(got[(int(t), j)][1], w[j], rel_tol=1e-12)
+        assert len(got) == 3 * len(np.unique(seconds))
+        last = kmeans.train_online(pts, centers, decay=decay, final_only=True).collect()
+        assert len(last) == 3 and np.allclose(sorted(r.center for r in last), sorted(c.tolist()))
+
+
+def test_kmeans_without_points_gives_no_models(spark):
+    none = spark.createDataFrame([], "batch_start timestamp, features array<double>")
+    assert kmeans.train_online(none, [[0.0], [1.0]]).count() == 0

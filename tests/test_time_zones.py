@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampType
 
+from rillet.operators import kmeans, regression
 from rillet.plans import events, logs, telemetry, words
 
 
@@ -32,3 +33,20 @@ def test_same_rows_in_any_session_zone(spark, small_dir, job):
     finally:
         spark.conf.set("spark.sql.session.timeZone", original)
     assert in_utc == elsewhere
+
+
+def test_learners_keep_batches_apart_at_clock_changes(spark):
+    """Two batches an hour apart show the same wall-clock time when clocks go back."""
+    original = spark.conf.get("spark.sql.session.timeZone")
+    starts = [1793509200 + h * 3600 for h in range(4)] + [1772948400 + h * 3600 for h in range(4)]
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        rows = spark.createDataFrame([(t, 1.0, [1.0, 0.5]) for t in starts],
+                                     "t long, label double, features array<double>").withColumn(
+            "batch_start", F.timestamp_seconds("t"))
+        for history in (regression.train_online(rows, 2),
+                        kmeans.train_online(rows, [[0.0, 0.0]])):
+            found = [r.t for r in history.select(F.unix_seconds("batch_start").alias("t")).collect()]
+            assert sorted(found) == sorted(starts)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
