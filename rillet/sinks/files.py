@@ -31,8 +31,10 @@ def land_batch(rows: DataFrame, path: str, batch_id: int,
     """Land a batch under ``path`` partitioned by ``partition_by`` and batch id.
 
     Dynamic partition overwrite replaces only this batch's folders, so a
-    replayed batch does not repeat its rows.
+    replayed batch does not repeat its rows.  Folder names cannot tell an empty
+    text from null, so the exact values are also stored, as ``exact_<column>``.
     """
-    out = rows.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+    exact = {f"exact_{c}": F.col(c) for c in partition_by}
+    out = rows.withColumns({**exact, "batch_id": F.lit(int(batch_id)).cast("bigint")})
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by, "batch_id").parquet(path))

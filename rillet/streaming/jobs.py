@@ -23,6 +23,9 @@ from rillet.sources.live import read_landed_stream
 from rillet.streaming import learning
 from rillet.streaming.runner import start
 
+LANDED_DELIVERIES = ("body binary, delivery_tag bigint, redelivered boolean, ts timestamp, "
+                     "exact_queue string, queue string, batch_id bigint")
+
 
 def with_batch_time(stream: DataFrame) -> DataFrame:
     """Add ``batch_time``: the micro-batch's timestamp.
@@ -45,7 +48,7 @@ def log_files_to_index(lines: DataFrame, *, index_path: str, quarantine_path: st
 
     ``lines`` has ``path, line_no, line`` (a directory stream read with
     :func:`rillet.sources.read_lines`, or landed log rows).  Each batch is read
-    once: it is structured, persisted, previewed, its good documents are
+    once, a repeated line counts once: it is structured, persisted, previewed, its good documents are
     indexed under the id ``path:line_no`` and its rejects are stored with the
     reason.  With ``summary_path`` a row of good and rejected counts per batch
     is appended.
@@ -53,6 +56,7 @@ def log_files_to_index(lines: DataFrame, *, index_path: str, quarantine_path: st
     structured = logs.structure_logs(lines)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.dropDuplicates(["path", "line_no"])
         good, bad = logs.split_rejects(batch)
         docs = good.select(F.concat_ws(":", "path", F.col("line_no").cast("string"))
                            .alias("doc_id"), logs.log_document().alias("document"))
@@ -72,14 +76,20 @@ def log_files_to_index(lines: DataFrame, *, index_path: str, quarantine_path: st
 def agent_events_to_index(raw: DataFrame, *, index_path: str, quarantine_path: str,
                           checkpoint: str, interval_seconds: float = 10.0,
                           available_now: bool = False) -> StreamingQuery:
-    """Landed agent events → bodies stamped with the batch time → index and quarantine."""
+    """Landed agent events → bodies stamped with the batch time → index and quarantine.
+
+    Equal events are separate documents: ids end in the event's number among its equals.
+    """
     decoded = with_batch_time(raw.select("received_at", decode_utf8("body").alias("body")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         stamped = events.stamp_json(batch, "body", utc_stamp("batch_time"))
         docs = good_rows(stamped, ["received_at", "document"])
-        ids = docs.select(F.sha2(F.concat_ws("|", F.col("received_at").cast("string"),
-                                             "document"), 256).alias("doc_id"), "document")
+        digests = docs.withColumn("_digest", F.sha2(F.concat_ws(
+            "|", F.unix_micros("received_at").cast("string"), "document"), 256))
+        nth = F.row_number().over(Window.partitionBy("_digest").orderBy("_digest"))
+        ids = digests.select(F.concat_ws("-", "_digest", nth.cast("string")).alias("doc_id"),
+                             "document")
         index.write_index(ids, index_path, batch_id)
         (rejected_rows(stamped, ["received_at", "body"]).write.mode("overwrite")
          .parquet(f"{quarantine_path.rstrip('/')}/batch_id={batch_id}"))
@@ -167,10 +177,16 @@ def land_queue_messages(deliveries: DataFrame, *, path: str, checkpoint: str,
 
 def read_landed_queues(spark: SparkSession, path: str, queue: str | None = None) -> DataFrame:
     """The landed deliveries; naming a queue reads only its folders."""
-    schema = ("body binary, delivery_tag bigint, redelivered boolean, ts timestamp, "
-              "queue string, batch_id bigint")
-    df = spark.read.schema(schema).parquet(path)
-    return df.where(F.col("queue") == queue) if queue is not None else df
+    return _landed_queue(spark.read.schema(LANDED_DELIVERIES).parquet(path), queue)
+
+
+def _landed_queue(landed: DataFrame, queue: str | None) -> DataFrame:
+    """Landed rows under their exact queue names, of one queue if it is named."""
+    if queue:
+        landed = landed.where(F.col("queue") == queue)
+    if queue is not None:
+        landed = landed.where(F.col("exact_queue") == queue)
+    return landed.withColumn("queue", F.col("exact_queue")).drop("exact_queue")
 
 
 def cumulative_word_count(lines: DataFrame, *, checkpoint: str, table: str,
@@ -198,9 +214,7 @@ def cumulative_word_count(lines: DataFrame, *, checkpoint: str, table: str,
 def read_cumulative(spark: SparkSession, table: str) -> DataFrame:
     """Current totals: the newest update of each word."""
     stored = spark.read.schema("word string, count bigint, batch_id bigint").parquet(table)
-    newest = Window.partitionBy("word").orderBy(F.col("batch_id").desc())
-    return (stored.withColumn("_r", F.row_number().over(newest)).where("_r = 1")
-            .select("word", "count"))
+    return stored.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
 
 
 def sliding_concat(lines: DataFrame, *, checkpoint: str, path: str, ts: str = "received_at",
@@ -257,17 +271,17 @@ def kafka_word_count(records: DataFrame, *, checkpoint: str, output_path: str |
     """Words per micro-batch of a Kafka text topic, keys dropped, shown 10 at a time.
 
     Read the topic with :func:`rillet.sources.read_kafka` and ``group=`` to
-    consume it as a consumer group.
+    consume it as a consumer group.  A record repeated in a batch counts once.
     """
-    values = records.select(decode_utf8("value").alias("value"))
-    tokens = words.tokenize(values, "value", token="word").select("word")
+    values = records.select("topic", "partition", "offset", decode_utf8("value").alias("value"))
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        counts = words.word_count(batch)
+        once = batch.dropDuplicates(["topic", "partition", "offset"])
+        counts = words.word_count(words.tokenize(once, "value", token="word").select("word"))
         console.preview(counts, rows)
         _store(counts, output_path, batch_id)
 
-    return start(tokens, [run], checkpoint, interval=interval, available_now=available_now)
+    return start(values, [run], checkpoint, interval=interval, available_now=available_now)
 
 
 def topic_console(messages_stream: DataFrame, topic_filter: str, *, checkpoint: str,
@@ -284,9 +298,7 @@ def queue_console(spark: SparkSession, landed_path: str, queue: str, *, checkpoi
                   rows: int = 10, interval: str = "1 second",
                   available_now: bool = False) -> StreamingQuery:
     """Bodies of one named queue from the landed table, reading only its partition."""
-    schema = ("body binary, delivery_tag bigint, redelivered boolean, ts timestamp, "
-              "queue string, batch_id bigint")
-    stream = read_landed_stream(spark, landed_path, schema).where(F.col("queue") == queue)
+    stream = _landed_queue(read_landed_stream(spark, landed_path, LANDED_DELIVERIES), queue)
     shown = stream.select("delivery_tag", decode_utf8("body").alias("body"), "redelivered", "ts")
     return console_stream(shown, checkpoint=checkpoint, rows=rows, interval=interval,
                    available_now=available_now)
@@ -329,6 +341,24 @@ def event_counts(raw: DataFrame, *, checkpoint: str, output_path: str | None = N
     return start(stamped, [run], checkpoint, interval=interval, available_now=available_now)
 
 
+def _parsed_points(lines: DataFrame, dim: int, labeled: bool = True) -> DataFrame:
+    """Parsed point lines; those without exactly ``dim`` features have an error."""
+    parsed = point_ops.parse_points(lines, labeled=labeled)
+    return parsed.withColumn("error", F.when(
+        F.col("error").isNull() & (F.size("features") != dim),
+        F.lit(f"not exactly {dim} features")).otherwise(F.col("error")))
+
+
+def _quarantine_points(parsed: DataFrame, path: str, checkpoint: str, interval: str,
+                       available_now: bool) -> StreamingQuery:
+    """Store each micro-batch's rejected point lines with their reason, repeats once."""
+    def store(batch: DataFrame, batch_id: int) -> None:
+        (rejected_rows(batch.dropDuplicates(["source", "seq"]), ["source", "seq", "line"])
+         .write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}"))
+
+    return start(parsed, [store], checkpoint, interval=interval, available_now=available_now)
+
+
 def points_online_regression(lines: DataFrame, *, model_path: str, quarantine_path: str,
                              checkpoint: str, dim: int = 2, ts: str = "arrived_at",
                              interval: str = "1 second", available_now: bool = False,
@@ -337,27 +367,80 @@ def points_online_regression(lines: DataFrame, *, model_path: str, quarantine_pa
     """Point lines → rejects to quarantine, good points with ``dim`` features → model table.
 
     Two queries share the parse: one stores each micro-batch's rejects, the
-    other trains on closed windows (see :mod:`rillet.streaming.learning`).
-    Returns the training query; the rejects query runs with ``-rejects``
-    appended to the checkpoint folder.
+    other trains on closed windows (see :mod:`rillet.streaming.learning`), a
+    repeated ``(source, seq)`` once.  Returns the training query; the rejects
+    query runs with ``-rejects`` appended to the checkpoint folder.
     """
-    parsed = point_ops.parse_points(lines)
-    arity = F.when(F.col("error").isNull() & (F.size("features") != dim),
-                   F.lit(f"not exactly {dim} features")).otherwise(F.col("error"))
-    parsed = parsed.withColumn("error", arity)
-
-    def store_rejects(batch: DataFrame, batch_id: int) -> None:
-        (rejected_rows(batch, ["source", "seq", "line"]).write.mode("overwrite")
-         .parquet(f"{quarantine_path.rstrip('/')}/batch_id={batch_id}"))
-
-    rejects = start(parsed, [store_rejects], checkpoint.rstrip("/") + "-rejects",
-                    interval=interval, available_now=available_now)
-    good = good_rows(parsed, [ts, "source", "label", "features"])
+    parsed = _parsed_points(lines, dim)
+    rejects = _quarantine_points(parsed, quarantine_path, checkpoint.rstrip("/") + "-rejects",
+                                 interval, available_now)
+    good = learning.distinct_records(good_rows(parsed, [ts, "source", "seq", "label", "features"]),
+                                     ["source", "seq"], ts, watermark)
     training = learning.online_regression(good, model_path=model_path, checkpoint=checkpoint,
                                           dim=dim, ts=ts, interval=interval,
                                           available_now=available_now,
-                                          preview_rows=preview_rows, watermark=watermark,
+                                          preview_rows=preview_rows, watermark=None,
                                           exclude=exclude)
     if available_now:
         rejects.awaitTermination()
     return training
+
+
+def telemetry_online_regression(records: DataFrame, *, model_path: str, checkpoint: str,
+                                features: tuple[str, ...] = ("memory", "cpu"),
+                                scale: float = 0.01, zone: str = "+08:00",
+                                interval: str = "1 second", available_now: bool = False,
+                                preview_rows: int = 10, watermark: str = "1 hour",
+                                exclude: str | None = None) -> StreamingQuery:
+    """Kafka telemetry → good readings, each offset once → temperature model per second.
+
+    ``exclude`` may name the record's ``device`` (its key) and ``timestamp``.
+    """
+    once = learning.distinct_records(records, ["topic", "partition", "offset"], "timestamp",
+                                     watermark)
+    values = once.select("timestamp", decode_utf8("key").alias("device"),
+                         decode_utf8("value").alias("value"))
+    good = good_rows(telemetry.parse_telemetry(values, "value", zone),
+                     ["timestamp", "device", *telemetry.READINGS])
+    examples = telemetry.assemble_features(good, "temp", features, scale)
+    return learning.online_regression(
+        examples.select("timestamp", "device", "label", "features"), model_path=model_path,
+        checkpoint=checkpoint, dim=len(features), interval=interval, available_now=available_now,
+        preview_rows=preview_rows, watermark=None, exclude=exclude)
+
+
+def points_kmeans(training_lines: DataFrame, scoring_lines: DataFrame, *, initial,
+                  model_path: str, output_path: str, quarantine_path: str, checkpoint: str,
+                  ts: str = "arrived_at", decay: float = 1.0, interval: str = "1 second",
+                  available_now: bool = False, preview_rows: int = 10,
+                  watermark: str = "10 seconds",
+                  exclude: str | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+    """Train centres on landed point lines and assign the points of another stream to them.
+
+    Training reads features only, scoring also keeps the label.  A repeated
+    ``(source, seq)`` counts once and rejected lines go to the ``training``
+    and ``scoring`` folders of the quarantine.  Returns the training and the
+    scoring query.  With ``available_now`` scoring starts after training has ended.
+    """
+    dim, root = len(initial[0]), checkpoint.rstrip("/")
+
+    def good_points(lines: DataFrame, name: str, labeled: bool) -> DataFrame:
+        parsed = _parsed_points(lines, dim, labeled)
+        rejects = _quarantine_points(parsed, f"{quarantine_path.rstrip('/')}/{name}",
+                                     f"{root}/{name}-rejects", interval, available_now)
+        if available_now:
+            rejects.awaitTermination()
+        kept = [ts, "source", "seq", *(["label"] if labeled else []), "features"]
+        return learning.distinct_records(good_rows(parsed, kept), ["source", "seq"], ts, watermark)
+
+    training = learning.kmeans_training(
+        good_points(training_lines, "training", False), model_path=model_path,
+        checkpoint=f"{root}/training", initial=initial, ts=ts, decay=decay, interval=interval,
+        available_now=available_now, watermark=None, exclude=exclude)
+    if available_now:
+        training.awaitTermination()
+    scoring = learning.kmeans_scoring(
+        good_points(scoring_lines, "scoring", True), model_path=model_path,
+        output_path=output_path, checkpoint=f"{root}/scoring", initial=initial, ts=ts,
+        interval=interval, available_now=available_now, preview_rows=preview_rows)
+    return training, scoring

@@ -15,8 +15,6 @@ stored models and ends with the same history as an uninterrupted run.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +30,9 @@ MODEL_SCHEMA = ("batch_start timestamp, n bigint, iterations int, weights array<
 KMEANS_SCHEMA = ("batch_start timestamp, cluster int, center array<double>, weight double, "
                  "batch_ms bigint, batch_id bigint")
 
+# Micro-batches whose model folders are tried by name before the whole history is read.
+LOOK_BACK = 10
+
 
 def _models(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     try:
@@ -44,21 +45,19 @@ def _models(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
 
 def _previous_partition(spark: SparkSession, path: str, schema: str,
                         batch_id: int | None) -> DataFrame | None:
-    """The model rows of the newest micro-batch before ``batch_id``, or None.
+    """The model rows of the newest of the last few micro-batches before ``batch_id``, or None.
 
     Windows close in time order, so the newest model older than a batch's
-    first window sits in the previous non-empty micro-batch's partition.
-    Only the folder listing is read to find it, not the model history.
+    first window sits in the previous non-empty micro-batch's folder, which
+    is found by name, however long the model history is.
     """
-    stored = _models(spark, path, schema)
-    if stored is None or batch_id is None:
+    if batch_id is None:
         return None
-    ids = {int(m.group(1)) for f in stored.inputFiles()
-           if (m := re.search(r"batch_id=([0-9]+)", f))}
-    earlier = [i for i in ids if i < batch_id]
-    if not earlier:
-        return None
-    return stored.where(F.col("batch_id") == max(earlier))
+    for earlier in range(batch_id - 1, max(batch_id - 1 - LOOK_BACK, -1), -1):
+        stored = _models(spark, f"{path.rstrip('/')}/batch_id={earlier}", schema)
+        if stored is not None:
+            return stored
+    return None
 
 
 def latest_weights(spark: SparkSession, path: str, before_ms: int, dim: int,
@@ -92,14 +91,26 @@ def closed_windows(stream: DataFrame, ts: str, columns: list[str], window_second
     ``exclude`` drops rows after the watermark has seen them (an end-of-input
     marker moves the watermark without becoming data).  Rows later than the
     watermark are dropped by Spark, as in any append-mode aggregation.
+    Equal rows are counted in the state and repeated when they are emitted, so
+    a window is spread over all tasks and never gathered into one row.
     """
     marked = stream.withWatermark(ts, watermark) if watermark else stream
     if exclude:
         marked = marked.where(F.when(F.expr(exclude), F.col(ts).isNull()).otherwise(F.lit(True)))
     width = f"{int(round(window_seconds * 1000))} milliseconds"
-    grouped = marked.groupBy(F.window(ts, width).alias("w")).agg(
-        F.collect_list(F.struct(*columns)).alias("rows"))
-    return grouped.select(F.col("w.start").alias("batch_start"), F.inline("rows"))
+    counted = marked.groupBy(F.window(ts, width).alias("w"), *columns).agg(
+        F.count(F.lit(1)).alias("n"))
+    return counted.select(F.col("w.start").alias("batch_start"), *columns,
+                          F.explode(F.sequence(F.lit(1), F.col("n"))).alias("_copy")).drop("_copy")
+
+
+def distinct_records(stream: DataFrame, keys: list[str], ts: str,
+                     watermark: str = "10 seconds") -> DataFrame:
+    """Each record once, however often it is delivered within the watermark.
+
+    Copies share their keys and time.  The result carries the watermark on ``ts``.
+    """
+    return stream.withWatermark(ts, watermark).dropDuplicates([*keys, ts])
 
 
 def online_regression(examples: DataFrame, *, model_path: str, checkpoint: str, dim: int = 2,
@@ -154,7 +165,7 @@ def latest_centers(spark: SparkSession, path: str, before_ms: int, initial, weig
 def kmeans_training(points: DataFrame, *, model_path: str, checkpoint: str, initial,
                     ts: str = "arrived_at", window_seconds: float = 1.0, decay: float = 1.0,
                     interval: str = "1 second", available_now: bool = False,
-                    watermark: str = "10 seconds", exclude: str | None = None) -> StreamingQuery:
+                    watermark: str | None = "10 seconds", exclude: str | None = None) -> StreamingQuery:
     """Update the centres once per closed window; store centres and weights per window."""
     windowed = closed_windows(points, ts, ["features"], window_seconds, watermark, exclude)
 

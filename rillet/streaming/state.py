@@ -1,68 +1,77 @@
 """Keyed state across micro-batches: running word counts from seeds.
 
-Each word keeps one long in the state store.  A batch's occurrences of the
-word are ordered by ``(received_at, line_id, position)`` and numbered after
-the stored total; the first time a word is seen its total starts at its
-seed, attached to the rows by a stream-static join.  One row is emitted per
-occurrence, so ``hello hello`` after a seed of 1 gives 2 and 3.
+Each word keeps one long in the state store: its total so far, which starts
+at its seed, attached to the rows by a stream-static join.  The state step
+only adds that total to the word's rows, chunk by chunk.  The rows are then
+numbered inside the micro-batch in the order ``(received_at, line_id,
+position)`` by :func:`rillet.operators.state.running_count`, which spreads a
+hot word over many tasks.  One row is emitted per occurrence, so
+``hello hello`` after a seed of 1 gives 2 and 3.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from rillet.operators.state import running_count
 from rillet.session import ship_library
 from rillet.sinks import console
 from rillet.streaming.runner import start
 
-OUTPUT_SCHEMA = "line_id long, position int, word string, count long"
+OUTPUT_SCHEMA = "word string, received_us long, line_id long, position int, before long"
 STATE_SCHEMA = "total long"
-ORDER = ["received_at", "line_id", "position"]
 
 
-def count_occurrences(key: tuple, chunks: Iterator[pd.DataFrame],
-                      state: GroupState) -> Iterator[pd.DataFrame]:
-    (word,) = key
-    batch = pd.concat(list(chunks), ignore_index=True).sort_values(ORDER, kind="stable")
-    if state.exists:
-        (total,) = state.get
-    else:
-        seeds = batch["seed"].dropna()
-        total = int(seeds.iloc[0]) if len(seeds) else 0
-    counts = total + np.arange(1, len(batch) + 1, dtype=np.int64)
-    state.update((int(total + len(batch)),))
-    yield pd.DataFrame({"line_id": batch["line_id"].astype("int64").to_numpy(),
-                        "position": batch["position"].astype("int32").to_numpy(),
-                        "word": word, "count": counts})
+def add_total(key: tuple, chunks: Iterator[pd.DataFrame],
+              state: GroupState) -> Iterator[pd.DataFrame]:
+    """The word's rows with its total before this batch; its new total goes to the state."""
+    total = state.get[0] if state.exists else None
+    rows = 0
+    for chunk in chunks:
+        if total is None:
+            total = int(chunk["seed"].iloc[0])
+        rows += len(chunk)
+        yield chunk.drop(columns="seed").assign(before=total)
+    if rows:
+        state.update((total + rows,))
 
 
-def running_word_counts(tokens: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
-    """Stream of ``(line_id, position, word, count)``, one row per occurrence."""
+def with_totals_before(tokens: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
+    """Stream of the occurrences, each with its word's total before the micro-batch."""
     ship_library(tokens.sparkSession)
     if seeds is not None:
-        tokens = tokens.join(seeds.select("word", F.col("seed").cast("long")), "word", "left")
+        tokens = tokens.join(seeds.select("word", "seed"), "word", "left")
     else:
-        tokens = tokens.withColumn("seed", F.lit(None).cast("long"))
-    return (tokens.select("word", *ORDER, "seed").groupBy("word")
-            .applyInPandasWithState(count_occurrences, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+        tokens = tokens.withColumn("seed", F.lit(0))
+    rows = tokens.select("word", F.unix_micros("received_at").alias("received_us"), "line_id",
+                         "position", F.coalesce(F.col("seed").cast("long"), F.lit(0)).alias("seed"))
+    return rows.groupBy("word").applyInPandasWithState(
+        add_total, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+
+def number_occurrences(batch: DataFrame) -> DataFrame:
+    """``line_id, position, word, count`` of one micro-batch, one row per occurrence."""
+    timed = batch.withColumn("received_at", F.timestamp_micros("received_us"))
+    numbered = running_count(timed, "word", ["received_at", "line_id", "position"], name="_nth")
+    return numbered.select("line_id", "position", "word",
+                           (F.col("before") + F.col("_nth")).alias("count"))
 
 
 def stateful_word_count(tokens: DataFrame, seeds: DataFrame | None, *, path: str,
                         checkpoint: str, interval: str = "1 second",
                         available_now: bool = False, preview_rows: int = 10) -> StreamingQuery:
     """Run the running count, preview each batch and store it under its batch id."""
-    counts = running_word_counts(tokens, seeds)
+    rows = with_totals_before(tokens, seeds)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        console.preview(batch, preview_rows)
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+        counts = number_occurrences(batch)
+        console.preview(counts, preview_rows)
+        counts.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
-    return start(counts, [write], checkpoint, interval=interval, available_now=available_now)
+    return start(rows, [write], checkpoint, interval=interval, available_now=available_now)
