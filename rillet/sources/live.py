@@ -14,7 +14,7 @@ other readers use only what ships with Spark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -46,27 +46,45 @@ def read_log_files(spark: SparkSession, path: str, *, stream: bool = True,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of landed log files with ``path``, 1-based ``line_no`` and ``line``.
 
-    Each file is read whole and split on newlines, so line numbers are exact
-    per file; a final newline ends the last line rather than starting an
-    empty one, and carriage returns stay part of the line.  As a stream, each
-    new file is read once; ``modified_at`` is the file's arrival batch time.
+    A final newline ends the last line rather than starting an empty one, and
+    carriage returns stay part of the line.  A table read splits large files
+    over many tasks.  As a stream, each new file is read once and whole, so
+    files should be rotated at a size that fits a task; ``modified_at`` is the
+    file's arrival batch time.
     """
-    if stream:
-        reader = spark.readStream.format("text").option("wholetext", True)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-        files = reader.load(path)
-    else:
-        files = spark.read.format("text").option("wholetext", True).load(path)
+    if not stream:
+        return _numbered_lines(spark, path)
+    reader = spark.readStream.format("text").option("wholetext", True)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     text = F.col("value")
     lines = F.when(text == "", F.array().cast("array<string>")).otherwise(
         F.split(F.regexp_replace(text, "\n$", ""), "\n"))
-    return files.select(F.input_file_name().alias("path"),
-                        F.posexplode(lines).alias("line_no", "line"),
-                        F.current_timestamp().alias("modified_at")).withColumn(
+    return reader.load(path).select(F.input_file_name().alias("path"),
+                                    F.posexplode(lines).alias("line_no", "line"),
+                                    F.current_timestamp().alias("modified_at")).withColumn(
         "line_no", F.col("line_no") + 1)
 
 
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Number the lines of files that are read in blocks.
+
+    The row ids of a block are consecutive, so a line's number is its distance
+    from the block's first id plus the lines of the file's earlier blocks.
+    """
+    rows = spark.read.option("lineSep", "\n").text(path).select(
+        F.input_file_name().alias("path"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
+    earlier = Window.partitionBy("path").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    blocks = rows.groupBy("path", "_block").agg(
+        F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines")).withColumn(
+        "_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    return rows.join(blocks, ["path", "_block"]).select(
+        "path", (F.col("_id") - F.col("_first") + F.col("_before") + 1).alias("line_no"), "line",
+        F.current_timestamp().alias("modified_at"))
+
+
 def read_kafka(spark: SparkSession, brokers: str, topics: str | list[str], *,
                group: str | None = None, starting_offsets: str = "latest",
                min_partitions: int | None = None,
