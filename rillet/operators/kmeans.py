@@ -20,8 +20,9 @@ Each batch needs the centres left by the one before, but only the per-cluster
 counts and sums of its points.  So training guesses the centres that every
 batch starts from, lets Spark assign and sum all points under that guess, and
 folds the sums in batch order into new centres.  These are the next guess.
-Every pass makes at least one more batch exact, and once a pass returns the
-centres it was given, they are the ones that batch-by-batch training gives.
+All batches before the first one whose centres moved are settled, at least one
+more in every pass, and the next pass starts after them.  Once no centre moves,
+the models are the ones that batch-by-batch training gives.
 The points stay distributed; one task sees at most ``k`` rows of sums a batch.
 """
 
@@ -184,7 +185,7 @@ def train_online(points: DataFrame, centers: Sequence[Sequence[float]],
     """Model history: ``batch, cluster, center, weight`` after every batch.
 
     With ``final_only`` only the model after the last batch is returned.
-    Training runs when this is called; each pass is written to the session's
+    Points without a batch are left out.  Training runs when this is called; each pass is written to the session's
     checkpoint folder.  ``first_guess_points`` is how many of the earliest
     points the first guess is trained on, in one task.
     """
@@ -197,23 +198,32 @@ def train_online(points: DataFrame, centers: Sequence[Sequence[float]],
     schema = ("batch bigint, before array<array<double>>, centers array<array<double>>, "
               "weights array<double>")
 
-    def fold(rows: DataFrame, update: Callable) -> DataFrame:
-        return rows.mapInPandas(lambda it: fold_batches(it, update, c0, w0, decay),
+    def fold(rows: DataFrame, update: Callable, c: np.ndarray, w: np.ndarray) -> DataFrame:
+        return rows.mapInPandas(lambda it: fold_batches(it, update, c, w, decay),
                                 schema).checkpoint()
 
-    points = points.select(F.unix_micros(batch).alias("batch"), "features").checkpoint()
+    points = points.where(F.col(batch).isNotNull()).select(
+        F.unix_micros(batch).alias("batch"), "features").checkpoint()
     earliest = points.orderBy("batch").limit(first_guess_points).select(
         "batch", *[F.get("features", i).alias(f"x{i}") for i in range(dim)])
-    found = fold(earliest.repartition(1).sortWithinPartitions("batch"), update_model)
+    found = fold(earliest.repartition(1).sortWithinPartitions("batch"), update_model, c0, w0)
     last = found.orderBy(F.desc("batch")).select("centers").head()
     later = literal_centers(last.centers if last else c0)
+    settled = []
     while True:
         guess = found
         sums = _cluster_sums(points, guess, later, dim)
         found = fold(sums.repartition(1).sortWithinPartitions("batch", "cluster"),
-                     update_from_sums)
-        if _moved(found, guess, later).isEmpty():
+                     update_from_sums, c0, w0)
+        first = _moved(found, guess, later).agg(F.min("batch")).first()[0]
+        if first is None:
             break
+        settled.append(found.where(F.col("batch") < first))
+        model = settled[-1].orderBy(F.desc("batch")).select("centers", "weights").head()
+        c0, w0 = np.array(model.centers), np.array(model.weights)
+        points = points.where(F.col("batch") >= first)
+    for part in settled:
+        found = found.unionByName(part)
     if final_only:
         found = found.orderBy(F.desc("batch")).limit(1)
     each = F.posexplode(F.arrays_zip("centers", "weights")).alias("cluster", "model")
