@@ -32,6 +32,8 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +45,8 @@ SPLIT_OFFSET = 1e-14
 FIRST_GUESS_POINTS = 20_000
 # Centres this close, relative to their size, differ by the order of summation only.
 SAME_CENTER = 1e-9
+# Small clusters that stand for all points while the number of clusters is chosen.
+SUMMARY_CENTERS = 256
 
 
 def random_centers(spark: SparkSession, k: int, dim: int, seed: int = 0) -> DataFrame:
@@ -237,3 +241,57 @@ def model_versions(history: DataFrame, batch: str = "batch_start") -> DataFrame:
     return history.groupBy(batch).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("cluster", "center"))),
                     lambda s: s["center"]).alias("centers"))
+
+
+def weighted_kmeans(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator,
+                    starts: int = 30, steps: int = 50) -> np.ndarray:
+    """The best of several k-means runs on a few weighted points: ``k`` centres, which may repeat."""
+    def nearest_of(centers: np.ndarray) -> tuple[np.ndarray, float]:
+        distance = ((points[:, None] - centers) ** 2).sum(axis=2)
+        return distance.argmin(axis=1), float(distance.min(axis=1) @ weights)
+
+    best, lowest = None, np.inf
+    for _ in range(starts):
+        # Each further centre is drawn by its squared distance from those before.
+        centers = points[rng.choice(len(points), 1, p=weights / weights.sum())]
+        while len(centers) < k:
+            far = weights * ((points[:, None] - centers) ** 2).sum(axis=2).min(axis=1)
+            far = far if far.sum() else weights
+            centers = np.vstack((centers, points[rng.choice(len(points), p=far / far.sum())]))
+        label, cost = nearest_of(centers)
+        for _ in range(steps):
+            for i in set(label.tolist()):
+                centers[i] = np.average(points[label == i], axis=0, weights=weights[label == i])
+            label, lower = nearest_of(centers)
+            if lower >= cost * (1 - 1e-6):
+                break
+            cost = lower
+        if best is None or min(cost, lower) < lowest:
+            best, lowest = centers, min(cost, lower)
+    return best
+
+
+def compare_cluster_counts(points: DataFrame, counts: Sequence[int] = range(2, 9),
+                           summary_centers: int = SUMMARY_CENTERS) -> DataFrame:
+    """A model for each number of clusters: ``k, centers, cost``.
+
+    All points are first summed up by many small clusters, trained in Spark.  Their
+    centres and sizes are few, so every ``k`` is then tried from many starts.
+    One more pass over all points gives each model's ``cost``, the mean squared
+    distance to the nearest centre.  With fewer distinct points than ``k``,
+    centres repeat.  Without points there are no rows.
+    """
+    spark = points.sparkSession
+    schema = "k int, centers array<array<double>>, cost double"
+    checkpoint_root(spark)
+    points = points.select("features").checkpoint()
+    if points.isEmpty():
+        return spark.createDataFrame([], schema)
+    small = KMeans(k=summary_centers, seed=1, maxIter=3).fit(points.select(array_to_vector("features").alias("features")))
+    centers, sizes = np.array(small.clusterCenters()), np.array(small.summary.clusterSizes, float)
+    centers, sizes = centers[sizes > 0], sizes[sizes > 0]
+    rng = np.random.default_rng(1)
+    models = {k: weighted_kmeans(centers, sizes, k, rng).tolist() for k in counts}
+    costs = points.agg(*[F.avg(F.array_min(squared_distances(F.col("features"), literal_centers(c)))).alias(str(k))
+                         for k, c in models.items()]).first()
+    return spark.createDataFrame([(k, c, costs[str(k)]) for k, c in models.items()], schema)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.text import decimal_or_null_sql, java_trim_sql
 from rillet.functions.time import utc_stamp
+from rillet.operators.ranks import medians, same_group, tally, values_at_ranks
 
 READINGS = ("temp", "humidity", "cpu", "memory", "disk")
 
@@ -72,3 +73,61 @@ def assemble_features(df: DataFrame, label: str = "temp",
     cols = [F.col(f) * F.lit(scale) if scale is not None else F.col(f) for f in features]
     return df.withColumns({"label": F.col(label).cast("double"),
                            "features": F.array(*[c.cast("double") for c in cols])})
+
+
+def newest_readings(readings: DataFrame) -> DataFrame:
+    """The newest reading of each ``device``, with all columns of ``readings``.
+
+    Newest is the latest ``ts``, then the latest broker ``timestamp``, then the
+    highest partition and offset, so neither the order of arrival nor repeated
+    copies matter.  Maxima are combined before the shuffle.  Readings without a
+    device are left out.
+    """
+    order = ["ts", "timestamp", "partition", "offset"]
+    rest = [c for c in readings.columns if c not in ("device", *order)]
+    newest = F.max(F.struct(*order, *rest)).alias("newest")
+    return (readings.where(F.col("device").isNotNull()).groupBy("device").agg(newest)
+            .select("device", "newest.*").select(readings.columns))
+
+
+def late_readings(readings: DataFrame, limit_seconds: float = 60.0) -> DataFrame:
+    """Per device and UTC day of broker time: how far readings arrive behind their own time.
+
+    ``late`` counts delays above the limit.  ``p99_delay`` is the smallest delay
+    that 99 of 100 readings do not exceed.  Delays are in seconds, negative where
+    the device's clock runs ahead.
+    """
+    by, second = ["device", "day"], 1_000_000
+    day = F.date_add(F.lit("1970-01-01").cast("date"),
+                     F.floor(F.unix_micros("timestamp") / (86_400 * second)).cast("int"))
+    delays = tally(readings.select("device", day.alias("day"),
+                                   (F.unix_micros("timestamp") - F.unix_micros("ts")).alias("delay")), by, "delay")
+    p99 = values_at_ranks(delays, by, "delay", {"p99": lambda n: F.floor((n * 99 + 99) / 100)}, cell_width=second)
+    totals = delays.groupBy(*by).agg(
+        F.sum("n").alias("readings"),
+        F.sum(F.when(F.col("delay") > limit_seconds * second, F.col("n")).otherwise(0)).alias("late"),
+        F.max("delay").alias("max"))
+    return totals.alias("t").join(p99.alias("p"), same_group("t", "p", by)).select(
+        "t.device", "t.day", "readings", "late", (F.col("p99") / second).alias("p99_delay"),
+        (F.col("max") / second).alias("max_delay"))
+
+
+def temperature_outliers(readings: DataFrame, deviations: float = 3.0) -> DataFrame:
+    """Readings far from the usual temperature of their device and UTC day, with ``usual_temp``.
+
+    The usual temperature is the day's median.  The spread is the median distance
+    from it, times 1.4826 to compare with a standard deviation.  Where the spread
+    is 0, every other temperature is an outlier.
+    """
+    by = ["device", "day"]
+    day = F.floor(F.unix_micros("ts") / 86_400_000_000)
+    readings = readings.withColumn("day", day)
+    temps = tally(readings, by, "temp")
+    usual = medians(temps, by, "temp", "usual_temp")
+    off = F.abs(F.col("temp") - F.col("usual_temp"))
+    distances = (temps.alias("t").join(usual.alias("u"), same_group("t", "u", by))
+                 .select("t.*", off.alias("off")).groupBy(*by, "off").agg(F.sum("n").alias("n")))
+    spread = medians(distances, by, "off", "spread")
+    limits = usual.alias("u").join(spread.alias("s"), same_group("u", "s", by)).select("u.*", "spread")
+    return (readings.alias("r").join(limits.alias("l"), same_group("r", "l", by))
+            .where(off > deviations * 1.4826 * F.col("spread")).select("r.*", "usual_temp").drop("day"))

@@ -129,3 +129,33 @@ SELECT src AS source, g3 AS logtype,
        to_timestamp((epoch_us(modified_at) // 3600000000) * 3600) AS hour, count(*) AS n
 FROM d WHERE good GROUP BY ALL
 """
+
+
+def log_message_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """Good lines grouped by messages that differ only in numbers and ids."""
+    return logs.message_templates(good_lines(spark, folder))
+
+
+LOG_MESSAGE_TEMPLATES_SQL = LOG_FIELDS_CTE + """
+SELECT g3 AS logtype, src AS source,
+       regexp_replace(substr(rest, strpos(rest, ':') + 1), '[A-Za-z0-9]*[0-9][A-Za-z0-9]*', '#', 'g') AS template,
+       count(*) AS n, count(DISTINCT path) AS files, min(modified_at) AS first_seen, max(modified_at) AS last_seen
+FROM d WHERE good GROUP BY ALL
+"""
+
+
+def log_events_with_traces(spark: SparkSession, folder: str) -> DataFrame:
+    """Each good line with the stack trace or other lines that follow it."""
+    return logs.events_with_traces(logs.with_event_line(structured(spark, folder))).select(
+        "path", "line_no", "logtype", "source", "message", "extra_lines", "trace")
+
+
+LOG_EVENTS_WITH_TRACES_SQL = LOG_FIELDS_CTE + r"""
+, e AS (
+  SELECT *, max(CASE WHEN good THEN line_no END) OVER (PARTITION BY path ORDER BY line_no) AS event_line FROM d
+)
+SELECT path, event_line AS line_no, max(g3) FILTER (WHERE good) AS logtype, max(src) FILTER (WHERE good) AS source,
+       max(g0) FILTER (WHERE good) AS message, count(*) FILTER (WHERE NOT good) AS extra_lines,
+       string_agg(line, chr(10) ORDER BY line_no) FILTER (WHERE NOT good) AS trace
+FROM e WHERE event_line IS NOT NULL GROUP BY path, event_line
+"""

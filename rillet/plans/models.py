@@ -132,6 +132,11 @@ def kmeans_update(spark: SparkSession, folder: str) -> DataFrame:
     return final.select("cluster", "center", "weight")
 
 
+def kmeans_cluster_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Centres and cost of 2 to 8 clusters over all training points, to choose their number."""
+    return kmeans.compare_cluster_counts(_unlabelled(spark, folder, TRAIN_FILES, 3))
+
+
 def scoring_points(spark: SparkSession, folder: str) -> DataFrame:
     """Scorer-socket points with exactly three features, in 1-second batches."""
     return batches.with_batches(_labelled(spark, folder, SCORER_SOCKETS, 3), "arrived_at",

@@ -7,30 +7,38 @@ from pyspark.sql import functions as F
 
 from rillet.functions.text import decode_utf8
 from rillet.functions.time import batch_start, utc_stamp
-from rillet.operators import messages, telemetry
+from rillet.operators import telemetry
 from rillet.operators.routing import good_rows, rejected_rows
+from rillet.session import checkpoint_root
 from rillet.sources.tables import read_table
 
 DEVICE_ZONE = "+08:00"
 DEFAULT_INDEX = "micro"
 
 
-def telemetry_records(spark: SparkSession, folder: str, with_key: bool = False) -> DataFrame:
-    """Distinct telemetry records (copies share partition and offset), value as text."""
-    msgs = read_table(spark, folder, "kafka_messages").where(F.col("topic") == "telemetry")
-    keep = ["topic", "partition", "offset", "timestamp", "value"] + (["key"] if with_key else [])
-    msgs = messages.drop_replays(msgs.select(*keep))
-    return msgs.select("partition", "offset", "timestamp", *(["key"] if with_key else []),
-                       decode_utf8("value").alias("value"))
+RECORD = ["partition", "offset"]
 
 
 def parsed(spark: SparkSession, folder: str) -> DataFrame:
-    return telemetry.parse_telemetry(telemetry_records(spark, folder), "value", DEVICE_ZONE)
+    """Telemetry records with their readings or an error; copies of a record included.
+
+    Copies share partition and offset.  Jobs remove them after parsing, when rows
+    are small and hold only what the job needs.
+    """
+    msgs = read_table(spark, folder, "kafka_messages").where(F.col("topic") == "telemetry")
+    values = msgs.select(*RECORD, "timestamp", decode_utf8("key").alias("device"), decode_utf8("value").alias("value"))
+    return telemetry.parse_telemetry(values, "value", DEVICE_ZONE)
 
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:
-    return good_rows(parsed(spark, folder), ["partition", "offset", "timestamp", "ts",
-                                             *telemetry.READINGS])
+    """Distinct well-formed readings."""
+    return good_rows(parsed(spark, folder), [*RECORD, "timestamp", "ts", *telemetry.READINGS]).dropDuplicates(RECORD)
+
+
+def device_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct well-formed readings with the device that sent them, the record's key as text."""
+    return good_rows(parsed(spark, folder), [*RECORD, "timestamp", "device", "ts", *telemetry.READINGS]
+                     ).dropDuplicates(RECORD)
 
 
 def parse_telemetry(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +82,7 @@ WITH rec AS (
          THEN try_strptime(f0, '%Y-%m-%d %H:%M:%S') END AS local_ts
   FROM raw
 ), good AS (
-  SELECT "partition", "offset", "timestamp",
+  SELECT "partition", "offset", "timestamp", decode(key) AS device,
          timezone('UTC', local_ts - INTERVAL 8 HOUR) AS ts, temp, humidity, cpu, memory, disk
   FROM num
   WHERE local_ts IS NOT NULL AND isfinite(temp) AND isfinite(humidity) AND isfinite(cpu)
@@ -89,7 +97,7 @@ SELECT "partition", "offset", ts, temp, humidity, cpu, memory, disk FROM good
 
 def telemetry_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Telemetry records that fail parsing, with the reason."""
-    return rejected_rows(parsed(spark, folder), ["partition", "offset", "value"])
+    return rejected_rows(parsed(spark, folder), [*RECORD, "value"]).dropDuplicates(RECORD)
 
 
 def telemetry_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,12 +161,10 @@ def telemetry_device_health(spark: SparkSession, folder: str) -> DataFrame:
     hash aggregates combined map-side, so it costs one partial row per input
     partition.
     """
-    recs = telemetry_records(spark, folder, with_key=True)
-    parsed = telemetry.parse_telemetry(recs, "value", DEVICE_ZONE)
     hour = batch_start("timestamp", 3600.0)
     good = F.col("error").isNull()
-    return (parsed.select(decode_utf8("key").alias("device"), hour.alias("hour"), "error", "temp")
-            .groupBy("device", "hour")
+    return (parsed(spark, folder).select(*RECORD, "device", hour.alias("hour"), "error", "temp")
+            .dropDuplicates(RECORD).groupBy("device", "hour")
             .agg(F.count_if(good).alias("readings"),
                  F.count_if(~good).alias("rejects"),
                  F.avg("temp").alias("mean_temp")))
@@ -173,3 +179,53 @@ FROM (SELECT *, coalesce(local_ts IS NOT NULL AND isfinite(temp) AND isfinite(hu
       FROM num)
 GROUP BY ALL
 """
+
+
+def telemetry_device_status(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest reading of every device, whatever the order of arrival."""
+    rows = good_rows(parsed(spark, folder), [*RECORD, "timestamp", "device", "ts", *telemetry.READINGS])
+    return telemetry.newest_readings(rows).select("device", "ts", *telemetry.READINGS)
+
+
+TELEMETRY_DEVICE_STATUS_SQL = TELEMETRY_CTE + """
+SELECT DISTINCT ON (device) device, ts, temp, humidity, cpu, memory, disk
+FROM good WHERE device IS NOT NULL
+ORDER BY device, ts DESC, "timestamp" DESC, "partition" DESC, "offset" DESC
+"""
+
+
+def telemetry_late_readings(spark: SparkSession, folder: str, limit_seconds: float = 60.0) -> DataFrame:
+    """Per device and day, how far readings arrive behind their own time, to size a watermark."""
+    return telemetry.late_readings(device_readings(spark, folder), limit_seconds)
+
+
+TELEMETRY_LATE_READINGS_SQL = TELEMETRY_CTE + """
+SELECT device, ("timestamp" AT TIME ZONE 'UTC')::DATE AS day, count(*) AS readings,
+       count(*) FILTER (WHERE delay > 60000000) AS late,
+       list_sort(list(delay))[(count(*) * 99 + 99) // 100] / 1e6 AS p99_delay, max(delay) / 1e6 AS max_delay
+FROM (SELECT *, epoch_us("timestamp") - epoch_us(ts) AS delay FROM good)
+GROUP BY ALL
+"""
+
+
+def telemetry_temperature_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings whose temperature is far from their device's median that day.
+
+    The readings are used three times, so they are parsed once and written to
+    the session's checkpoint folder.
+    """
+    checkpoint_root(spark)
+    rows = device_readings(spark, folder).select(*RECORD, "device", "ts", "temp").checkpoint()
+    return telemetry.temperature_outliers(rows)
+
+
+TELEMETRY_TEMPERATURE_OUTLIERS_SQL = TELEMETRY_CTE + """
+, u AS (
+  SELECT *, median(temp) OVER (PARTITION BY device, day) AS usual_temp
+  FROM (SELECT *, (ts AT TIME ZONE 'UTC')::DATE AS day FROM good)
+), s AS (
+  SELECT *, median(abs(temp - usual_temp)) OVER (PARTITION BY device, day) AS spread FROM u
+)
+SELECT "partition", "offset", device, ts, temp, usual_temp
+FROM s WHERE abs(temp - usual_temp) > 3.0 * 1.4826 * spread
+"""

@@ -31,6 +31,8 @@ def _norm(value, digits: int):
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
         return ts.isoformat()
+    if isinstance(value, dt.date):
+        return pd.Timestamp(value).isoformat()
     if isinstance(value, (np.ndarray, list, tuple)):
         return tuple(_norm(v, digits) for v in value)
     if isinstance(value, (float, np.floating)):
