@@ -287,8 +287,10 @@ def compare_cluster_counts(points: DataFrame, counts: Sequence[int] = range(2, 9
     points = points.select("features").checkpoint()
     if points.isEmpty():
         return spark.createDataFrame([], schema)
-    small = KMeans(k=summary_centers, seed=1, maxIter=3).fit(points.select(array_to_vector("features").alias("features")))
-    centers, sizes = np.array(small.clusterCenters()), np.array(small.summary.clusterSizes, float)
+    vectors = points.select(array_to_vector("features").alias("features"))
+    small = KMeans(k=summary_centers, seed=1, maxIter=3).fit(vectors)
+    centers = np.array(small.clusterCenters())     # fewer than asked for where few points are distinct
+    sizes = np.array(small.summary.clusterSizes[:len(centers)], float)
     centers, sizes = centers[sizes > 0], sizes[sizes > 0]
     rng = np.random.default_rng(1)
     models = {k: weighted_kmeans(centers, sizes, k, rng).tolist() for k in counts}

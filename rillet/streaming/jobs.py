@@ -73,6 +73,28 @@ def log_files_to_index(lines: DataFrame, *, index_path: str, quarantine_path: st
     return start(structured, [write], checkpoint, interval=interval, available_now=available_now)
 
 
+def log_events_to_index(lines: DataFrame, *, index_path: str, quarantine_path: str, checkpoint: str,
+                        interval: str = "3 seconds", available_now: bool = False) -> StreamingQuery:
+    """Landed log lines → one document per log event, stack trace included.
+
+    Ids are ``path:line_no`` of the event's first line.  Lines before the first
+    good line of their file are quarantined.  A file must land as a whole, as
+    an event ends with its batch.
+    """
+    structured = logs.structure_logs(lines)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        placed = logs.with_event_line(batch)
+        found = logs.events_with_traces(placed)
+        document = F.to_json(F.struct("message", "logtype", "source", "extra_lines", "trace"))
+        index.write_index(found.select(F.concat_ws(":", "path", F.col("line_no").cast("string")).alias("doc_id"),
+                                         document.alias("document")), index_path, batch_id)
+        (placed.where(F.col("event_line").isNull()).select("path", "line_no", "line", "error")
+         .write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/batch_id={batch_id}"))
+
+    return start(structured, [write], checkpoint, interval=interval, available_now=available_now)
+
+
 def agent_events_to_index(raw: DataFrame, *, index_path: str, quarantine_path: str,
                           checkpoint: str, interval_seconds: float = 10.0,
                           available_now: bool = False) -> StreamingQuery:
@@ -98,6 +120,33 @@ def agent_events_to_index(raw: DataFrame, *, index_path: str, quarantine_path: s
                  available_now=available_now)
 
 
+DEVICE_STATUS = ("partition int, offset bigint, timestamp timestamp, device string, ts timestamp, temp double, "
+                 "humidity double, cpu double, memory double, disk double")
+
+
+def telemetry_device_status(records: DataFrame, *, path: str, checkpoint: str, zone: str = "+08:00",
+                            interval: str = "1 second", available_now: bool = False) -> StreamingQuery:
+    """Kafka telemetry records → each batch's newest reading per device.
+
+    :func:`read_device_status` gives the current status of every device.
+    """
+    values = records.select("partition", "offset", "timestamp", decode_utf8("key").alias("device"),
+                            decode_utf8("value").alias("value"))
+    parsed = telemetry.parse_telemetry(values, "value", zone)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        good = good_rows(batch, ["partition", "offset", "timestamp", "device", "ts", *telemetry.READINGS])
+        telemetry.newest_readings(good).write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+
+    return start(parsed, [write], checkpoint, interval=interval, available_now=available_now)
+
+
+def read_device_status(spark: SparkSession, path: str) -> DataFrame:
+    """One document per device from its newest reading; a late reading never replaces a newer one."""
+    newest = telemetry.newest_readings(spark.read.schema(DEVICE_STATUS).parquet(path))
+    return newest.select("device", telemetry.telemetry_document().alias("document"))
+
+
 def telemetry_to_index(records: DataFrame, *, index_path: str, quarantine_path: str,
                        checkpoint: str, index_name: str = "micro", zone: str = "+08:00",
                        interval: str = "1 second", available_now: bool = False,

@@ -1,9 +1,13 @@
 """Small made-up tables with results worked out by hand."""
 
 import datetime as dt
+import random
+import statistics
 
 import pytest
 
+from rillet.operators import kmeans, ranks
+from rillet.operators import logs as log_ops
 from rillet.plans import events, logs, messages, telemetry, words
 from rillet.sources import read_log_files
 from rillet.sources.tables import SCHEMAS, table_path
@@ -95,3 +99,82 @@ def test_lines_of_large_files_are_numbered_across_blocks(spark, tmp_path):
     finally:
         spark.conf.set(key, before)
     assert found == {(name, i): line for name, lines in texts.items() for i, line in enumerate(lines, 1)}
+
+
+def test_exact_ranks_match_sorting(spark):
+    rng = random.Random(4)
+    values = {group: [rng.choice([rng.gauss(0, 5), 1.5, -3.0, 1e300]) for _ in range(n)]
+              for group, n in (("a", 1), ("b", 2), (None, 501), ("c", 1000))}
+    df = spark.createDataFrame([(g, v) for g, vs in values.items() for v in vs], "g string, v double")
+    counts = ranks.tally(df, ["g"], "v")
+    assert {r.g: r.m for r in ranks.medians(counts, ["g"], "v", "m").collect()} == {
+        g: statistics.median(vs) for g, vs in values.items()}
+
+
+def reading(hour, temp, key=b"d", offset=0, minute=0, arrived=None):
+    """A made-up telemetry record of a device eight hours ahead of UTC."""
+    value = f"2026-03-02 {hour + 8:02d}:{minute:02d}:00, {temp} 50.0, cpu:1 memory:2 disk:3".encode()
+    return (key, value, "telemetry", 0, offset, arrived or at(hour, minute, 1), 0)
+
+
+def test_device_reports(spark, land):
+    late = reading(1, 99.0, offset=3, arrived=at(5))
+    records = [reading(1, 20.0, offset=1), reading(3, 21.0, offset=2), late, late,
+               *[reading(4, 20.0 + i % 3, offset=10 + i, minute=i) for i in range(9)],
+               reading(2, 5.0, None, 4), reading(2, 7.0, b"", 5), (b"x", None, "telemetry", 0, 6, at(6), 0)]
+    folder = land("kafka_messages", records)
+    assert rows(telemetry.telemetry_device_status(spark, folder).select("device", "ts", "temp")) == [
+        ("", (2, 0, 0), 7.0), ("d", (4, 8, 0), 22.0)]
+    found = telemetry.telemetry_late_readings(spark, folder).drop("day")
+    assert rows(found) == [("", 1, 0, 1.0, 1.0), ("d", 12, 1, 14400.0, 14400.0), (None, 1, 0, 1.0, 1.0)]
+    assert rows(telemetry.telemetry_temperature_outliers(spark, folder).select("offset", "temp", "usual_temp")) == [
+        (3, 99.0, 21.0)]
+
+
+GOOD = "2026-03-01 10:00:00,1 ERROR a.B:{}"
+
+
+def test_log_events_keep_their_traces(spark, land):
+    lines = [("/a", 1, "early", at(1)), ("/a", 2, GOOD.format(" first"), at(1)), ("/a", 3, "at x", at(1)),
+             ("/a", 3, "at x", at(1)), ("/a", 5, "", at(1)), ("/a", 9, GOOD.format(" second"), at(1)),
+             ("/b", 1, "only junk", at(1))]
+    folder = land("log_lines", lines)
+    want = [("/a", 2, 2, "at x\n"), ("/a", 9, 0, None)]
+    assert rows(logs.log_events_with_traces(spark, folder).select("path", "line_no", "extra_lines", "trace")) == want
+    for block in (1, 2, 4):      # an event may reach over several blocks
+        placed = log_ops.with_event_line(logs.structured(spark, folder), block_lines=block)
+        assert rows(log_ops.events_with_traces(placed).select("path", "line_no", "extra_lines", "trace")) == want
+        assert rows(placed.where("event_line IS NULL").select("path", "line_no")) == [("/a", 1), ("/b", 1)]
+
+
+def test_message_templates(spark, land):
+    folder = land("log_lines", [
+        ("/a", 1, GOOD.format(" retry 3 of 5: timeout"), at(1)), ("/b", 1, GOOD.format(" retry 14 of 5: timeout"), at(2)),
+        ("/b", 2, GOOD.format("[trace=0f3a] é1x"), at(3)), ("/b", 2, GOOD.format("[trace=0f3a] é1x"), at(3))])
+    assert rows(logs.log_message_templates(spark, folder)) == [
+        ("ERROR", "a.B", " retry # of #: timeout", 2, 2, (1, 0, 0), (2, 0, 0)),
+        ("ERROR", "a.B", "[trace=#] é#", 1, 1, (3, 0, 0), (3, 0, 0))]
+
+
+def test_event_field_types(spark, land):
+    bodies = [b'{"a":[1,[{"b":null}],"x"],"c.d":{},"e":[]}', b'{"a":true,"a2":"' + b"9" * 9 + b'"}',
+              b'{"a": ' + b"9" * 900 + b"}", b"[1]", b"junk", None]
+    folder = land("agent_events", [({}, body, at(i + 1)) for i, body in enumerate(bodies)])
+    assert rows(events.event_field_types(spark, folder)) == sorted([
+        ("a", "boolean", 1, (2, 0, 0), (2, 0, 0)), ("a", "number", 2, (1, 0, 0), (3, 0, 0)),
+        ("a", "object", 1, (1, 0, 0), (1, 0, 0)), ("a", "string", 1, (1, 0, 0), (1, 0, 0)),
+        ("a.b", "null", 1, (1, 0, 0), (1, 0, 0)), ("a2", "string", 1, (2, 0, 0), (2, 0, 0)),
+        ("c.d", "object", 1, (1, 0, 0), (1, 0, 0))], key=repr)
+
+
+def test_cluster_counts(spark):
+    rng = random.Random(2)
+    corners = [(0.0, 0.0), (10.0, 0.0), (0.0, 10.0)]
+    points = [([x + rng.gauss(0, 0.1), y + rng.gauss(0, 0.1)],) for x, y in corners for _ in range(100)]
+    points.append(([1e4, 1e4],))     # one far point decides the best centres
+    costs = {r.k: r.cost for r in kmeans.compare_cluster_counts(
+        spark.createDataFrame(points, "features array<double>"), range(2, 6)).collect()}
+    assert costs[4] < 0.03 and costs[5] <= costs[4] * 1.01 and 10 < costs[3] < costs[2] < 70
+    same = spark.createDataFrame([([1.0, 2.0],)] * 3, "features array<double>")
+    assert [(len(r.centers), r.cost) for r in kmeans.compare_cluster_counts(same, [2]).collect()] == [(2, 0.0)]
+    assert kmeans.compare_cluster_counts(same.limit(0)).count() == 0
