@@ -239,7 +239,10 @@ def _across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
-    """The documents without those whose group has a smaller ``doc_id``; all their columns stay."""
+    """The documents without those whose group has a smaller ``doc_id``; all their columns stay.
+
+    Rows that share a ``doc_id`` count as one document: they stay or go together.
+    """
     groups = group_near_duplicates(documents)
     surplus = groups.where("doc_id != group_id").select("doc_id").distinct()
     return documents.join(surplus, "doc_id", "left_anti").select(documents.columns)
