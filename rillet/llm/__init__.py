@@ -4,6 +4,7 @@ Each module holds one operator as a function from DataFrame to DataFrame, and
 the ready-made job over a folder of the standard tables.  Modules:
 
 * ``chat``            – conversations to token-budgeted training windows
+* ``conversation_repair`` – cheapest edits that give conversations an orderly structure
 * ``quality_rules``   – robust outliers among per-document text statistics
 * ``near_duplicates`` – near-copies by weighted MinHash and weighted Jaccard
 * ``toxicity``        – toxic text by positive-unlabelled learning
