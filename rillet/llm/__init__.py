@@ -14,4 +14,6 @@ the ready-made job over a folder of the standard tables.  Modules:
 * ``warc``            – seekable Zstandard bundles of WARC records
 * ``sharding``        – shards of near-equal bytes
 * ``decontamination`` – passages of a benchmark, also with changed numbers and names
+* ``whitening``       – embeddings in exact, whitened principal components
+* ``personal_data``   – personal data and the words that give it away
 """
