@@ -63,7 +63,7 @@ def _sized(documents: DataFrame) -> DataFrame:
 
 def _cuts(rows: DataFrame, weights: Sequence[float], share: float, max_epochs: float) -> DataFrame:
     """For each source: its target, its whole epochs, and where the last epoch ends."""
-    epochs = F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0))
+    epochs = F.coalesce(F.floor(F.try_divide(F.col("target"), F.col("source_size"))), F.lit(0))
     targets = saved(source_targets(rows, weights, share, max_epochs).withColumn("epochs", epochs).withColumn(
         "rest", F.floor("target") - F.col("epochs") * F.col("source_size")), "targets")
     same = F.col("r.source").eqNullSafe(F.col("t.source"))

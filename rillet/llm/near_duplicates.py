@@ -12,7 +12,7 @@ Steps and their cost:
    ``2**DF_BITS`` hashed counters.  Its size does not depend on the corpus, and
    its error is the same share of the documents at every corpus size.
 2. A second pass writes the band keys and a digest of every text.
-3. Equal texts are represented by the smallest ``doc_id`` among them.
+3. Equal texts are one text from here on, known by its digest.
 4. Every member of a band is compared with one hub of it, not with all others,
    so the number of pairs grows with the number of documents.  Broad bands take
    the text with the most copies as their hub.  Narrow bands, whose members are
@@ -165,45 +165,37 @@ def inverse_document_frequency(documents: DataFrame) -> np.ndarray:
     return np.log1p(max(documents.count(), 1) / np.maximum(df.ravel(), 1)).astype(np.float32)
 
 
-def group_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """One row per document: ``doc_id`` and ``group_id``, the smallest ``doc_id`` of its group.
+def _text_groups(texts: DataFrame, similarity: float) -> DataFrame:
+    """Every different text: its ``digest``, ``first_id``, ``copies`` and ``root``, the digest its group shares.
 
-    Documents are in one group if their texts are equal or linked, over other
-    documents where needed, by a weighted Jaccard similarity of ``similarity``
-    or more.  A null text counts as empty; empty texts are equal.  Texts
-    of white space only, or fewer than five words, link only if their words are
-    equal.  A null ``doc_id`` stands in a group of its own (null).  Other
-    columns are ignored.  An empty table gives no rows.
+    ``texts`` has ``doc_id``, ``digest`` and ``text``.
     """
-    spark = documents.sparkSession
+    spark = texts.sparkSession
     ship_library(spark)
-    texts = documents.where("doc_id IS NOT NULL").select(
-        F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     idf = shared(spark, inverse_document_frequency(texts))
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keys = [_bands(samples(*found)) if len((found := weighted(text, idf.value))[0]) else None
                     for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "digest": batch["digest"], "bands": keys})
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "digest": batch["digest"], "bands": keys})
 
-    signed = saved(texts.select("doc_id", F.unhex(F.md5("text")).alias("digest"), "text").mapInPandas(
+    signed = saved(texts.select("doc_id", "digest", "text").mapInPandas(
         sign, "doc_id bigint, digest binary, bands array<bigint>"), "signatures")
-
     copies = signed.groupBy("digest").agg(
-        F.min("doc_id").alias("rep"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
-    members = saved(copies.select("rep", "copies", F.posexplode("bands").alias("band", "key")), "bands")
+        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
+    members = saved(copies.select("digest", "copies", F.posexplode("bands").alias("band", "key")), "bands")
 
     def pairs(narrow: bool) -> DataFrame:
         some = members.where(F.col("band") >= BROAD[0] if narrow else F.col("band") < BROAD[0])
-        rank = F.struct(F.xxhash64("rep", "band") if narrow else F.col("copies"), -F.col("rep"))
-        hubs = some.groupBy("key").agg((-F.max(rank)["col2"]).alias("hub"), F.count("*").alias("n"))
-        return (some.join(hubs.where("n > 1"), "key").where("hub != rep")
-                .select(F.least("hub", "rep").alias("a"), F.greatest("hub", "rep").alias("b")).distinct())
+        rank = F.struct(F.xxhash64("digest", "band") if narrow else F.col("copies"), "digest")
+        hubs = some.groupBy("key").agg(F.max(rank)["digest"].alias("hub"), F.count("*").alias("n"))
+        return (some.join(hubs.where("n > 1"), "key").where("hub != digest")
+                .select(F.least("hub", "digest").alias("a"), F.greatest("hub", "digest").alias("b")).distinct())
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            known: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+            known: dict[bytes, tuple[np.ndarray, np.ndarray]] = {}
             keep = []
             for a, b, left, right in zip(batch["a"], batch["b"], batch["left"], batch["right"]):
                 if a not in known:
@@ -212,22 +204,19 @@ def group_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY)
             yield batch.loc[keep, ["a", "b"]]
 
     def linked(candidates: DataFrame, name: str) -> DataFrame:
-        left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left"))
-        right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right"))
-        return saved(candidates.join(right, "b").join(left, "a").select("a", "b", "left", "right")
-                     .mapInPandas(compare, "a bigint, b bigint"), name)
-
-    links = linked(pairs(narrow=False), "links")
+        # Each text that is compared is written once, however many copies and pairs it has.
+        wanted = candidates.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
+        compared = saved(texts.select("digest", "text").join(wanted, "digest", "left_semi").dropDuplicates(["digest"]),
+                         f"{name}-texts")
+        return saved(candidates.join(compared.toDF("b", "right"), "b").join(compared.toDF("a", "left"), "a")
+                     .select("a", "b", "left", "right").mapInPandas(compare, "a binary, b binary"), name)
+
+    links = linked(saved(pairs(narrow=False), "pairs"), "links")
     groups = connected_components(links)
     rest = _across(pairs(narrow=True), groups).join(links, ["a", "b"], "left_anti")
-    groups = connected_components(links.unionByName(linked(rest, "more-links")))
-
-    rooted = copies.select("digest", "rep").join(groups, F.col("rep") == F.col("node"), "left").select(
-        "digest", F.coalesce("root", "rep").alias("group_id"))
-    found = signed.select("doc_id", "digest").join(rooted, "digest").select("doc_id", "group_id")
-    nameless = documents.where("doc_id IS NULL").select(F.lit(None).cast("bigint").alias("doc_id"),
-                                                        F.lit(None).cast("bigint").alias("group_id"))
-    return found.unionByName(nameless)
+    groups = connected_components(links.unionByName(linked(saved(rest, "more-pairs"), "more-links")))
+    return copies.join(groups, F.col("digest") == F.col("node"), "left").select(
+        "digest", "first_id", "copies", F.coalesce("root", "digest").alias("root"))
 
 
 def _across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -238,14 +227,52 @@ def _across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return (pairs.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
 
 
-def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
-    """The documents without those whose group has a smaller ``doc_id``; all their columns stay.
+#: Identifies a text; null counts as empty.
+_DIGEST = "unhex(md5(coalesce(text, '')))"
+
+
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.expr(_DIGEST).alias("digest"),
+                            F.coalesce("text", F.lit("")).alias("text"))
+
+
+def group_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """One row per document: ``doc_id`` and ``group_id``, the smallest ``doc_id`` of its group.
+
+    Documents are in one group if their texts are equal or linked, over other
+    documents where needed, by a weighted Jaccard similarity of ``similarity``
+    or more.  A null text counts as empty; empty texts are equal.  Texts
+    of white space only, or fewer than five words, link only if their words are
+    equal.  Rows without a ``doc_id`` are grouped like others; the ``group_id`` is
+    null if no row of the group has one.  Other columns are ignored.  An empty
+    table gives no rows.
+    """
+    texts = _texts(documents)
+    groups = saved(_text_groups(texts, similarity), "groups")
+    named = groups.join(groups.groupBy("root").agg(F.min("first_id").alias("group_id")), "root")
+    return texts.select("doc_id", "digest").join(named.select("digest", "group_id"), "digest").drop("digest")
+
+
+def keep_one_of_each_group(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """One row of each group of near-copies, with all its columns.
 
-    Rows that share a ``doc_id`` count as one document: they stay or go together.
+    It is the row with the smallest ``doc_id`` (null last); of rows that share this
+    ``doc_id``, the text decides.  Every text that is like no other stays, also where
+    documents share a ``doc_id``, and of repeated rows one stays.
     """
-    groups = group_near_duplicates(documents)
-    surplus = groups.where("doc_id != group_id").select("doc_id").distinct()
-    return documents.join(surplus, "doc_id", "left_anti").select(documents.columns)
+    groups = saved(_text_groups(_texts(documents), similarity), "groups")
+    order = F.struct(F.col("first_id").isNull(), "first_id", "digest")
+    best = groups.groupBy("root").agg(F.min(order)["digest"].alias("digest"))
+    surplus = groups.join(best, "digest", "left_anti").select(F.col("digest").alias("_text"), F.lit(False).alias("_one"))
+    repeated = groups.where("copies > 1").join(best, "digest", "left_semi").select(
+        F.col("digest").alias("_text"), F.lit(True).alias("_one"))
+    # Few texts are listed here; written first, so that Spark can broadcast them if they are.
+    listed = saved(surplus.unionByName(repeated), "copies")
+    rows = documents.select(F.struct(*documents.columns).alias("_row"), F.expr(_DIGEST).alias("_text")).join(
+        listed, "_text", "left")
+    place = F.struct(F.col("_row.doc_id").isNull(), "_row.doc_id", F.md5(F.to_json("_row")))
+    one = rows.where("_one").groupBy("_text").agg(F.min_by("_row", place).alias("_row"))
+    return rows.where("_one IS NULL").select("_row.*").unionByName(one.select("_row.*"))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

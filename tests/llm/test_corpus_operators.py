@@ -243,3 +243,48 @@ def test_empty_tables(spark, odd_documents):
     assert mixing.plan_mix(none).count() == 0
     assert quality_rules.judge_documents(none).count() == 0
     assert url_filter.judge_urls(spark.createDataFrame([], "page_id int, url string")).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Against groups found by comparing all pairs; ids are shared, missing and repeated."""
+    base = some_text(900, 120)
+    texts = {"a": base, "a2": base + " more", "b": some_text(901), "c": some_text(902), "d": "", "e": "few words here"}
+    rows = [(1, "a"), (9, "a2"), (9, "b"), (9, "c"), (None, "a"), (None, "e"), (4, "d"), (4, "d"), (5, "c"), (7, "b"),
+            (7, "b"), (7, "b")]
+    docs = spark.createDataFrame([(i, texts[t], "en", "s", None, t) for i, t in rows], DOCUMENTS).repartition(4)
+    kept = near_duplicates.keep_one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.size) for r in kept.collect()) == [(0, "e"), (1, "a"), (4, "d"), (5, "c"), (7, "b")]
+    assert near_duplicates.keep_one_of_each_group(docs.limit(0)).count() == 0
+
+
+def test_groups_match_a_comparison_of_all_pairs(spark):
+    rng = random.Random(4)
+    texts = []
+    for family in range(12):
+        words = some_text(1000 + family, 150).split()
+        for _ in range(6):
+            changed = list(words)
+            for at in rng.sample(range(150), rng.choice([0, 1, 2, 4, 9])):
+                changed[at] = "new" + str(rng.randint(0, 99))
+            texts.append(" ".join(changed))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r.group_id for r in near_duplicates.group_near_duplicates(docs).collect()}
+    idf = near_duplicates.inverse_document_frequency(docs)
+    sets = [near_duplicates.weighted(text, idf) for text in texts]
+    root = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if near_duplicates.weighted_jaccard(sets[a], sets[b]) >= near_duplicates.SIMILARITY and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    assert sum(found[i] == r for i, r in enumerate(root)) >= 0.97 * len(texts)
+    assert all(root[i] == root[group] for i, group in found.items())
+
+
+def test_mixing_a_source_without_words(spark):
+    rows = [(1, "one two three", "a"), (2, None, "b"), (3, " ", "b"), (4, "four five", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    plan = {r.doc_id: r for r in mixing.plan_mix(docs).collect()}
+    assert plan[2].target == plan[2].taken == plan[3].taken == 0 and plan[1].taken + plan[4].taken == 7
+    assert {r.source for r in mixing.mix_documents(docs).collect()} == {"a", None}
