@@ -77,9 +77,9 @@ def test_decontamination_finds_changed_numbers_and_names(spark):
     bench = spark.createDataFrame([(9, item), (10, None), (11, "too short"), (None, item)],
                                   "item_id bigint, text string")
     found = {r.doc_id: r.coverage for r in decontamination.find_benchmark_passages(docs, bench).collect()}
-    assert set(found) == {1, 2, 7}
+    assert set(found) == {None, 1, 2, 7}
     assert found[2] == 1 and found[7] < 1        # one number with two meanings is inconsistent
-    assert {r.doc_id for r in decontamination.without_benchmark_passages(docs, bench).collect()} == {None, 3, 4, 5, 6}
+    assert {r.doc_id for r in decontamination.without_benchmark_passages(docs, bench).collect()} == {3, 4, 5, 6}
 
 
 def test_mixing_reaches_every_target(odd_documents):
@@ -288,3 +288,31 @@ def test_mixing_a_source_without_words(spark):
     plan = {r.doc_id: r for r in mixing.plan_mix(docs).collect()}
     assert plan[2].target == plan[2].taken == plan[3].taken == 0 and plan[1].taken + plan[4].taken == 7
     assert {r.source for r in mixing.mix_documents(docs).collect()} == {"a", None}
+
+
+def test_short_and_numeric_benchmark_items(spark):
+    items = ["Who wrote Hamlet ?", "What is 12 + 30 ?", "3 7 12 19 28 39 52", "Define entropy .", "Paris"]
+    docs = [f"{some_text(i)} {item} {some_text(-i - 1)}" for i, item in enumerate(items)] + ["Paris", "who wrote", *items[:2]]
+    docs = spark.createDataFrame(list(enumerate(docs)), "doc_id bigint, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_benchmark_passages(docs, bench).collect()}
+    assert found == {(0, 0), (1, 1), (2, 2), (5, 4), (7, 0), (8, 1)}     # item 3 has two words only
+
+
+def test_a_phrase_shared_by_many_questions_makes_no_pairs(spark, monkeypatch):
+    """Each document holds one question, and all share their first words; counted against plain comparison."""
+    phrase = "which of the following is true about"
+    items = [f"{phrase} {some_text(i, 12)}" for i in range(500)]
+    docs = [f"{some_text(2000 + i, 9)} {phrase} {some_text(i if i % 5 == 0 else 9000 + i, 12)}" for i in range(500)]
+    tables = {}
+    save = decontamination.saved
+    monkeypatch.setattr(decontamination, "saved", lambda df, name: tables.setdefault(name, save(df, name)))
+    found = decontamination.find_benchmark_passages(
+        spark.createDataFrame(list(enumerate(docs)), "doc_id bigint, text string"),
+        spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")).collect()
+    windows = lambda text: {tuple(text.split()[i:i + 5]) for i in range(len(text.split()) - 4)}
+    held = [windows(text) for text in docs]
+    plain = {(d, i): len(held[d] & theirs) / len(theirs) for i, theirs in enumerate(map(windows, items))
+             for d in range(len(docs))}
+    assert {(r.doc_id, r.item_id): r.coverage for r in found} == {k: v for k, v in plain.items() if v >= 0.5}
+    assert tables["matches"].count() < 5000
