@@ -1,11 +1,16 @@
 """Text that looks right but is not, and times around clock changes."""
 
+import json
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rillet.functions.json import is_json_object
 from rillet.functions.text import decimal_or_null
 from rillet.functions.time import utc_stamp
+from rillet.operators.events import stamp_json
 from rillet.operators.messages import matches_topic
 from rillet.streaming.learning import latest_weights
 
@@ -18,6 +23,37 @@ def test_one_json_object(spark, text, good):
     assert spark.range(1).select(is_json_object(F.lit(text).cast("string"))).first()[0] is good
 
 
+STAMPED = [
+    ('{"a":{"b":1,"b":2},"c":3}', '{"a":{"b":1,"b":2},"c":3,"t":"now"}'),
+    ('{"n":12345678901234567890123456789012345678901234567890}',
+     '{"n":12345678901234567890123456789012345678901234567890,"t":"now"}'),
+    ('{"t":1}', '{"t":"now"}'), ('{}', '{"t":"now"}'), (' { } \n', '{ "t":"now"}'), ('{"t":1,"a":2}', '{"a":2,"t":"now"}'),
+    ('{"a":2, "t":{"t":[1,"}"]} }', '{"a":2,"t":"now"}'), ('{"t":1,"a":[{"t":1}],"t":2,"b":1e400}',
+                                                         '{"a":[{"t":1}],"b":1e400,"t":"now"}'),
+    ('{"\\u0074":1,"x\\"y":"\\\\"}', '{"x\\"y":"\\\\","t":"now"}'), ('{"a":"t","s":"\\",\\"t\\":1"}',
+                                                                  '{"a":"t","s":"\\",\\"t\\":1","t":"now"}'),
+    ('{"t":1} {"b":1}', None), ('{"a":1}]', None), ('{"a":01}', None), ('{"a":NaN}', None), ('["t"]', None), ('', None),
+    (None, None), ('{"a":1', None), ('{"a":"x\ty"}', None)]
+
+
+def test_other_fields_keep_their_text(spark):
+    rows = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(STAMPED)], "i int, body string")
+    found = {r.i: r for r in stamp_json(rows, "body", F.lit("now"), "t").collect()}
+    for i, (text, document) in enumerate(STAMPED):
+        assert (found[i].document, found[i].error is None) == (document, document is not None), text
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.dictionaries(st.sampled_from(["t", "a", "b\"", "\\", "é,"]), st.recursive(
+    st.none() | st.integers() | st.text('t"\\{}[],: é\n', max_size=6),
+    lambda v: st.lists(v, max_size=3) | st.dictionaries(st.sampled_from("ta"), v, max_size=2), max_leaves=6)), max_size=25))
+def test_any_object_can_be_stamped(spark, objects):
+    rows = spark.createDataFrame([(i, json.dumps(o, ensure_ascii=i % 2 == 0, indent=i % 3 or None))
+                                  for i, o in enumerate(objects)], "i int, body string")
+    for row in stamp_json(rows, "body", F.lit("now"), "t").collect():
+        assert json.loads(row.document) == objects[row.i] | {"t": "now"}
+
+
 def test_trailing_line_breaks_do_not_match(spark):
     row = spark.range(1).select(decimal_or_null(F.lit("3.0\r")), decimal_or_null(F.lit("3.0\n")),
                                 decimal_or_null(F.lit("3.0")), matches_topic(F.lit("a/b\n"), "+/b"),
