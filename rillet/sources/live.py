@@ -14,6 +14,9 @@ other readers use only what ships with Spark.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,46 +46,56 @@ def read_lines(spark: SparkSession, path: str | None = None, *, host: str | None
 
 
 def read_log_files(spark: SparkSession, path: str, *, stream: bool = True,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of landed log files with ``path``, 1-based ``line_no`` and ``line``.
+                   max_files_per_trigger: int | None = 1000) -> DataFrame:
+    """Landed log files, to be read with ``path``, 1-based ``line_no`` and ``line``.
+
+    A table read gives these lines.  A stream gives one row per new file, with its
+    ``path``, ``bytes`` and ``modified_at``; pass each micro-batch to
+    :func:`numbered_lines`, as the log jobs do.  The files are then read in blocks, so
+    many tasks share a large one.
 
     A final newline ends the last line rather than starting an empty one, and
-    carriage returns stay part of the line.  A table read splits large files
-    over many tasks.  As a stream, each new file is read once and whole, so
-    files should be rotated at a size that fits a task; ``modified_at`` is the
-    file's arrival batch time.
+    carriage returns stay part of the line.
     """
     if not stream:
-        return _numbered_lines(spark, path)
-    reader = spark.readStream.format("text").option("wholetext", True)
+        return numbered_lines(spark, [path])
+    reader = spark.readStream.format("binaryFile").schema(
+        "path string, modificationTime timestamp, length bigint, content binary")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    text = F.col("value")
-    lines = F.when(text == "", F.array().cast("array<string>")).otherwise(
-        F.split(F.regexp_replace(text, "\n$", ""), "\n"))
-    return reader.load(path).select(F.input_file_name().alias("path"),
-                                    F.posexplode(lines).alias("line_no", "line"),
-                                    F.current_timestamp().alias("modified_at")).withColumn(
-        "line_no", F.col("line_no") + 1)
+    # Without the column ``content``, no file is opened.
+    return reader.load(path).select("path", F.col("length").alias("bytes"), F.col("modificationTime").alias("modified_at"))
+
+
+def lines_of_batch(batch: DataFrame) -> DataFrame:
+    """The numbered lines of the files named in a micro-batch; a batch that has lines is returned as it is.
+
+    The names, at most as many as the stream's files per trigger, pass through the driver.
+    """
+    if "line" in batch.columns:
+        return batch
+    # Spark reads names as patterns.
+    names = [re.sub(r"([\\*?\[\]{}])", r"\\\1", row.path) for row in batch.select("path").distinct().collect()]
+    return numbered_lines(batch.sparkSession, names)
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Number the lines of files that are read in blocks.
 
     The row ids of a block are consecutive, so a line's number is its distance
     from the block's first id plus the lines of the file's earlier blocks.
     """
-    rows = spark.read.option("lineSep", "\n").text(path).select(
+    rows = spark.read.option("lineSep", "\n").text(list(paths)).select(
         F.input_file_name().alias("path"), F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
+        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"),
+        F.col("_metadata.file_modification_time").alias("modified_at"))
     earlier = Window.partitionBy("path").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
     blocks = rows.groupBy("path", "_block").agg(
         F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines")).withColumn(
         "_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
     return rows.join(blocks, ["path", "_block"]).select(
-        "path", (F.col("_id") - F.col("_first") + F.col("_before") + 1).alias("line_no"), "line",
-        F.current_timestamp().alias("modified_at"))
+        "path", (F.col("_id") - F.col("_first") + F.col("_before") + 1).alias("line_no"), "line", "modified_at")
 
 
 def read_kafka(spark: SparkSession, brokers: str, topics: str | list[str], *,

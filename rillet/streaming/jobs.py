@@ -8,7 +8,7 @@ adds is the micro-batch, the checkpoint and replay-safe outputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,8 +18,9 @@ from rillet.operators import events, logs, sets, telemetry, words
 from rillet.operators import points as point_ops
 from rillet.operators.messages import filter_topic
 from rillet.operators.routing import good_rows, rejected_rows
-from rillet.sinks import console, files, index, jdbc
-from rillet.sources.live import read_landed_stream
+from rillet.sinks import console, files, index, jdbc, tables
+from rillet.sinks.tables import Change
+from rillet.sources.live import lines_of_batch, read_landed_stream
 from rillet.streaming import learning
 from rillet.streaming.runner import start
 
@@ -40,65 +41,62 @@ def batch_time_ms(batch: DataFrame) -> int:
     return int(batch.select(F.max(F.unix_millis("batch_time"))).first()[0])
 
 
-def log_files_to_index(lines: DataFrame, *, index_path: str, quarantine_path: str,
-                       checkpoint: str, summary_path: str | None = None,
+def log_files_to_index(lines: DataFrame, *, path: str, checkpoint: str,
                        interval: str = "3 seconds", available_now: bool = False,
                        preview_rows: int = 10) -> StreamingQuery:
-    """Landed log lines → documents in the index, rejects in quarantine.
-
-    ``lines`` has ``path, line_no, line`` (a directory stream read with
-    :func:`rillet.sources.read_lines`, or landed log rows).  Each batch is read
-    once, a repeated line counts once: it is structured, persisted, previewed, its good documents are
-    indexed under the id ``path:line_no`` and its rejects are stored with the
-    reason.  With ``summary_path`` a row of good and rejected counts per batch
-    is appended.
-    """
-    structured = logs.structure_logs(lines)
+    """Landed log lines → documents, rejects and batch summaries.
 
+    ``lines`` names new files (:func:`rillet.sources.read_log_files`) or has ``path,
+    line_no, line``.  The tables ``documents`` (id ``path:line_no``), ``rejects`` (with
+    the reason) and ``batches`` (numbers of good and rejected lines) change together;
+    read them with :func:`rillet.sinks.tables.read_committed`.  A line counts once, also
+    when its file lands again.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(["path", "line_no"])
-        good, bad = logs.split_rejects(batch)
-        docs = good.select(F.concat_ws(":", "path", F.col("line_no").cast("string"))
-                           .alias("doc_id"), logs.log_document().alias("document"))
-        console.preview(docs.select("document"), preview_rows)
-        index.write_index(docs, index_path, batch_id)
-        (bad.select("path", "line_no", "line", "error").write.mode("overwrite")
-         .parquet(f"{quarantine_path.rstrip('/')}/batch_id={batch_id}"))
-        if summary_path:
-            summary = batch.agg(F.count_if(F.col("error").isNull()).alias("good"),
+        batch = logs.structure_logs(lines_of_batch(batch).dropDuplicates(["path", "line_no"])).persist()
+        try:
+            good, bad = logs.split_rejects(batch)
+            docs = good.select(_line_id(), logs.log_document().alias("document"))
+            console.preview(docs.select("document"), preview_rows)
+            summary = batch.agg(F.lit(batch_id).cast("bigint").alias("batch_id"),
+                                F.count_if(F.col("error").isNull()).alias("good"),
                                 F.count_if(F.col("error").isNotNull()).alias("rejected"))
-            (summary.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-             .write.mode("overwrite").parquet(f"{summary_path.rstrip('/')}/batch_id={batch_id}"))
+            tables.commit_batch(path, batch_id, {
+                "documents": Change(docs, key=["_id"]),
+                "rejects": Change(bad.select("path", "line_no", "line", "error"), key=["path", "line_no"]),
+                "batches": Change(summary, key=["batch_id"])})
+        finally:
+            batch.unpersist()
+
+    return start(lines, [write], checkpoint, interval=interval, available_now=available_now)
 
-    return start(structured, [write], checkpoint, interval=interval, available_now=available_now)
 
+def _line_id() -> Column:
+    return F.concat_ws(":", "path", F.col("line_no").cast("string")).alias("_id")
 
-def log_events_to_index(lines: DataFrame, *, index_path: str, quarantine_path: str, checkpoint: str,
+
+def log_events_to_index(lines: DataFrame, *, path: str, checkpoint: str,
                         interval: str = "3 seconds", available_now: bool = False) -> StreamingQuery:
     """Landed log lines → one document per log event, stack trace included.
 
-    Ids are ``path:line_no`` of the event's first line.  Lines before the first
-    good line of their file are quarantined.  A file must land as a whole, as
-    an event ends with its batch.
+    Writes the tables ``documents``, with the id ``path:line_no`` of the event's first
+    line, and ``rejects``, the lines before the first good line of their file.  A file
+    must land as a whole, as an event ends with its batch.
     """
-    structured = logs.structure_logs(lines)
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        placed = logs.with_event_line(batch)
-        found = logs.events_with_traces(placed)
+        placed = logs.with_event_line(logs.structure_logs(lines_of_batch(batch)))
         document = F.to_json(F.struct("message", "logtype", "source", "extra_lines", "trace"))
-        index.write_index(found.select(F.concat_ws(":", "path", F.col("line_no").cast("string")).alias("doc_id"),
-                                         document.alias("document")), index_path, batch_id)
-        (placed.where(F.col("event_line").isNull()).select("path", "line_no", "line", "error")
-         .write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/batch_id={batch_id}"))
+        early = placed.where(F.col("event_line").isNull()).select("path", "line_no", "line", "error")
+        tables.commit_batch(path, batch_id, {
+            "documents": Change(logs.events_with_traces(placed).select(_line_id(), document.alias("document")), key=["_id"]),
+            "rejects": Change(early, key=["path", "line_no"])})
 
-    return start(structured, [write], checkpoint, interval=interval, available_now=available_now)
+    return start(lines, [write], checkpoint, interval=interval, available_now=available_now)
 
 
-def agent_events_to_index(raw: DataFrame, *, index_path: str, quarantine_path: str,
-                          checkpoint: str, interval_seconds: float = 10.0,
+def agent_events_to_index(raw: DataFrame, *, path: str, checkpoint: str, interval_seconds: float = 10.0,
                           available_now: bool = False) -> StreamingQuery:
-    """Landed agent events → bodies stamped with the batch time → index and quarantine.
+    """Landed agent events → the tables ``documents``, bodies stamped with the batch time, and ``rejects``.
 
     Equal events are separate documents: ids end in the event's number among its equals.
     """
@@ -110,23 +108,17 @@ def agent_events_to_index(raw: DataFrame, *, index_path: str, quarantine_path: s
         digests = docs.withColumn("_digest", F.sha2(F.concat_ws(
             "|", F.unix_micros("received_at").cast("string"), "document"), 256))
         nth = F.row_number().over(Window.partitionBy("_digest").orderBy("_digest"))
-        ids = digests.select(F.concat_ws("-", "_digest", nth.cast("string")).alias("doc_id"),
-                             "document")
-        index.write_index(ids, index_path, batch_id)
-        (rejected_rows(stamped, ["received_at", "body"]).write.mode("overwrite")
-         .parquet(f"{quarantine_path.rstrip('/')}/batch_id={batch_id}"))
+        ids = digests.select(F.concat_ws("-", "_digest", nth.cast("string")).alias("_id"), "document")
+        tables.commit_batch(path, batch_id, {
+            "documents": Change(ids, key=["_id"]), "rejects": Change(rejected_rows(stamped, ["received_at", "body"]))})
 
     return start(decoded, [write], checkpoint, interval=f"{interval_seconds} seconds",
                  available_now=available_now)
 
 
-DEVICE_STATUS = ("partition int, offset bigint, timestamp timestamp, device string, ts timestamp, temp double, "
-                 "humidity double, cpu double, memory double, disk double")
-
-
 def telemetry_device_status(records: DataFrame, *, path: str, checkpoint: str, zone: str = "+08:00",
                             interval: str = "1 second", available_now: bool = False) -> StreamingQuery:
-    """Kafka telemetry records → each batch's newest reading per device.
+    """Kafka telemetry records → the newest reading per device, in the table ``status``.
 
     :func:`read_device_status` gives the current status of every device.
     """
@@ -136,15 +128,15 @@ def telemetry_device_status(records: DataFrame, *, path: str, checkpoint: str, z
 
     def write(batch: DataFrame, batch_id: int) -> None:
         good = good_rows(batch, ["partition", "offset", "timestamp", "device", "ts", *telemetry.READINGS])
-        telemetry.newest_readings(good).write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+        tables.commit_batch(path, batch_id, {"status": Change(
+            telemetry.newest_readings(good), key=["device"], newest=["ts", "timestamp", "partition", "offset"])})
 
     return start(parsed, [write], checkpoint, interval=interval, available_now=available_now)
 
 
 def read_device_status(spark: SparkSession, path: str) -> DataFrame:
     """One document per device from its newest reading; a late reading never replaces a newer one."""
-    newest = telemetry.newest_readings(spark.read.schema(DEVICE_STATUS).parquet(path))
-    return newest.select("device", telemetry.telemetry_document().alias("document"))
+    return tables.read_committed(spark, path, "status").select("device", telemetry.telemetry_document().alias("document"))
 
 
 def telemetry_to_index(records: DataFrame, *, index_path: str, quarantine_path: str,
@@ -162,7 +154,8 @@ def telemetry_to_index(records: DataFrame, *, index_path: str, quarantine_path:
                            telemetry.telemetry_document().alias("document"))
         console.preview(docs.select("document"), preview_rows)
         index.write_bulk(docs, index_path, batch_id, index_name)
-        (rejected_rows(batch, ["partition", "offset", "value"]).write.mode("overwrite")
+        rejects = rejected_rows(batch, ["partition", "offset", "value"])
+        (rejects.dropDuplicates(["partition", "offset"]).write.mode("overwrite")
          .parquet(f"{quarantine_path.rstrip('/')}/batch_id={batch_id}"))
 
     return start(parsed, [write], checkpoint, interval=interval, available_now=available_now)
@@ -243,17 +236,15 @@ def cumulative_word_count(lines: DataFrame, *, checkpoint: str, table: str,
                           available_now: bool = False) -> StreamingQuery:
     """Running total per word over the whole stream, updated after every batch.
 
-    The counts live in the state store; each batch's changed totals are
-    merged into the ``table`` folder (one row per word), so the folder always
-    holds the current totals.
+    The counts live in the state store; each batch's changed totals replace the
+    older ones under ``table``, which :func:`read_cumulative` reads.
     """
     counts = words.word_count(words.tokenize(lines, token="word"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
+        tables.commit_batch(table, batch_id, {"totals": Change(batch, key=["word"])})
 
-    writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(lambda b, i: merge(b, i))
+    writer = (counts.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=interval)
@@ -261,9 +252,8 @@ def cumulative_word_count(lines: DataFrame, *, checkpoint: str, table: str,
 
 
 def read_cumulative(spark: SparkSession, table: str) -> DataFrame:
-    """Current totals: the newest update of each word."""
-    stored = spark.read.schema("word string, count bigint, batch_id bigint").parquet(table)
-    return stored.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
+    """Current totals, one row per word."""
+    return tables.read_committed(spark, table, "totals")
 
 
 def sliding_concat(lines: DataFrame, *, checkpoint: str, path: str, ts: str = "received_at",
