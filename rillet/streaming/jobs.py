@@ -194,6 +194,20 @@ def words_to_database(lines: DataFrame, *, url: str, checkpoint: str,
     return start(rows, [write], checkpoint, interval=interval, available_now=available_now)
 
 
+def word_totals_to_database(lines: DataFrame, *, url: str, checkpoint: str, table: str = "word_totals",
+                            properties: dict[str, str] | None = None, interval: str = "1 second",
+                            available_now: bool = False) -> StreamingQuery:
+    """One database row ``(word, total)`` per word; each batch adds its occurrences at once, and only once."""
+    tokens = words.tokenize(lines, token="word").select("word")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        totals = words.word_count(batch).withColumnRenamed("count", "total")
+        jdbc.add_totals(totals, url, table, batch_id, "word", "total", properties=properties,
+                        column_types="word VARCHAR(32672)")
+
+    return start(tokens, [write], checkpoint, interval=interval, available_now=available_now)
+
+
 def text_files_per_batch(lines: DataFrame, *, prefix: str, checkpoint: str,
                          interval_seconds: float = 1.0,
                          available_now: bool = False) -> StreamingQuery:
