@@ -37,6 +37,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.operators.neighbours import nearest_reference
 from rillet.session import checkpoint_root, ship_library
 
 SPLIT_RATIO = 1e-8
@@ -85,6 +86,16 @@ def assign_clusters(points: DataFrame, centers: Sequence[Sequence[float]] | Colu
     return points.withColumn(name, nearest(F.col(features), cols))
 
 
+def assign_to_many(points: DataFrame, centers: DataFrame, features: str = "features", name: str = "cluster") -> DataFrame:
+    """Add the nearest of very many centres, as :func:`assign_clusters` does, but skip those that are far away.
+
+    ``centers`` has ``cluster`` and ``center``.
+    """
+    known = centers.select(F.col("cluster").alias(name), F.col("center").alias(features))
+    return (nearest_reference(points, known, features).withColumn(name, F.col(f"nearest.{name}"))
+            .drop("distance", "nearest"))
+
+
 def move_centers(centers: np.ndarray, weights: np.ndarray, counts: np.ndarray, sums: np.ndarray,
                  decay: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
     """Steps 2 to 4 of the update rule, from one batch's count and sum per cluster."""

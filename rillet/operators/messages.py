@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.text import decode_utf8
@@ -104,3 +104,41 @@ def topic_filter_matches(topic_counts: DataFrame, filters: Sequence[str],
 def queue_messages(df: DataFrame, queue: str) -> DataFrame:
     """Deliveries of exactly one named queue (case and spaces matter)."""
     return df.where(F.col("queue") == F.lit(queue))
+
+
+def _offsets(offset: str) -> Column:
+    """``{"topic":{"partition":offset}}`` of the rows of one topic, as Kafka readers take it."""
+    pairs = F.array_sort(F.collect_list(F.struct("partition", F.col(offset).alias("offset"))))
+    return F.to_json(F.map_from_arrays(F.array(F.first("topic")), F.array(F.map_from_entries(
+        F.transform(pairs, lambda p: F.struct(p["partition"].cast("string"), p["offset"]))))))
+
+
+def day_offsets(records: DataFrame) -> DataFrame:
+    """For each topic and UTC day with records, the offsets from which and up to which that day lies.
+
+    Columns: ``topic``, ``day``, ``starting_offsets`` and ``ending_offsets``, to be read with
+    :func:`rillet.sources.live.read_kafka_range`.  A day begins at the lowest offset
+    whose timestamp is not before it, and ends where the next day begins.
+
+    Records are reduced to one row per partition and day before anything is sorted.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int")).alias("day")
+    lowest = records.groupBy("topic", "partition", day).agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
+    days, partitions = lowest.select("topic", "day").distinct(), lowest.groupBy("topic", "partition").agg(
+        (F.max("high") + 1).alias("end"))
+    later = Window.partitionBy("topic", "partition").orderBy("day")
+    bound = lambda first: F.coalesce(F.min("low").over(later.rowsBetween(first, Window.unboundedFollowing)), "end")
+    grid = days.join(partitions, "topic").join(lowest.drop("high"), ["topic", "partition", "day"], "left")
+    return (grid.withColumns({"start": bound(0), "stop": bound(1)}).groupBy("topic", "day")
+            .agg(_offsets("start").alias("starting_offsets"), _offsets("stop").alias("ending_offsets")))
+
+
+def gap_offsets(audit: DataFrame) -> DataFrame:
+    """Where to read each topic again that has lost offsets: from the first one lost to the last one landed.
+
+    ``audit`` has ``topic, partition, last_offset`` and ``first_missing``; complete
+    partitions are left out.
+    """
+    lost = audit.where("first_missing IS NOT NULL").withColumn("stop", F.col("last_offset") + 1)
+    return lost.groupBy("topic").agg(_offsets("first_missing").alias("starting_offsets"),
+                                     _offsets("stop").alias("ending_offsets"))

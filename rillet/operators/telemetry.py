@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.text import decimal_or_null_sql, java_trim_sql
-from rillet.functions.time import utc_stamp
+from rillet.functions.time import batch_start, utc_stamp
 from rillet.operators.ranks import medians, same_group, tally, values_at_ranks
 
 READINGS = ("temp", "humidity", "cpu", "memory", "disk")
@@ -131,3 +131,21 @@ def temperature_outliers(readings: DataFrame, deviations: float = 3.0) -> DataFr
     limits = usual.alias("u").join(spread.alias("s"), same_group("u", "s", by)).select("u.*", "spread")
     return (readings.alias("r").join(limits.alias("l"), same_group("r", "l", by))
             .where(off > deviations * 1.4826 * F.col("spread")).select("r.*", "usual_temp").drop("day"))
+
+
+def silent_periods(times: DataFrame, limit_seconds: float) -> DataFrame:
+    """Each ``device``'s last time before a long silence, as ``silent_from``, and the next one, as ``back_at``.
+
+    ``times`` has ``device`` and distinct ``ts``.  The last time of every device is
+    always listed, with a null ``back_at``.  Days are sorted on their own and then
+    chained, so a busy device is spread over many tasks.
+    """
+    by_day = times.withColumn("day", batch_start("ts", 86400.0))
+    following = F.lead("ts").over(Window.partitionBy("device", "day").orderBy("ts"))
+    days = by_day.groupBy("device", "day").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    chained = days.select("device", F.col("last").alias("silent_from"),
+                          F.lead("first").over(Window.partitionBy("device").orderBy("day")).alias("back_at"))
+    inside = by_day.select("device", F.col("ts").alias("silent_from"), following.alias("back_at")).where(
+        "back_at IS NOT NULL")
+    silence = F.unix_micros("back_at") - F.unix_micros("silent_from")
+    return inside.unionByName(chained).where(F.col("back_at").isNull() | (silence > int(limit_seconds * 1_000_000)))

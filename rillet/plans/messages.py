@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rillet.functions.text import decode_utf8
+from rillet.functions.text import decimal_or_null, decode_utf8
 from rillet.functions.time import batch_start
 from rillet.operators import messages
 from rillet.sources.tables import read_table
@@ -134,3 +134,34 @@ SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_
        min(CASE WHEN following > "offset" + 1 THEN "offset" + 1 END) AS first_missing
 FROM g GROUP BY ALL
 """
+
+
+def kafka_day_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """From which to which offset each partition must be read, to read one day again."""
+    return messages.day_offsets(read_table(spark, folder, "kafka_messages").select(
+        "topic", "partition", "offset", "timestamp"))
+
+
+def mqtt_alarm_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Every site alarm with the temperature and humidity last measured there before it."""
+    level = F.split("topic", "/", -1)
+    rows = (read_table(spark, folder, "mqtt_messages").where(F.col("topic").startswith("site/")).distinct()
+            .select(level.alias("level"), "payload", "ts")
+            .where("size(level) = 3 AND level[1] != '' AND level[2] IN ('alarm', 'temperature', 'humidity')")
+            .select(F.col("level")[1].alias("site"), F.col("level")[2].alias("kind"), "ts",
+                    decode_utf8("payload").alias("text"), decimal_or_null(decode_utf8("payload")).alias("value")))
+    rows = rows.where("kind = 'alarm' OR value IS NOT NULL")
+    kinds = ("temperature", "humidity")
+    newest = {kind: F.when(F.col("kind") == kind, F.struct("ts", "value")) for kind in kinds}
+    rows = rows.withColumns({**newest, "day": batch_start("ts", 86400.0), "is_alarm": F.col("kind") == "alarm"})
+
+    # The newest reading of the same day, else that of an earlier one; so a busy site is sorted in many tasks.
+    today = Window.partitionBy("site", "day").orderBy("ts", "is_alarm").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("site").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy("site", "day").agg(*[F.max(kind).alias(kind) for kind in kinds]).select(
+        "site", "day", *[F.max(kind).over(before).alias(f"earlier_{kind}") for kind in kinds])
+    found = (rows.withColumns({kind: F.max(kind).over(today) for kind in kinds}).where("is_alarm")
+             .join(days, ["site", "day"]))
+    last = {kind: F.coalesce(kind, f"earlier_{kind}") for kind in kinds}
+    return found.select("site", "ts", F.col("text").alias("alarm"), *[
+        column for kind in kinds for column in (last[kind]["value"].alias(kind), last[kind]["ts"].alias(f"{kind}_at"))])

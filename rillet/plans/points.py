@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rillet.operators import points
+from rillet.operators.neighbours import nearest_reference
 from rillet.operators.routing import good_rows, rejected_rows
 from rillet.sources.tables import read_table
 
@@ -79,3 +81,12 @@ FROM p
 WHERE has_comma AND label IS NOT NULL
   AND NOT list_contains(list_transform(feats[1:len(feats) - 1], lambda x: x IS NULL), true)
 """
+
+
+def scoring_point_novelty(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each scoring point lies from all points the k-means model was trained on."""
+    trained = parse_points_unlabeled(spark, folder).where(F.col("source").startswith(TRAIN_FILES) & (F.size("features") == 3))
+    scored = parse_points(spark, folder).where(F.col("source").startswith(SCORER_SOCKETS) & (F.size("features") == 3))
+    found = nearest_reference(scored.select("source", "seq", "features"), trained)
+    return found.select("source", "seq", "distance", F.col("nearest.source").alias("nearest_source"),
+                        F.col("nearest.seq").alias("nearest_seq"))

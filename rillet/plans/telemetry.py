@@ -229,3 +229,22 @@ TELEMETRY_TEMPERATURE_OUTLIERS_SQL = TELEMETRY_CTE + """
 SELECT "partition", "offset", device, ts, temp, usual_temp
 FROM s WHERE abs(temp - usual_temp) > 3.0 * 1.4826 * spread
 """
+
+
+def telemetry_outages(spark: SparkSession, folder: str, limit_seconds: int = 3600) -> DataFrame:
+    """Periods without telemetry from a device, to send someone there; ``back_at`` is null while it is silent."""
+    sent = read_table(spark, folder, "kafka_messages").where(F.col("topic") == "telemetry")
+    now = sent.agg(F.max("timestamp").alias("now"))
+    times = device_readings(spark, folder).where("device IS NOT NULL").select("device", "ts").distinct()
+    return telemetry.silent_periods(times, limit_seconds).crossJoin(F.broadcast(now)).where(
+        (F.unix_micros(F.coalesce("back_at", "now")) - F.unix_micros("silent_from")) > limit_seconds * 1_000_000
+    ).drop("now")
+
+
+TELEMETRY_OUTAGES_SQL = TELEMETRY_CTE + """
+, d AS (SELECT DISTINCT device, ts FROM good WHERE device IS NOT NULL),
+  n AS (SELECT device, ts AS silent_from, lead(ts) OVER (PARTITION BY device ORDER BY ts) AS back_at FROM d)
+SELECT * FROM n
+WHERE coalesce(back_at, (SELECT max("timestamp") FROM kafka_messages WHERE topic = 'telemetry'))
+      - silent_from > INTERVAL 1 HOUR
+"""

@@ -288,3 +288,20 @@ SELECT "partition", "offset", position, word,
          AS count
 FROM tok
 """
+
+
+def word_totals_database(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of the database table of word totals, which starts with the seeds, after all received text.
+
+    :func:`rillet.streaming.jobs.word_totals_to_database` keeps such a table up to date.
+    """
+    seeds = read_table(spark, folder, "word_seeds").select("word", F.col("seed").alias("total"))
+    counted = words.word_count(words.tokenize(read_table(spark, folder, "socket_lines"), token="word").select("word"))
+    return seeds.unionByName(counted.withColumnRenamed("count", "total")).groupBy("word").agg(F.sum("total").alias("total"))
+
+
+WORD_TOTALS_DATABASE_SQL = f"""
+SELECT word, sum(total)::BIGINT AS total
+FROM (SELECT word, seed AS total FROM word_seeds UNION ALL SELECT word, "count" FROM ({WORD_COUNT_TOTALS_SQL}))
+GROUP BY word
+"""

@@ -14,6 +14,7 @@ other readers use only what ships with Spark.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
 
@@ -123,6 +124,24 @@ def read_kafka(spark: SparkSession, brokers: str, topics: str | list[str], *,
     return reader.load()
 
 
+def read_kafka_range(spark: SparkSession, brokers: str, starting_offsets: str, ending_offsets: str, *,
+                     options: dict[str, str] | None = None) -> DataFrame:
+    """The records of Kafka topics from one offset of each partition up to, not including, another.
+
+    Both are JSON objects such as ``{"words":{"0":1000,"1":1207}}``, as
+    :func:`rillet.operators.messages.day_offsets` and ``gap_offsets`` write them.
+    Offsets that the brokers no longer hold are an error, not skipped.
+    """
+    topics = sorted(json.loads(starting_offsets))
+    assign = json.dumps({topic: sorted(map(int, json.loads(starting_offsets)[topic])) for topic in topics})
+    reader = (spark.read.format("kafka").option("kafka.bootstrap.servers", brokers).option("assign", assign)
+              .option("startingOffsets", starting_offsets).option("endingOffsets", ending_offsets)
+              .option("failOnDataLoss", "true"))
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    return reader.load()
+
+
 def read_landed_stream(spark: SparkSession, path: str, schema: str, *,
                        max_files_per_trigger: int | None = None,
                        where: str | None = None) -> DataFrame:

@@ -306,3 +306,55 @@ def test_agent_gateway_health(spark, small_dir):
             assert math.isclose(r.mean_lag_ms, sum(lags) / len(lags), rel_tol=1e-9)
         else:
             assert r.mean_lag_ms is None
+
+
+def test_kafka_day_replay(spark, small_dir):
+    t = _table(small_dir, "kafka_messages")
+    rows = {(topic, part, off, _utc(ts)) for topic, part, off, ts in zip(t["topic"], t["partition"], t["offset"], t["timestamp"])}
+    day, step = lambda at: at.date(), dt.timedelta(days=1)
+    expected = {}
+    for topic in {r[0] for r in rows}:
+        own = [r for r in rows if r[0] == topic]
+        parts = {p: [(off, at) for _, q, off, at in own if q == p] for p in {r[1] for r in own}}
+
+        def bounds(at):
+            return {topic: {str(p): min([off for off, ts in part if day(ts) >= at], default=max(part)[0] + 1)
+                            for p, part in parts.items()}}
+        expected |= {(topic, d): (bounds(d), bounds(d + step)) for d in {day(r[3]) for r in own}}
+    found = messages.kafka_day_replay(spark, small_dir).collect()
+    assert {(r.topic, r.day): (json.loads(r.starting_offsets), json.loads(r.ending_offsets)) for r in found} == expected
+    assert len(found) == len(expected)
+
+
+def test_mqtt_alarm_context(spark, small_dir):
+    t = _table(small_dir, "mqtt_messages")
+    rows = set(zip(t["topic"], t["payload"], t["qos"], t["retained"], [_utc(ts) for ts in t["ts"]]))
+    alarms, measured = [], collections.defaultdict(list)
+    for topic, payload, _, _, ts in rows:
+        level, text = topic.split("/"), payload.decode("utf-8", "replace")
+        if len(level) == 3 and level[0] == "site" and level[1]:
+            if level[2] == "alarm":
+                alarms.append((level[1], ts, text))
+            elif re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?", text) and math.isfinite(float(text)):
+                measured[level[1], level[2]].append((ts, float(text)))
+    expected = []
+    for site, ts, text in alarms:
+        last = [max((m for m in measured[site, kind] if m[0] <= ts), default=(None, None))
+                for kind in ("temperature", "humidity")]
+        expected.append((site, ts, text, *[v for at, value in last for v in (value, at)]))
+    found = [(r.site, _utc(r.ts), r.alarm, r.temperature, r.temperature_at and _utc(r.temperature_at), r.humidity,
+              r.humidity_at and _utc(r.humidity_at)) for r in messages.mqtt_alarm_context(spark, small_dir).collect()]
+    assert sorted(found, key=str) == sorted(expected, key=str) and found
+
+
+def test_scoring_point_novelty(spark, small_dir):
+    trained = {(r.source, r.seq): r.features for r in points.parse_points_unlabeled(spark, small_dir).collect()
+               if r.source.startswith("/landing/points/train/") and len(r.features) == 3}
+    scored = {(r.source, r.seq): r.features for r in points.parse_points(spark, small_dir).collect()
+              if r.source.startswith("tcp://scorer-") and len(r.features) == 3}
+    found = points.scoring_point_novelty(spark, small_dir).collect()
+    assert {(r.source, r.seq) for r in found} == set(scored) and len(found) == len(scored) > 0
+    for r in found:
+        point = scored[r.source, r.seq]
+        assert r.distance == pytest.approx(min(math.dist(point, other) for other in trained.values()), abs=1e-12)
+        assert r.distance == pytest.approx(math.dist(point, trained[r.nearest_source, r.nearest_seq]), abs=1e-12)
