@@ -82,7 +82,10 @@ def candidate_pairs(points: DataFrame, references: DataFrame, features: str = "f
 
     wanted = points.select(F.col(features).alias("_point")).distinct().mapInPandas(
         search, "_point array<double>, cells array<int>").select("_point", F.explode("cells").alias("cell"))
-    return wanted.join(placed, "cell").select("_point", "_ref", "nearest")
+    # Few bytes make many pairs, so the number of tasks follows the cores, not the size.
+    tasks = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return wanted.repartition(tasks, "cell").join(placed.repartition(tasks, "cell"), "cell").select(
+        "_point", "_ref", "nearest")
 
 
 def nearest_reference(points: DataFrame, references: DataFrame, features: str = "features") -> DataFrame:
@@ -98,6 +101,8 @@ def nearest_reference(points: DataFrame, references: DataFrame, features: str =
         return points.withColumns({"distance": F.lit(None).cast("double"),
                                    "nearest": F.lit(None).cast(others.schema["nearest"].dataType)})
     squares = F.aggregate(F.zip_with("_point", "_ref", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v)
-    found = pairs.groupBy("_point").agg(F.min(F.struct(squares.alias("square"), "nearest")).alias("best"))
+    pairs = pairs.select("_point", squares.alias("square"), "nearest")
+    best = F.min(F.struct("square", "nearest")).alias("best")
+    found = pairs.groupBy("_point").agg(best)
     return points.join(found, F.col(features) == F.col("_point"), "left").select(
         *[points[c] for c in points.columns], F.sqrt("best.square").alias("distance"), F.col("best.nearest").alias("nearest"))
