@@ -13,12 +13,12 @@ payload.
 from __future__ import annotations
 
 import base64
-import hashlib
 import io
 import re
 import struct
 import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pandas as pd
 import zstandard
@@ -53,21 +53,34 @@ def _one_line(value: object) -> str:
     return re.sub(r"[%\r\n]", lambda m: f"%{ord(m[0]):02X}", str(value))
 
 
-def _record(page_id, url, payload: bytes, first_id, digest: str) -> tuple[str, bytes]:
-    """A record's id and its bytes."""
-    record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id} {url}')}>"
-    fields = {"WARC-Type": "response" if first_id is None else "revisit", "WARC-Record-ID": record_id,
-              "WARC-Payload-Digest": "sha1:" + digest, "X-Payload-Length": len(payload)}
+def _response_id(sha1: str) -> str:
+    """The id of the one response with this payload."""
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'sha1:{sha1}')}>"
+
+
+def _record(page_id, url, payload: bytes | None, sha1: str, size: int, shared_payload: bool, first_id,
+            date: str) -> tuple[str, bytes]:
+    """A record's id and its bytes; one without a payload revisits the response that has it."""
+    revisit = payload is None
+    record_id = _response_id(sha1) if shared_payload and not revisit else f"<urn:uuid:{uuid.uuid4()}>"
+    digest = base64.b32encode(bytes.fromhex(sha1)).decode()
+    block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % size + (
+        payload or b"")
+    fields = {"WARC-Type": "revisit" if revisit else "response", "WARC-Record-ID": record_id, "WARC-Date": date,
+              "WARC-Target-URI": _one_line("about:blank" if url is None else url),
+              "WARC-Payload-Digest": "sha1:" + digest, "Content-Type": "application/http; msgtype=response",
+              "X-Payload-Length": size}
+    if url is None:
+        fields["X-No-URL"] = "true"
     if page_id is not None:
         fields["X-Page-ID"] = page_id
-    if url is not None:
-        fields["WARC-Target-URI"] = _one_line(url)
-    if first_id is not None:
+    if revisit:
         fields |= {"WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-                   "X-Refers-To-Page": first_id}
-    body = payload if first_id is None else b""
-    head = "".join(f"{k}: {v}\r\n" for k, v in (fields | {"Content-Length": len(body)}).items())
-    return record_id, b"WARC/1.1\r\n" + head.encode() + b"\r\n" + body + b"\r\n\r\n"
+                   "WARC-Refers-To": _response_id(sha1)}
+        if first_id is not None:
+            fields["X-Refers-To-Page"] = first_id
+    head = "".join(f"{k}: {v}\r\n" for k, v in (fields | {"Content-Length": len(block)}).items())
+    return record_id, b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
 class BundleWriter:
@@ -124,12 +137,12 @@ def _parse(frame: bytes) -> Iterator[tuple]:
         fields = dict(line.split(": ", 1) for line in frame[at:end].decode().split("\r\n")[1:])
         body = frame[end + 4:end + 4 + int(fields["Content-Length"])]
         at = end + 4 + len(body) + 4
-        url = fields.get("WARC-Target-URI")
+        url = None if "X-No-URL" in fields else fields["WARC-Target-URI"]
         number = lambda name: int(fields[name]) if name in fields else None
         yield (number("X-Page-ID"), fields["WARC-Record-ID"],
                None if url is None else re.sub("%(25|0D|0A)", lambda m: chr(int(m[1], 16)), url),
                fields["WARC-Type"], fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-               number("X-Payload-Length"), number("X-Refers-To-Page"), body)
+               number("X-Payload-Length"), number("X-Refers-To-Page"), body[body.index(b"\r\n\r\n") + 4:])
 
 
 def _frame(rows: list[tuple], schema: str) -> pd.DataFrame:
@@ -138,28 +151,59 @@ def _frame(rows: list[tuple], schema: str) -> pd.DataFrame:
     return found.astype({n: "Int64" for n in ("page_id", "refers_to") if n in names})
 
 
+def _planned(rows: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """``rows`` with their payload's ``sha1``, and for revisits no payload but the ``first_id`` of its response.
+
+    One row of each payload is its response, also among rows that are equal in all columns.
+    """
+    same = lambda a, b: ((F.col(f"{a}.sha1") == F.col(f"{b}.sha1")) & F.col(f"{a}.page_id").eqNullSafe(F.col(f"{b}.page_id"))
+                         & F.col(f"{a}.url").eqNullSafe(F.col(f"{b}.url")))
+    rows = rows.withColumns({"sha1": F.sha1("payload"), "size": F.octet_length("payload").cast("bigint"),
+                             "shared": F.octet_length("payload") >= min_revisit_bytes})
+    counted = saved(rows.where("shared").groupBy("sha1", "page_id", "url", "size").agg(F.count("*").alias("copies")), "digests")
+    order = F.struct(F.col("page_id").isNull(), "page_id", F.col("url").isNull(), "url")
+    first = counted.groupBy("sha1").agg(F.min(F.struct(order.alias("place"), "page_id"))["page_id"].alias("first_id"),
+                                        F.min(order).alias("first"), F.sum("copies").alias("n")).where("n > 1")
+    known = counted.join(first, "sha1").withColumn("is_first", order == F.col("first"))
+    again = known.where("NOT is_first").select("sha1", "page_id", "url", "first_id", F.lit(True).alias("revisit"))
+    columns = ["page_id", "url", "payload", "sha1", "size", "shared", "first_id", "revisit"]
+    planned = (rows.alias("r").join(again.alias("a"), same("r", "a"), "left")
+               .select("r.*", "first_id", F.coalesce("revisit", F.lit(False)).alias("revisit")))
+
+    # A response whose whole row is repeated: one copy keeps the payload, and the others are made from their number.
+    repeated = saved(known.where("is_first AND copies > 1"), "repeated")
+    if not repeated.isEmpty():
+        one = (rows.alias("r").join(repeated.alias("a"), same("r", "a"), "left_semi").groupBy("sha1", "page_id", "url")
+               .agg(F.first("payload").alias("payload"), F.first("size").alias("size")))
+        others = repeated.withColumn("copy", F.explode(F.sequence(F.lit(2), F.col("copies").cast("int"))))
+        planned = (planned.alias("r").join(repeated.alias("a"), same("r", "a"), "left_anti").select(*columns)
+                   .unionByName(one.withColumns({"shared": F.lit(True), "first_id": F.lit(None).cast("bigint"),
+                                                 "revisit": F.lit(False)}).select(*columns))
+                   .unionByName(others.withColumns({"shared": F.lit(True), "revisit": F.lit(True),
+                                                    "payload": F.lit(None).cast("binary")}).select(*columns)))
+    return planned.withColumn("payload", F.when(~F.col("revisit"), F.col("payload"))).select(*columns[:-1])
+
+
 def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_REVISIT_BYTES,
-                   frame_bytes: int = FRAME_BYTES) -> DataFrame:
+                   frame_bytes: int = FRAME_BYTES, captured_at: str | None = None) -> DataFrame:
     """Write a record for each row of ``pages`` to archives in ``folder``; returns their index.
 
     ``folder`` must be shared by all executors.  ``pages`` has ``page_id``, ``url``
     and ``html``; other columns are ignored.  A null ``html`` is an empty payload.
-    Among payloads of at least ``min_revisit_bytes`` that are equal, the smallest
-    ``page_id`` is the response; rows that repeat this id are responses too.  Rows
-    without a ``page_id`` are always responses.  An empty table writes no archive.
+    Of all rows with equal payloads of at least ``min_revisit_bytes``, the one with the
+    smallest ``page_id`` (null last) is the response and all others revisit it; of
+    repeated rows, one is the response.  An empty table writes no archive.
 
-    A task that runs again writes a new file; the index names the files that count.
+    ``captured_at`` is the date of all records, such as ``2026-03-02T10:00:00Z``; the
+    default is now.  A task that runs again writes a new file; the index names the files
+    that count.
     """
     spark = pages.sparkSession
     ship_library(spark)
-    rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url",
+    date = captured_at or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), F.col("url").cast("string").alias("url"),
                         F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
-    digests = saved(rows.where("page_id IS NOT NULL").where(F.octet_length("payload") >= min_revisit_bytes)
-                    .select("page_id", F.sha1("payload").alias("sha1")).distinct(), "digests")
-    first = digests.groupBy("sha1").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
-    again = digests.join(first, "sha1").where("page_id != first_id").select("page_id", "sha1", "first_id")
-    planned = (rows.withColumn("sha1", F.sha1("payload")).join(again, ["page_id", "sha1"], "left")
-               .select("page_id", "url", "payload", "first_id"))
+    planned = _planned(rows, min_revisit_bytes)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         system, root = _open(folder)
@@ -167,12 +211,11 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_R
         out = None
         for batch in batches:
             found = []
-            for page, url, payload, first_id in batch.astype("object").itertuples(index=False):
+            for page, url, payload, sha1, size, shared_payload, first_id in batch.astype("object").itertuples(index=False):
                 page = None if pd.isna(page) else int(page)
                 first_id = None if pd.isna(first_id) else int(first_id)
-                digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
                 out = out or BundleWriter(system.open_output_stream(name, compression=None), frame_bytes)
-                record_id, record = _record(page, url, payload, first_id, digest)
+                record_id, record = _record(page, url, payload, sha1, size, shared_payload, first_id, date)
                 found += out.add((page, record_id, name), record)
             yield _frame(found, INDEX)
         if out:
@@ -202,6 +245,18 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
     return frames.mapInPandas(read, RECORDS)
 
 
+def read_record(index: DataFrame, folder: str, record_id: str) -> dict | None:
+    """One record by its id, as a dictionary of ``RECORDS``, or None; only its frame is opened."""
+    found = index.where(F.col("record_id") == record_id).first()
+    if found is None:
+        return None
+    with _open(folder)[0].open_input_file(found.archive) as file:
+        file.seek(found.frame_start)
+        frame = zstandard.ZstdDecompressor().decompress(file.read(found.frame_bytes))
+    (record,) = _parse(frame[found.offset:found.offset + found.length])
+    return dict(zip((part.split()[0] for part in RECORDS.split(", ")), record))
+
+
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the table ``pages`` under the shared checkpoint folder and list the records read back."""
     target = run_folder(spark, "warc")

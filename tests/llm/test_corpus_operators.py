@@ -221,7 +221,7 @@ def test_archives_round_trip(spark):
     index = warc.write_archives(pages, folder, frame_bytes=300)
     found = warc.read_archives(index, folder).collect()
     assert sorted((r.page_id or 0, r.url or "") for r in found) == sorted((p or 0, u or "") for p, u, _ in rows)
-    assert {r.page_id: r.refers_to for r in found if r.record_type == "revisit"} == {2: 1, 4: 3}
+    assert {r.page_id: r.refers_to for r in found if r.record_type == "revisit"} == {2: 1, 4: 3, 5: 5, None: 1}
     assert all(bytes(r.payload) == (dict((p, h or "") for p, _, h in rows)[r.page_id]).encode()
                for r in found if r.record_type == "response")
     for r in index.collect():
