@@ -2,10 +2,11 @@
 
 The place of a turn is the sum of the tokens before it.  Places are cut into
 strides of half the room that a window has for new turns; the turns that begin
-in a stride fill a window, which therefore never exceeds its budget.  A turn
-longer than a stride has a window of its own and is never cut.  Every
-window starts with the conversation's system turn.  The last turns before
-the window are repeated as context, without loss.
+in a stride fill a window, which therefore keeps its budget.  A turn longer
+than a stride has a window of its own and is never cut; the answer to a long
+question joins it there.  Every window starts with the conversation's system
+turn.  The last turns before the window are repeated as context, without loss.
+Only long turns and long system turns can take a window over its budget.
 
 Turns read ``<|role|>\\n text <|end|>\\n``.  Inside texts, ``\\`` is written as
 ``\\b`` and ``<|`` as ``<\\p``, so no text can contain a marker.
@@ -54,63 +55,88 @@ def _placed(conversations: DataFrame, tokens: Column | None) -> DataFrame:
         (F.lit(None) if tokens is None else tokens).cast("bigint").alias("tokens")).withColumns({
             "tokens": F.greatest(F.coalesce("tokens", estimated_tokens("text")), F.lit(1)),
             "block": F.coalesce(F.floor(F.col("turn") / BLOCK_TURNS), F.lit(_NO_ID))})
-    order = ["turn", "role", "text"]
+    about = F.struct("turn", "role", "tokens")
     blocks = turns.groupBy("conv", "block").agg(
-        F.sum("tokens").alias("sum"), F.min(F.struct("turn", "role", "tokens")).alias("first"))
+        F.sum("tokens").alias("sum"), F.min(about).alias("first"), F.max(about).alias("last"))
     so_far = Window.partitionBy("conv").orderBy("block")
     blocks = blocks.select("conv", "block",
                            F.coalesce(F.sum("sum").over(so_far.rowsBetween(Window.unboundedPreceding, -1)),
                                       F.lit(0)).alias("before"),
-                           F.first("first").over(so_far).alias("first"))
-    inside = Window.partitionBy("conv", "block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+                           F.first("first").over(so_far).alias("first"), F.lag("last").over(so_far).alias("last"))
+    inside = Window.partitionBy("conv", "block").orderBy("turn", "role", "text")
     return turns.join(blocks, ["conv", "block"]).select(
         "conv", "role", "text", "tokens",
-        (F.col("before") + F.coalesce(F.sum("tokens").over(inside), F.lit(0))).alias("start"),
+        (F.col("before") + F.coalesce(F.sum("tokens").over(inside.rowsBetween(Window.unboundedPreceding, -1)),
+                                      F.lit(0))).alias("start"),
+        F.coalesce(F.lag(about).over(inside), "last").alias("previous"),
         F.when(F.col("first.role") == "system", F.col("first.tokens")).otherwise(0).alias("system_tokens"))
 
 
 def format_conversations(conversations: DataFrame, max_tokens: int = MAX_TOKENS,
-                         history_tokens: int = HISTORY_TOKENS, tokens: Column | None = None) -> DataFrame:
-    """Training windows: ``conv_id``, ``window``, ``text``, ``loss`` and ``context_turns``.
+                         history_tokens: int = HISTORY_TOKENS, tokens: Column | None = None,
+                         learnable_only: bool = False) -> DataFrame:
+    """Training windows: ``conv_id``, ``window``, ``text``, ``loss``, ``context_turns``, ``tokens``, ``over_budget``.
 
     ``conversations`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns
     are ignored.  ``tokens`` may count the tokens of a row; the default estimates
     them from its bytes.  ``loss`` lists the start (from 0) and length, in characters
     of ``text``, of the assistant texts to learn from; each is in one window only.
-    The first ``context_turns`` turns of a window repeat earlier ones.  ``window``
-    rises along the conversation, with gaps.
+    The first ``context_turns`` turns of a window repeat earlier ones: the system
+    turn, and turns that begin at most ``history_tokens`` before the window (fewer
+    where a system turn leaves little room).  ``window`` rises along the
+    conversation, with gaps.  ``over_budget`` marks windows of more than
+    ``max_tokens``.  ``learnable_only`` leaves out windows without anything to learn.
 
     Null roles and texts count as empty.  Turns with a null number come first;
     turns of one number follow the order of role and text, and repeated rows are
     repeated turns.  Rows without a ``conv_id`` form one conversation.
     """
-    turns = _placed(conversations, tokens)
-    room = F.lit(max_tokens - history_tokens) - F.col("system_tokens")
-    stride = F.greatest(F.floor(room / 2), F.lit(1))
-    number = F.floor(F.col("start") / F.col("stride"))
-    long_turn = F.col("tokens") > F.col("stride")
-    is_history = F.col("start") >= (number + 1) * F.col("stride") - history_tokens
-    # A window of a long turn follows the window of the turns that begin before it.
-    windows = F.when(long_turn, F.array(F.struct((number * 2 + 1).alias("window"), F.lit(True).alias("new")))).when(
-        is_history, F.array(F.struct((number * 2).alias("window"), F.lit(True).alias("new")),
-                            F.struct((number * 2 + 2).alias("window"), F.lit(False).alias("new")))).otherwise(
-        F.array(F.struct((number * 2).alias("window"), F.lit(True).alias("new"))))
-    grouped = (turns.withColumn("stride", stride).select("conv", "start", "role", "text", F.inline(windows))
-               .groupBy("conv", "window")
-               .agg(F.sort_array(F.collect_list(F.struct("start", "role", "text", "new"))).alias("turns"))
-               .withColumn("fresh", F.filter("turns", lambda t: t["new"])).where(F.size("fresh") > 0))
-    system = turns.where("start = 0 AND role = 'system'").select("conv", F.struct("start", "role", "text", F.lit(
-        False).alias("new")).alias("system"))
+    # A system turn that leaves no room takes every window over the budget, so it is not counted.
+    free = F.lit(max_tokens) - F.col("system_tokens")
+    free = F.when(free >= history_tokens, free).otherwise(max_tokens)
+    turns = _placed(conversations, tokens).withColumn(
+        "history", F.least(F.lit(history_tokens), F.floor(free / 3))).withColumn(
+        "stride", F.greatest(F.floor((free - F.col("history")) / 2), F.lit(1)))
+    previous, stride = F.col("previous"), F.col("stride")
+    place = F.floor(F.col("start") / stride)
+    answers_long = ((F.col("role") == LOSS_ROLE) & ~previous["role"].isin(LOSS_ROLE, "system")
+                    & (previous["tokens"] > stride))
+    own = F.when(answers_long, F.floor((F.col("start") - previous["tokens"]) / stride)).otherwise(place)
+    later = F.array(F.when(own < place, place),
+                    F.when(F.col("start") >= (place + 1) * stride - F.col("history"), place + 1))
+    parts = F.concat(F.array(F.struct(own.alias("part"), F.lit(True).alias("new"))), F.transform(
+        F.filter(later, lambda p: p.isNotNull()), lambda p: F.struct(p.alias("part"), F.lit(False).alias("new"))))
+    grouped = (turns.select("conv", "stride", "history", "start", "tokens", "role", "text", F.inline(parts))
+               .groupBy("conv", "part")
+               .agg(F.first("stride").alias("stride"), F.first("history").alias("history"),
+                    F.sort_array(F.collect_list(F.struct("start", "tokens", "role", "text", "new"))).alias("turns")))
+    # The first long turn of a stride opens a second window.
+    long_turns = F.filter("turns", lambda t: t["new"] & (t["tokens"] > stride))
+    split = F.coalesce(F.get(long_turns, F.lit(0))["start"], F.lit((1 << 63) - 1))
+    fresh = lambda second: F.filter("turns", lambda t: t["new"] & ((t["start"] >= F.col("split")) == second))
+    windows = (grouped.withColumn("split", split).select(
+        "conv", "part", "history", "turns",
+        F.posexplode(F.array(fresh(F.lit(False)), fresh(F.lit(True)))).alias("second", "fresh"))
+               .where(F.size("fresh") > 0))
+    system = turns.where("start = 0 AND role = 'system'").select(
+        "conv", F.struct("start", "tokens", "role", "text", F.lit(False).alias("new")).alias("system"))
     begin = F.col("fresh")[0]["start"]
-    history = F.filter("turns", lambda t: ~t["new"] & (t["start"] >= begin - history_tokens) & (
+    history = F.filter("turns", lambda t: (t["start"] < begin) & (t["start"] >= begin - F.col("history")) & (
         F.col("system").isNull() | (t["start"] > 0)))
     head = F.when(F.col("system").isNotNull() & (begin > 0), F.array("system")).otherwise(
         F.slice("turns", F.lit(1), F.lit(0)))
-    framed = (grouped.join(system, "conv", "left").withColumn("context", F.concat(head, history))
-              .select("conv", "window", F.size("context").alias("context_turns"), F.transform(
-                  F.concat("context", "fresh"), lambda t: F.struct(
-                      _role_marker(t["role"]).alias("marker"), escape(t["text"]).alias("text"),
-                      (t["new"] & (t["role"] == LOSS_ROLE)).alias("learn"))).alias("turns")))
+
+    def rendered(turns: str, fresh: bool) -> Column:
+        return F.transform(turns, lambda t: F.struct(
+            _role_marker(t["role"]).alias("marker"), escape(t["text"]).alias("text"), t["tokens"].alias("tokens"),
+            (F.lit(fresh) & (t["role"] == LOSS_ROLE)).alias("learn")))
+
+    framed = (windows.join(system, "conv", "left").withColumn("context", F.concat(head, history))
+              .select("conv", (F.col("part") * 2 + F.col("second")).alias("window"),
+                      F.size("context").alias("context_turns"),
+                      F.concat(rendered("context", False), rendered("fresh", True)).alias("turns")))
+    if learnable_only:
+        framed = framed.where(F.exists("turns", lambda t: t["learn"]))
     empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("spans"))
 
     def step(state: Column, t: Column) -> Column:
@@ -120,9 +146,10 @@ def format_conversations(conversations: DataFrame, max_tokens: int = MAX_TOKENS,
                         F.when(t["learn"], F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
     text = F.array_join(F.transform("turns", lambda t: F.concat(t["marker"], t["text"], F.lit(_END))), "")
+    total = F.aggregate("turns", F.lit(0).cast("bigint"), lambda sum_, t: sum_ + t["tokens"])
     return framed.select(F.when(F.col("conv") != _NO_ID, F.col("conv")).alias("conv_id"), "window",
                          text.alias("text"), F.aggregate("turns", empty, step)["spans"].alias("loss"),
-                         "context_turns")
+                         "context_turns", total.alias("tokens"), (total > max_tokens).alias("over_budget"))
 
 
 def read_turns(windows: DataFrame) -> DataFrame:

@@ -30,26 +30,20 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int,
-                    chars: int) -> list[tuple[str, int]]:
-    """At most ``rows`` texts with their label, for fitting a model.
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int) -> list[tuple[str, int]]:
+    """At most ``rows`` whole texts with their label, for fitting a model.
 
     Rows of the held-out fifth are left out.  The choice depends on a hash of
-    ``doc_id`` alone, so it is the same at every run.  Of a longer text, the
-    ``chars`` characters from a hashed position on are used.  The chosen ids
-    number at most ``rows``, so broadcasting them is safe at any corpus size.
+    ``doc_id`` alone, so it is the same at every run.  Of rows that share a
+    ``doc_id`` one is used.  The chosen ids number at most ``rows``, so
+    broadcasting them is safe at any corpus size.
     """
     chosen = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
               .select("doc_id", F.col(label).cast("int").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows))
-    length = F.length("text")
-    start = F.when(length > chars, F.pmod(F.xxhash64("doc_id", F.lit(1)), length - chars + 1) + 1
-                   ).otherwise(F.lit(1))
-    found = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-             .select("doc_id", F.coalesce(F.substring("text", start.cast("int"), F.lit(chars)), F.lit(""))
-                     .alias("text"), "label"))
-    rows_found = [(r.doc_id, r.text, r.label) for r in found.collect()]
-    return [(text, label) for _, text, label in sorted(rows_found)]
+    found = (documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+             .join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min(F.struct("text", "label")).alias("row")))
+    return [(r.row.text, r.row.label) for r in sorted(found.collect(), key=lambda r: r.doc_id)]
 
 
 def mix64(h: np.ndarray) -> np.ndarray:

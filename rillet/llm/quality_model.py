@@ -5,8 +5,8 @@ in chunks that overlap by a filter's width, so no position is missed.  Each
 filter's strongest response is kept for every chunk.  The mean and the maximum
 over the chunks make one probability.
 
-The network is trained on a bounded sample of labelled texts, then applied to
-every document where it lies.
+The network is trained on at most ``SAMPLE_ROWS`` labelled texts, each read whole,
+then applied to every document where it lies.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ EMBEDDING = 8     # numbers for each byte
 FILTERS = 24
 CHUNK = 512       # bytes
 STEP = CHUNK - WIDTH + STRIDE
+BLOCK = 64        # chunks in memory at once
 SAMPLE_ROWS = 3000
-SAMPLE_CHARS = 3000
 EPOCHS = 8
 BATCH = 32
 THRESHOLD = 0.3
@@ -59,12 +59,14 @@ def _windows(net: Network, data: np.ndarray) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(embedded, WIDTH * EMBEDDING, axis=1)[:, ::STRIDE * EMBEDDING]
 
 
-def _pooled(net: Network, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    windows = np.ascontiguousarray(_windows(net, data))
-    response = windows @ net.filters
-    at = response.argmax(axis=1)
-    top = np.take_along_axis(response, at[:, None], 1)[:, 0] + net.bias
-    return np.maximum(top, 0), at, windows
+def _pooled(net: Network, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The strongest response of each filter in each chunk, and its position."""
+    peaks, places = [], []
+    for at in range(0, len(data), BLOCK):
+        response = np.ascontiguousarray(_windows(net, data[at:at + BLOCK])) @ net.filters
+        places.append(response.argmax(axis=1))
+        peaks.append(np.take_along_axis(response, places[-1][:, None], 1)[:, 0] + net.bias)
+    return np.maximum(np.concatenate(peaks), 0), np.concatenate(places)
 
 
 def _features(peaks: np.ndarray) -> np.ndarray:
@@ -79,14 +81,25 @@ def score(net: Network, text: str | None) -> float:
     """Probability that the text is good; long texts are read block by block."""
     data = chunks(text)
     total, top = np.zeros(FILTERS), np.zeros(FILTERS)
-    for at in range(0, len(data), 64):
-        windows = np.ascontiguousarray(_windows(net, data[at:at + 64]))
+    for at in range(0, len(data), BLOCK):
+        windows = np.ascontiguousarray(_windows(net, data[at:at + BLOCK]))
         peaks = np.maximum((windows @ net.filters).max(axis=1) + net.bias, 0)
         total += peaks.sum(axis=0)
         top = np.maximum(top, peaks.max(axis=0))
     return _sigmoid(np.concatenate((total / len(data), top, [1.0])) @ net.output)
 
 
+def _add_gradients(net: Network, grads: list[np.ndarray], data: np.ndarray, at: np.ndarray, back: np.ndarray) -> None:
+    """Carry the gradients ``back`` of the peaks at ``at`` to filters, bias and byte embedding."""
+    rows = np.arange(len(data))[:, None]
+    under = _windows(net, data)[rows, at]                       # chunks x FILTERS x inputs
+    grads[1] += np.einsum("cfi,cf->if", under, back)
+    grads[2] += back.sum(axis=0)
+    to_bytes = (back[:, :, None] * net.filters.T).reshape(-1, WIDTH, EMBEDDING)
+    places = (at * STRIDE)[:, :, None] + np.arange(WIDTH)
+    np.add.at(grads[0], data[rows[:, :, None], places].reshape(-1), to_bytes.reshape(-1, EMBEDDING))
+
+
 def train(sample: list[tuple[str, int]], seed: int = 7) -> Network:
     """Fit the network by Adam on the log loss, both labels weighing the same in sum.
 
@@ -113,20 +126,15 @@ def train(sample: list[tuple[str, int]], seed: int = 7) -> Network:
             grads = [np.zeros_like(p) for p in parts]
             batch = order[begin:begin + BATCH]
             for i in batch:
-                peaks, at, windows = _pooled(net, data[i])
+                peaks, at = _pooled(net, data[i])
                 features = _features(peaks)
                 error = np.float32((_sigmoid(features @ net.output) - labels[i]) * weight[i] / len(batch))
                 grads[3] += error * features
                 back = np.repeat(error * net.output[None, :FILTERS] / len(peaks), len(peaks), 0)
                 back[peaks.argmax(axis=0), np.arange(FILTERS)] += error * net.output[FILTERS:-1]
                 back *= peaks > 0
-                rows = np.arange(len(peaks))[:, None]
-                under = windows[rows, at]                                   # chunks x FILTERS x inputs
-                grads[1] += np.einsum("cfi,cf->if", under, back)
-                grads[2] += back.sum(axis=0)
-                to_bytes = (back[:, :, None] * net.filters.T).reshape(-1, WIDTH, EMBEDDING)
-                places = (at * STRIDE)[:, :, None] + np.arange(WIDTH)
-                np.add.at(grads[0], data[i][rows[:, :, None], places].reshape(-1), to_bytes.reshape(-1, EMBEDDING))
+                for first_chunk in range(0, len(peaks), BLOCK):
+                    _add_gradients(net, grads, *(x[first_chunk:first_chunk + BLOCK] for x in (data[i], at, back)))
             step += 1
             rate = 0.01 * (1 - epoch / EPOCHS)
             for p, g, m, v in zip(parts, grads, first, second):
@@ -145,7 +153,7 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     ship_library(spark)
-    net = shared(spark, train(labelled_sample(documents, labels, "quality", SAMPLE_ROWS, SAMPLE_CHARS)))
+    net = shared(spark, train(labelled_sample(documents, labels, "quality", SAMPLE_ROWS)))
 
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

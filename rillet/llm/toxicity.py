@@ -28,12 +28,12 @@ from rillet.sources import read_table
 
 TOXIC_ROWS = 2000
 UNLABELLED_ROWS = 4000
-SAMPLE_CHARS = 10_000
 MIN_TEXTS = 5         # of the sample, that a word must occur in
 STEMS = (4, 5, 7)     # letters of the beginnings of words
 STEPS = 300
 SPARSITY = 2e-4       # pull of each weight towards zero
 THRESHOLD = 0.5
+RANKING_PRIOR = 0.05  # low, because a prior above the true share spoils the order of the scores
 
 _PUNCTUATION = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum()) + "“”„‘’«»…–—¿¡"
 
@@ -82,6 +82,29 @@ def train(toxic: list[str], unlabelled: list[str], prior: float) -> tuple[dict[s
     return {w: float(weight[i]) for w, i in number.items() if weight[i]}, float(bias)
 
 
+def estimate_prior(toxic: list[str], unlabelled: list[str]) -> float:
+    """The share of toxic texts among unlabelled ones, found without any text known to be clean.
+
+    Whatever the limit on a score, unlabelled texts above it are at least the toxic
+    share times the part of toxic texts above it.  The limit that bounds the share
+    best, with an allowance for chance, gives the estimate (Garg et al., 2021).  Each
+    half of the texts is scored by a model of the other half.
+    """
+    if min(len(toxic), len(unlabelled)) < 2:
+        return 0.0
+    scores: tuple[list[float], list[float]] = ([], [])
+    for half in (0, 1):
+        model = train(toxic[half::2], unlabelled[half::2], RANKING_PRIOR)
+        for found, texts in zip(scores, (toxic, unlabelled)):
+            found += [score(model, text) for text in texts[1 - half::2]]
+    known, other = (np.sort(x) for x in scores)
+    above = 1 - np.arange(len(known)) / len(known)
+    others_above = 1 - np.searchsorted(other, known) / len(other)
+    chance = math.sqrt(1 / len(known)) + math.sqrt(1 / len(other))
+    best = ((others_above + chance) / above).argmin()
+    return float(min(others_above[best] / above[best], 1.0))
+
+
 def score(model: tuple[dict[str, float], float], text: str | None) -> float:
     """Probability that the text is toxic."""
     weights, bias = model
@@ -89,21 +112,25 @@ def score(model: tuple[dict[str, float], float], text: str | None) -> float:
     return 1 / (1 + math.exp(-max(-30.0, min(30.0, value))))
 
 
-def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def score_toxicity(documents: DataFrame, labels: DataFrame, prior: float | None = None) -> DataFrame:
     """``documents`` with ``score`` (0 to 1) and ``predicted`` (1 from ``THRESHOLD`` on).
 
-    ``labels`` has ``doc_id`` and ``toxic``; of its texts only those marked 1 are
-    used as examples, and its share of 1 as the class prior.  Only the text decides.
+    ``labels`` has ``doc_id`` and ``toxic``; of its texts only those marked 1 are used as
+    examples.  ``prior`` is the share of toxic texts in the corpus.  If not given, it is
+    the share of 1 in ``labels``, or estimated where they mark no text as clean.  Only
+    the text decides.
     A null text is scored as an empty one.  Input columns named ``score`` or
     ``predicted`` are replaced.
     """
     spark = documents.sparkSession
     ship_library(spark)
-    prior = labels.where(~held_out()).agg(F.avg("toxic")).first()[0] or 0.0
-    toxic = labelled_sample(documents, labels.where("toxic = 1"), "toxic", TOXIC_ROWS, SAMPLE_CHARS)
-    others = labelled_sample(documents, documents.select("doc_id", F.lit(0).alias("any")), "any",
-                             UNLABELLED_ROWS, SAMPLE_CHARS)
-    model = shared(spark, train([t for t, _ in toxic], [t for t, _ in others], prior))
+    toxic = [text for text, _ in labelled_sample(documents, labels.where("toxic = 1"), "toxic", TOXIC_ROWS)]
+    others = [text for text, _ in labelled_sample(documents, documents.select("doc_id", F.lit(0).alias("any")), "any",
+                                                  UNLABELLED_ROWS)]
+    if prior is None:
+        marked = labels.where(~held_out()).agg(F.avg("toxic").alias("share"), F.min("toxic").alias("least")).first()
+        prior = marked.share if marked.least == 0 else estimate_prior(toxic, others)
+    model = shared(spark, train(toxic, others, prior))
 
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -159,6 +159,30 @@ def test_chat_windows_round_trip(spark):
     assert len(mine) > 2 and all(w.text.startswith("<|system|>\nkeep this<|end|>\n") for w in mine)
     assert all(w.context_turns > 1 for w in mine[1:])
     assert all(len(w.text) / 4 <= 600 for w in mine)
+    assert all(w.over_budget == (w.tokens > 600) for w in windows.collect())
+    assert windows.where("conv_id <> 3 AND over_budget").count() == 0
+
+
+def test_long_answers_follow_the_turns_before_them(spark):
+    # Made-up turns: a long answer, a long question with its answer, and a system turn beyond the budget.
+    talk = [(1, 0, "user", "first question"), (1, 1, "assistant", "first answer"), (1, 2, "user", "tell me all"),
+            (1, 3, "assistant", some_text(1, 3000)), (1, 4, "user", some_text(2, 3000)), (1, 5, "assistant", "short"),
+            (1, 6, "user", "and now?"), (1, 7, "assistant", "done"),
+            (2, 0, "system", some_text(3, 3000)), (2, 1, "user", "hi"), (2, 2, "assistant", "hello"), (3, 0, "user", "x")]
+    turns = spark.createDataFrame(talk, "conv_id bigint, turn bigint, role string, text string")
+    made = chat.format_conversations(turns, max_tokens=600, history_tokens=100)
+    windows = made.orderBy("conv_id", "window").collect()
+    long_answer = next(w for w in windows if some_text(1, 3000) in w.text)
+    assert long_answer.context_turns == 3 and "tell me all<|end|>" in long_answer.text and long_answer.over_budget
+    assert len(long_answer.loss) == 1
+    answered = next(w for w in windows if some_text(2, 3000) in w.text)
+    assert answered.text.endswith("<|assistant|>\nshort<|end|>\n") and len(answered.loss) == 1
+    last = next(w for w in windows if "done" in w.text)
+    assert last.text.startswith("<|assistant|>\nshort") and "and now?" in last.text and not last.over_budget
+    with_system = [w for w in windows if w.conv_id == 2 and w.loss]
+    assert len(with_system) == 1 and "hi<|end|>" in with_system[0].text and with_system[0].over_budget
+    learnable = chat.format_conversations(turns, max_tokens=600, history_tokens=100, learnable_only=True)
+    assert learnable.count() == sum(bool(w.loss) for w in windows) < len(windows)
 
 
 def test_quality_rules_count_exactly():
@@ -190,14 +214,40 @@ def test_quality_rules_reject_outliers(spark, odd_documents):
 def test_classifiers_on_held_out_labels(spark, mid_dir, odd_documents, score, label, threshold):
     documents, labels = (read_table(spark, mid_dir, t) for t in ("documents", "labels"))
     found = score(documents, labels).join(labels, "doc_id").where("crc32(cast(doc_id AS string)) % 5 = 0").collect()
-    right = [r.predicted == r[label] for r in found]
-    common = max(sum(r[label] for r in found), sum(1 - r[label] for r in found)) / len(found)
-    assert sum(right) / len(right) >= common
+    for value in (0, 1):
+        right = [r.predicted == value for r in found if r[label] == value]
+        assert sum(right) / len(right) > 0.6      # a model that always says the same finds none of one label
     assert all(r.predicted == (r.score >= threshold) and 0 <= r.score <= 1 for r in found)
     no_labels = labels.limit(0)
     assert score(odd_documents, no_labels).where("score BETWEEN 0 AND 1").count() == odd_documents.count()
 
 
+def invented_text(rng, toxic):
+    """Random words, with some from a vocabulary made up for toxic texts, near the end of a long text."""
+    words = [f"word{rng.randrange(300)}" for _ in range(rng.choice([40, 60, 3000]))]
+    return " ".join(words + [f"vile{rng.randrange(8)}" for _ in range(6 * toxic)])
+
+
+def test_toxic_texts_are_found_from_toxic_examples_alone(spark):
+    rng = random.Random(3)
+    rows = [(i, invented_text(rng, i % 7 == 0), int(i % 7 == 0)) for i in range(1400)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, truth int").repartition(4)
+    labels = documents.where("truth = 1 AND doc_id % 2 = 0").selectExpr("doc_id", "truth AS toxic")
+    found = toxicity.score_toxicity(documents, labels).collect()
+    assert sum(r.predicted for r in found if r.truth) >= 0.9 * sum(r.truth for r in found)
+    assert sum(r.predicted for r in found if not r.truth) <= 0.02 * len(found)
+
+
+def test_long_texts_train_the_network_as_whole_texts(monkeypatch):
+    rng = random.Random(4)
+    sample = [(some_text(i, rng.choice([5, 400])) + (" #$#$#$#$#$#$" if i % 2 else ""), i % 2) for i in range(600)]
+    whole = quality_model.train(sample)
+    monkeypatch.setattr(quality_model, "BLOCK", 2)
+    in_blocks = quality_model.train(sample)
+    assert sum((quality_model.score(whole, text) > 0.5) == label for text, label in sample) >= 0.98 * len(sample)
+    assert sum((quality_model.score(in_blocks, text) > 0.5) == label for text, label in sample) >= 0.98 * len(sample)
+
+
 def test_urls(spark):
     cases = [("HTTP://WWW.Example.ORG/es/1?x", "www.example.org", "/es/1", "example.org/es/", "block"),
              ("http://a.org/en/1", "a.org", "/en/1", "org/", "allow"),
