@@ -13,12 +13,14 @@ Steps and their cost:
    its error is the same share of the documents at every corpus size.
 2. A second pass writes the band keys and a digest of every text.
 3. Equal texts are one text from here on, known by its digest.
-4. Every member of a band is compared with one hub of it, not with all others,
-   so the number of pairs grows with the number of documents.  Broad bands take
-   the text with the most copies as their hub.  Narrow bands, whose members are
-   very alike, take a random one, each band another; those pairs are compared
-   only where the broad bands have not linked the two documents already.
-5. Connected components of the links are the groups.
+4. Every member of a band is compared with one hub of it first.  Broad bands
+   take the text with the most copies as their hub.  Narrow bands, whose members
+   are very alike, take a random one, each band another.  This joins most of a
+   large group at a cost that grows with its size.
+5. Connected components of the links are the groups so far.  All pairs of a band
+   whose texts are in different groups are then compared too, so that no link is
+   lost because neither text is like the hub.
+6. Texts are read for pairs only whose samples agree often enough for a link.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm.common import mix64, saved, shared
@@ -40,9 +42,13 @@ SIMILARITY = 0.8
 BROAD = (12, 4)    # bands, samples in each
 NARROW = (6, 8)    # the same samples, cut into longer bands
 SAMPLES = 48
+#: Of two texts that link, fewer samples agree in less than one case of 10,000.
+AGREEING = 27
 
 DF_BITS = 20
 DF_BLOCK = 1 << 14
+BAND_BLOCK = 512        # members of a band that are compared with as many others in one group
+MARK_BITS = 26
 
 _random = np.random.default_rng(20100801)
 _BYTES = _random.integers(0, 1 << 64, 256, dtype=np.uint64)
@@ -165,6 +171,55 @@ def inverse_document_frequency(documents: DataFrame) -> np.ndarray:
     return np.log1p(max(documents.count(), 1) / np.maximum(df.ravel(), 1)).astype(np.float32)
 
 
+def _agree(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Whether two texts share enough samples to be compared."""
+    left, right = (np.frombuffer(b"".join(x), np.uint8).reshape(-1, SAMPLES) for x in (a, b))
+    return pd.Series((left == right).sum(axis=1) >= AGREEING)
+
+
+def _pairs_across(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The pairs in each list of members that are in different groups and share enough samples.
+
+    A member is its digest, its group's digest, its side and its samples.  Members on one side of a list
+    are compared in another list, unless the side is 2.
+    """
+    for batch in batches:
+        found: list[tuple[bytes, bytes]] = []
+        for members in batch["members"]:
+            digests = [m[:16] for m in members]
+            data = np.frombuffer(b"".join(members), np.uint8).reshape(len(members), -1)
+            root, side, codes = pd.factorize(np.array([m[16:32] for m in members], object))[0], data[:, 32], data[:, 33:]
+            for i in range(len(members) - 1):
+                other = np.flatnonzero((root[i + 1:] != root[i]) & ((side[i] == 2) | (side[i + 1:] != side[i]))) + i + 1
+                if len(other):
+                    near = other[(codes[other] == codes[i]).sum(axis=1) >= AGREEING]
+                    found += [(min(digests[i], digests[j]), max(digests[i], digests[j])) for j in near]
+        yield pd.DataFrame(found, columns=["a", "b"])
+
+
+def _may_be_in(digests: DataFrame, column: str) -> Column:
+    """False for most values of ``column`` that are not in ``digests``, and true for all that are.
+
+    Rows that need no join are told apart by it before they are shuffled.  It is a bitmap of
+    ``2**MARK_BITS`` bits, whatever the number of rows.
+    """
+    def slot(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(1 << MARK_BITS)) + 1
+
+    marks = (digests.select(slot("digest").alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("block"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())
+    bits = np.zeros((1 << MARK_BITS - 15, 1 << 12), np.uint8)
+    for row in marks:
+        bits[row.block - 1] = np.frombuffer(row.bits, np.uint8)
+    known = shared(digests.sparkSession, bits.ravel())
+
+    def marked(slots: pd.Series) -> pd.Series:
+        at = slots.to_numpy() - 1
+        return pd.Series((known.value[at >> 3] >> (at & 7) & 1).astype(bool))
+
+    return F.pandas_udf(marked, "boolean")(slot(column))
+
+
 def _text_groups(texts: DataFrame, similarity: float) -> DataFrame:
     """Every different text: its ``digest``, ``first_id``, ``copies`` and ``root``, the digest its group shares.
 
@@ -176,22 +231,42 @@ def _text_groups(texts: DataFrame, similarity: float) -> DataFrame:
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys = [_bands(samples(*found)) if len((found := weighted(text, idf.value))[0]) else None
-                    for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "digest": batch["digest"], "bands": keys})
+            drawn = [samples(*found) if len((found := weighted(text, idf.value))[0]) else None for text in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "digest": batch["digest"],
+                                "bands": [None if codes is None else _bands(codes) for codes in drawn],
+                                "codes": [None if codes is None else codes.astype(np.uint8).tobytes() for codes in drawn]})
 
     signed = saved(texts.select("doc_id", "digest", "text").mapInPandas(
-        sign, "doc_id bigint, digest binary, bands array<bigint>"), "signatures")
-    copies = signed.groupBy("digest").agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
-    members = saved(copies.select("digest", "copies", F.posexplode("bands").alias("band", "key")), "bands")
-
-    def pairs(narrow: bool) -> DataFrame:
-        some = members.where(F.col("band") >= BROAD[0] if narrow else F.col("band") < BROAD[0])
-        rank = F.struct(F.xxhash64("digest", "band") if narrow else F.col("copies"), "digest")
-        hubs = some.groupBy("key").agg(F.max(rank)["digest"].alias("hub"), F.count("*").alias("n"))
-        return (some.join(hubs.where("n > 1"), "key").where("hub != digest")
-                .select(F.least("hub", "digest").alias("a"), F.greatest("hub", "digest").alias("b")).distinct())
+        sign, "doc_id bigint, digest binary, bands array<bigint>, codes binary"), "signatures")
+    copies = saved(signed.groupBy("digest").agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("bands").alias("bands"),
+        F.first("codes").alias("codes")), "texts")
+    agree = F.pandas_udf(_agree, "boolean")
+
+    def members(narrow: bool) -> DataFrame:
+        bands = F.slice("bands", *((BROAD[0] + 1, NARROW[0]) if narrow else (1, BROAD[0])))
+        return copies.select("digest", "copies", "codes", F.posexplode(bands).alias("band", "key"))
+
+    def pairs_with_hubs(narrow: bool) -> DataFrame:
+        rank = F.struct(F.xxhash64("digest", "band") if narrow else F.col("copies"), "digest", "codes")
+        hubs = members(narrow).groupBy("key").agg(F.max(rank).alias("hub"), F.count("*").alias("n")).where("n > 1")
+        return (members(narrow).join(hubs, "key").where("hub.digest != digest").where(agree("codes", "hub.codes"))
+                .select(F.col("hub.digest").alias("a"), F.col("digest").alias("b")).distinct())
+
+    def other_pairs(groups: DataFrame) -> DataFrame:
+        placed = members(narrow=False).join(groups.withColumnRenamed("node", "digest"), "digest", "left").withColumn(
+            "root", F.coalesce("root", "digest"))
+        mixed = placed.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+        mixed = mixed.where("low < high").select("key", F.ceil(F.col("n") / BAND_BLOCK).alias("blocks"))
+        # Each two blocks of a band meet in one list, so that a large band is shared among many tasks.
+        block = F.pmod(F.xxhash64("digest"), "blocks")
+        met = placed.join(mixed, "key").withColumn("block", block).withColumn(
+            "other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+        side = F.when(F.col("block") == F.col("other"), F.lit(b"\2")).when(
+            F.col("block") < F.col("other"), F.lit(b"\0")).otherwise(F.lit(b"\1"))
+        lists = met.groupBy("key", F.least("block", "other"), F.greatest("block", "other")).agg(
+            F.collect_list(F.concat("digest", "root", side, "codes")).alias("members"))
+        return lists.select("members").mapInPandas(_pairs_across, "a binary, b binary").distinct()
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -205,16 +280,20 @@ def _text_groups(texts: DataFrame, similarity: float) -> DataFrame:
 
     def linked(candidates: DataFrame, name: str) -> DataFrame:
         # Each text that is compared is written once, however many copies and pairs it has.
+        candidates = saved(candidates, f"{name}-pairs")
         wanted = candidates.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
-        compared = saved(texts.select("digest", "text").join(wanted, "digest", "left_semi").dropDuplicates(["digest"]),
-                         f"{name}-texts")
+        some = texts.select("digest", "text").where(_may_be_in(wanted, "digest"))
+        compared = saved(some.join(wanted, "digest", "left_semi").dropDuplicates(["digest"]), f"{name}-texts")
         return saved(candidates.join(compared.toDF("b", "right"), "b").join(compared.toDF("a", "left"), "a")
                      .select("a", "b", "left", "right").mapInPandas(compare, "a binary, b binary"), name)
 
-    links = linked(saved(pairs(narrow=False), "pairs"), "links")
+    links = linked(pairs_with_hubs(narrow=False), "links")
+    near_hub = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root"))
+    links = links.unionByName(linked(_across(pairs_with_hubs(narrow=True), near_hub), "more-links"))
+    groups = connected_components(links)
+    # Groups stand for their links from here on.
+    links = groups.toDF("a", "b").unionByName(linked(other_pairs(groups), "other-links"))
     groups = connected_components(links)
-    rest = _across(pairs(narrow=True), groups).join(links, ["a", "b"], "left_anti")
-    groups = connected_components(links.unionByName(linked(saved(rest, "more-pairs"), "more-links")))
     return copies.join(groups, F.col("digest") == F.col("node"), "left").select(
         "digest", "first_id", "copies", F.coalesce("root", "digest").alias("root"))
 
@@ -266,13 +345,15 @@ def keep_one_of_each_group(documents: DataFrame, similarity: float = SIMILARITY)
     surplus = groups.join(best, "digest", "left_anti").select(F.col("digest").alias("_text"), F.lit(False).alias("_one"))
     repeated = groups.where("copies > 1").join(best, "digest", "left_semi").select(
         F.col("digest").alias("_text"), F.lit(True).alias("_one"))
-    # Few texts are listed here; written first, so that Spark can broadcast them if they are.
     listed = saved(surplus.unionByName(repeated), "copies")
-    rows = documents.select(F.struct(*documents.columns).alias("_row"), F.expr(_DIGEST).alias("_text")).join(
-        listed, "_text", "left")
+    rows = documents.select(F.struct(*documents.columns).alias("_row"), F.expr(_DIGEST).alias("_text")).withColumn(
+        "_listed", _may_be_in(listed.select(F.col("_text").alias("digest")), "_text"))
+    # Most texts have no copy, and their rows stay where they are.
+    some = rows.where("_listed").join(listed, "_text", "left")
     place = F.struct(F.col("_row.doc_id").isNull(), "_row.doc_id", F.md5(F.to_json("_row")))
-    one = rows.where("_one").groupBy("_text").agg(F.min_by("_row", place).alias("_row"))
-    return rows.where("_one IS NULL").select("_row.*").unionByName(one.select("_row.*"))
+    one = some.where("_one").groupBy("_text").agg(F.min_by("_row", place).alias("_row"))
+    return rows.where("NOT _listed").select("_row.*").unionByName(
+        some.where("_one IS NULL").select("_row.*")).unionByName(one.select("_row.*"))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
