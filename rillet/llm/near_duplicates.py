@@ -47,6 +47,8 @@ AGREEING = 27
 
 DF_BITS = 20
 DF_BLOCK = 1 << 14
+#: Only shingles in more documents than this share, and this number, weigh less than others.
+COMMON = (0.01, 100)
 BAND_BLOCK = 512        # members of a band that are compared with as many others in one group
 MARK_BITS = 26
 
@@ -161,14 +163,19 @@ def _blocks(parts: dict[int, np.ndarray]) -> pd.DataFrame:
 
 
 def inverse_document_frequency(documents: DataFrame) -> np.ndarray:
-    """log(1 + N / df) for each of the ``2**DF_BITS`` hashed shingle counters, over all documents."""
+    """log(1 + N / df) for each of the ``2**DF_BITS`` hashed shingle counters, over all documents.
+
+    Shingles that are not ``COMMON`` weigh the same.  Otherwise the words that near-copies share would weigh
+    less the more copies there are, and large groups would fall apart.
+    """
     schema = "block int, counts binary"
     blocks = (documents.select("text").mapInPandas(_count_documents, schema)
               .repartition((1 << DF_BITS) // DF_BLOCK, "block").mapInPandas(_add_blocks, schema))
     df = np.zeros(((1 << DF_BITS) // DF_BLOCK, DF_BLOCK), np.int64)
     for row in blocks.collect():
         df[row.block] = np.frombuffer(row.counts, np.int64)
-    return np.log1p(max(documents.count(), 1) / np.maximum(df.ravel(), 1)).astype(np.float32)
+    n = max(documents.count(), 1)
+    return np.log1p(n / np.maximum(df.ravel(), max(COMMON[0] * n, COMMON[1]))).astype(np.float32)
 
 
 def _agree(a: pd.Series, b: pd.Series) -> pd.Series:

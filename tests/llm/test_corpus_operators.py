@@ -378,3 +378,15 @@ def test_texts_unlike_the_most_copied_one_are_linked(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     found = {r.doc_id: r.group_id for r in near_duplicates.group_near_duplicates(docs, similarity=0.9).collect()}
     assert found == {i: 0 if i < 5 else i - (i - 5) % 2 for i in range(len(texts))}
+
+
+def test_similarity_does_not_fall_with_the_number_of_copies(spark):
+    words = some_text(2200, 200).split()
+    few, many = ([" ".join(words[:k] + [f"new{k}"] + words[k + 1:]) for k in range(n)] for n in (2, 60))
+    rest = [some_text(2300 + i, 30) for i in range(200)]
+    found = []
+    for texts in (few, many):
+        docs = spark.createDataFrame(list(enumerate(texts + rest)), "doc_id bigint, text string")
+        idf = near_duplicates.inverse_document_frequency(docs)
+        found.append(near_duplicates.weighted_jaccard(*(near_duplicates.weighted(t, idf) for t in texts[:2])))
+    assert found[0] == pytest.approx(found[1])
