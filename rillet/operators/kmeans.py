@@ -20,14 +20,18 @@ Each batch needs the centres left by the one before, but only the per-cluster
 counts and sums of its points.  So training guesses the centres that every
 batch starts from, lets Spark assign and sum all points under that guess, and
 folds the sums in batch order into new centres.  These are the next guess.
-All batches before the first one whose centres moved are settled, at least one
-more in every pass, and the next pass starts after them.  Once no centre moves,
-the models are the ones that batch-by-batch training gives.
-The points stay distributed; one task sees at most ``k`` rows of sums a batch.
+A guess need not be exact: few points lie so near the border of two clusters that
+a slightly different centre would win them.  They are not summed, and the fold assigns them itself.
+All batches before the first one whose centres are farther from the guess than
+that are settled, at least one more in every pass, and the next pass starts after
+them.  The models are the ones that batch-by-batch training gives.
+The points stay distributed; one task sees at most ``k`` rows of sums a batch,
+and about ``BORDER_POINTS`` points.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -44,6 +48,8 @@ SPLIT_RATIO = 1e-8
 SPLIT_OFFSET = 1e-14
 # Points that the first guess is trained on. It decides the number of passes, not the result.
 FIRST_GUESS_POINTS = 20_000
+# About so many points near a border are left to the fold. It decides the number of passes, not the result.
+BORDER_POINTS = 100_000
 # Centres this close, relative to their size, differ by the order of summation only.
 SAME_CENTER = 1e-9
 # Small clusters that stand for all points while the number of clusters is chosen.
@@ -117,10 +123,14 @@ def move_centers(centers: np.ndarray, weights: np.ndarray, counts: np.ndarray, s
     return centers, weights
 
 
+def _labels(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    return ((points[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+
+
 def update_model(centers: np.ndarray, weights: np.ndarray, points: np.ndarray,
                  decay: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
     """One batch of the update rule; returns new (centres, weights)."""
-    label = ((points[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    label = _labels(points, centers)
     counts = np.bincount(label, minlength=len(centers)).astype(float)
     sums = np.zeros_like(centers)
     np.add.at(sums, label, points)
@@ -129,11 +139,14 @@ def update_model(centers: np.ndarray, weights: np.ndarray, points: np.ndarray,
 
 def update_from_sums(centers: np.ndarray, weights: np.ndarray, rows: np.ndarray,
                      decay: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
-    """One batch of the update rule, from rows of ``cluster, count, sums…``."""
+    """One batch of the update rule, from rows of ``cluster, count, sums…``; equal points of cluster -1 are assigned here."""
     counts, sums = np.zeros(len(centers)), np.zeros_like(centers)
     cluster = rows[:, 0].astype(int)
-    counts[cluster] = rows[:, 1]
-    sums[cluster] = rows[:, 2:]
+    border = cluster < 0
+    if border.any():
+        cluster[border] = _labels(rows[border, 2:] / rows[border, 1:2], centers)
+    np.add.at(counts, cluster, rows[:, 1])
+    np.add.at(sums, cluster, rows[:, 2:])
     return move_centers(centers, weights, counts, sums, decay)
 
 
@@ -172,18 +185,33 @@ def fold_batches(frames: Iterator[pd.DataFrame], update: Callable, centers: np.n
         yield pd.DataFrame(out, columns=columns)
 
 
-def _cluster_sums(points: DataFrame, guess: DataFrame, later: Column, dim: int) -> DataFrame:
-    """Count and sums of each batch's points per cluster, under the guessed centres."""
+def _cluster_sums(points: DataFrame, guess: DataFrame, later: Column, dim: int,
+                  border_points: int) -> tuple[DataFrame, float]:
+    """Count and sums of each batch's points per cluster, under the guessed centres, and how far these may be off.
+
+    Points that could change their cluster within that distance are in cluster -1, a row for each different one.
+    """
     placed = points.join(guess.select("batch", "before"), "batch", "left").withColumn(
-        "cluster", nearest(F.col("features"), F.coalesce("before", later)))
+        "distances", squared_distances(F.col("features"), F.coalesce("before", later)))
+    nearest_two = F.slice(F.array_sort(F.transform("distances", F.sqrt)), 1, 2)
+    placed = placed.withColumn("two", nearest_two).withColumn("gap", F.get("two", 1) - F.get("two", 0))
+    n = max(points.count(), 1)
+    gap = placed.agg(F.percentile_approx("gap", min(1.0, border_points / n), 10_000)).first()[0] or 0.0
+    # Room for rounding; a gap that is not a number counts as near.
+    clear = (F.col("gap") > gap + SAME_CENTER * F.greatest(F.get("two", 1), F.lit(1.0))) & (F.col("gap") < math.inf)
+    border = ~F.coalesce(clear, F.lit(True))
+    label = F.array_position("distances", F.array_min("distances")) - 1
     sums = [F.sum(F.get("features", i)).alias(f"s{i}") for i in range(dim)]
-    return placed.groupBy("batch", "cluster").agg(F.count(F.lit(1)).alias("n"), *sums)
+    rows = placed.groupBy("batch", F.when(border, -1).otherwise(label).cast("int").alias("cluster"),
+                          F.when(border, F.col("features")).alias("point")).agg(F.count(F.lit(1)).alias("n"), *sums)
+    # Both distances change by no more than their centre moves.
+    return rows.drop("point"), gap / (2 * math.sqrt(dim)) if math.isfinite(gap) else 0.0
 
 
-def _moved(found: DataFrame, guess: DataFrame, later: Column) -> DataFrame:
-    """Batches that start from other centres than guessed."""
+def _moved(found: DataFrame, guess: DataFrame, later: Column, allowed: float) -> DataFrame:
+    """Batches that start from centres with a coordinate farther from the guess than ``allowed``."""
     def differs(a: Column, b: Column) -> Column:
-        near = F.abs(a - b) <= SAME_CENTER * F.greatest(F.abs(a), F.lit(1.0))
+        near = F.abs(a - b) <= F.greatest(F.lit(allowed), SAME_CENTER * F.greatest(F.abs(a), F.lit(1.0)))
         return ~(a.eqNullSafe(b) | near)
 
     pairs = found.select("batch", "before").join(
@@ -196,13 +224,14 @@ def _moved(found: DataFrame, guess: DataFrame, later: Column) -> DataFrame:
 def train_online(points: DataFrame, centers: Sequence[Sequence[float]],
                  weights: Sequence[float] | None = None, decay: float = 1.0,
                  batch: str = "batch_start", final_only: bool = False,
-                 first_guess_points: int = FIRST_GUESS_POINTS) -> DataFrame:
+                 first_guess_points: int = FIRST_GUESS_POINTS, border_points: int = BORDER_POINTS) -> DataFrame:
     """Model history: ``batch, cluster, center, weight`` after every batch.
 
     With ``final_only`` only the model after the last batch is returned.
     Points without a batch are left out.  Training runs when this is called; each pass is written to the session's
     checkpoint folder.  ``first_guess_points`` is how many of the earliest
-    points the first guess is trained on, in one task.
+    points the first guess is trained on, in one task; about ``border_points`` points
+    between two clusters are assigned there in each pass.
     """
     spark = points.sparkSession
     ship_library(spark)
@@ -227,10 +256,10 @@ def train_online(points: DataFrame, centers: Sequence[Sequence[float]],
     settled = []
     while True:
         guess = found
-        sums = _cluster_sums(points, guess, later, dim)
-        found = fold(sums.repartition(1).sortWithinPartitions("batch", "cluster"),
+        sums, allowed = _cluster_sums(points, guess, later, dim, border_points)
+        found = fold(sums.repartition(1).sortWithinPartitions(*sums.columns),
                      update_from_sums, c0, w0)
-        first = _moved(found, guess, later).agg(F.min("batch")).first()[0]
+        first = _moved(found, guess, later, allowed).agg(F.min("batch")).first()[0]
         if first is None:
             break
         settled.append(found.where(F.col("batch") < first))

@@ -156,6 +156,22 @@ def test_kmeans_passes_match_training_batch_by_batch(spark):
         assert len(last) == 3 and np.allclose(sorted(r.center for r in last), sorted(c.tolist()))
 
 
+def test_kmeans_needs_few_passes_where_clusters_overlap(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    centers = [[0.0, 0.0], [1.0, 1.0], [-1.0, 1.0]]
+    xs = rng.normal(size=(6000, 2)) + np.array(centers)[rng.integers(0, 3, 6000)]
+    pts = spark.createDataFrame([(t // 2, x.tolist()) for t, x in enumerate(xs)], "t long, features array<double>")
+    passes, sums = [], kmeans._cluster_sums
+    monkeypatch.setattr(kmeans, "_cluster_sums", lambda *args: passes.append(1) or sums(*args))
+    model = kmeans.train_online(pts.withColumn("batch_start", F.timestamp_seconds("t")), centers, final_only=True,
+                                first_guess_points=1000)
+    c, w = np.array(centers), np.zeros(3)
+    for t in range(0, 6000, 2):
+        c, w = kmeans.update_model(c, w, xs[t:t + 2])
+    assert np.allclose([r.center for r in model.orderBy("cluster").collect()], c, rtol=1e-8, atol=1e-8)
+    assert len(passes) <= 3
+
+
 def test_kmeans_without_points_gives_no_models(spark):
     none = spark.createDataFrame([], "batch_start timestamp, features array<double>")
     assert kmeans.train_online(none, [[0.0], [1.0]]).count() == 0
