@@ -4,7 +4,8 @@ Some reference points, four times the square root of their number, are drawn as
 pivots, and every reference point belongs to the cell of its nearest pivot.  A point
 need not look into a cell if the cell's rim, or the plane halfway to its own nearest
 pivot, is farther away than that pivot, which is a reference point itself.  What
-remains are a few cells per point, joined by their number.  Pivots lie as densely as the reference points do, so crowded regions are
+remains are a few cells per point.  The points and references that meet in a cell are
+compared there, and only the nearest reference of each point leaves it.  Pivots lie as densely as the reference points do, so crowded regions are
 cut into many cells.
 """
 
@@ -46,16 +47,17 @@ def _cells_to_search(distances: np.ndarray, pivots: np.ndarray, reach: np.ndarra
     return [np.flatnonzero(cells) for cells in (distances - reach <= limit) & (plane <= limit)]
 
 
-def candidate_pairs(points: DataFrame, references: DataFrame, features: str = "features") -> DataFrame | None:
-    """The different points and references that must be compared: ``_point``, ``_ref`` and ``nearest``.
+def _cells(points: DataFrame, references: DataFrame, features: str) -> tuple[DataFrame, DataFrame] | None:
+    """The cells that each different point must search, and the different references with their cell.
 
-    ``nearest`` has the reference's other columns.  None if there are no references.
+    References are numbered in the order of their other columns, ``nearest``.  None if there are no references.
     """
     spark = points.sparkSession
     ship_library(spark)
     checkpoint_root(spark)
     others = [c for c in references.columns if c != features]
-    known = references.groupBy(F.col(features).alias("_ref")).agg(F.min(F.struct(*others)).alias("nearest")).checkpoint()
+    known = references.groupBy(F.col(features).alias("_ref")).agg(F.min(F.struct(*others)).alias("nearest"))
+    known = known.orderBy("nearest").withColumn("_id", F.monotonically_increasing_id()).checkpoint()
     drawn = known.orderBy(F.xxhash64("_ref"), "_ref").limit(min(MAX_PIVOTS, math.isqrt(16 * known.count())))
     pivots = np.array([row["_ref"] for row in drawn.select("_ref").collect()], float)
     if not len(pivots):
@@ -84,8 +86,36 @@ def candidate_pairs(points: DataFrame, references: DataFrame, features: str = "f
         search, "_point array<double>, cells array<int>").select("_point", F.explode("cells").alias("cell"))
     # Few bytes make many pairs, so the number of tasks follows the cores, not the size.
     tasks = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return wanted.repartition(tasks, "cell").join(placed.repartition(tasks, "cell"), "cell").select(
-        "_point", "_ref", "nearest")
+    return wanted.repartition(tasks, "cell"), placed.repartition(tasks, "cell")
+
+
+def candidate_pairs(points: DataFrame, references: DataFrame, features: str = "features") -> DataFrame | None:
+    """The different points and references that must be compared: ``_point``, ``_ref`` and ``nearest``.
+
+    ``nearest`` has the reference's other columns.  None if there are no references.
+    """
+    cells = _cells(points, references, features)
+    return cells and cells[0].join(cells[1], "cell").select("_point", "_ref", "nearest")
+
+
+def _nearest_in_cell(points: pd.DataFrame, references: pd.DataFrame) -> pd.DataFrame:
+    """The squared distance and number of each point's nearest reference; the lowest number of equally near ones."""
+    if points.empty or references.empty:
+        return pd.DataFrame({"_point": pd.Series(dtype=object), "square": pd.Series(dtype=float),
+                             "_id": pd.Series(dtype=np.int64)})
+    references = references.sort_values("_id")
+    known, ids = np.stack(references["_ref"].to_list()), references["_id"].to_numpy()
+    wanted = np.stack(points["_point"].to_list())
+    squares, found = np.empty(len(wanted)), np.empty(len(wanted), np.int64)
+    step = max(1, _BLOCK // len(known))
+    for at in range(0, len(wanted), step):
+        part = wanted[at:at + step]
+        square = np.zeros((len(part), len(known)))
+        for i in range(known.shape[1]):
+            square += (part[:, i, None] - known[:, i]) ** 2
+        best = square.argmin(axis=1)
+        squares[at:at + step], found[at:at + step] = square[np.arange(len(part)), best], ids[best]
+    return pd.DataFrame({"_point": points["_point"], "square": squares, "_id": found})
 
 
 def nearest_reference(points: DataFrame, references: DataFrame, features: str = "features") -> DataFrame:
@@ -95,14 +125,16 @@ def nearest_reference(points: DataFrame, references: DataFrame, features: str =
     equally near references, the one with the lowest other columns is taken.  Both new
     columns are null if there are no references.
     """
-    pairs = candidate_pairs(points, references, features)
-    if pairs is None:
+    cells = _cells(points, references, features)
+    if cells is None:
         others = references.select(F.struct(*[c for c in references.columns if c != features]).alias("nearest"))
         return points.withColumns({"distance": F.lit(None).cast("double"),
                                    "nearest": F.lit(None).cast(others.schema["nearest"].dataType)})
-    squares = F.aggregate(F.zip_with("_point", "_ref", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v)
-    pairs = pairs.select("_point", squares.alias("square"), "nearest")
-    best = F.min(F.struct("square", "nearest")).alias("best")
-    found = pairs.groupBy("_point").agg(best)
+    wanted, placed = cells
+    near = wanted.groupBy("cell").cogroup(placed.select("cell", "_ref", "_id").groupBy("cell")).applyInPandas(
+        _nearest_in_cell, "_point array<double>, square double, _id bigint")
+    best = near.groupBy("_point").agg(F.min(F.struct("square", "_id")).alias("best"))
+    found = best.withColumn("_id", F.col("best._id")).join(placed.select("_id", "nearest"), "_id").select(
+        "_point", F.struct("best.square", "nearest").alias("best"))
     return points.join(found, F.col(features) == F.col("_point"), "left").select(
         *[points[c] for c in points.columns], F.sqrt("best.square").alias("distance"), F.col("best.nearest").alias("nearest"))

@@ -31,3 +31,12 @@ def test_without_references(spark):
     points = spark.createDataFrame([(1, [0.0, 1.0])], "id int, features array<double>")
     (row,) = nearest_reference(points, points.limit(0)).collect()
     assert (row.distance, row.nearest) == (None, None)
+
+
+def test_compared_pairs_do_not_become_rows(spark):
+    """Their number grows faster than the tables, so they must not be joined, sorted or shuffled."""
+    points = spark.range(400).selectExpr("id", "array(double(id % 20), double(id div 20)) AS features")
+    found = nearest_reference(points.selectExpr("id AS point", "transform(features, x -> x + 0.5) AS features"), points)
+    assert "FlatMapCoGroupsInPandas" in found._jdf.queryExecution().toString()
+    # The middle of a square is as far from all its corners; the lowest id wins.
+    assert all(r.nearest.id == r.point and r.distance == 0.5 ** 0.5 for r in found.collect())
