@@ -370,13 +370,13 @@ def test_a_phrase_shared_by_many_questions_makes_no_pairs(spark, monkeypatch):
 
 def test_texts_unlike_the_most_copied_one_are_linked(spark):
     """Each made-up text shares its first words with a text of many copies, but is like one other text only."""
-    start = some_text(2000, 100)
-    texts = [start + " " + some_text(2001, 40)] * 5
+    start = some_text(2000, 1000)
+    texts = [start + " " + some_text(2001, 8)] * 5
     for pair in range(30):
-        end = some_text(2100 + pair, 30)
-        texts += [f"{start} {end} one more", f"{start} {end} and another"]
+        end = some_text(2100 + pair, 8)
+        texts += [f"{start} {end} one", f"{start} {end} another"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
-    found = {r.doc_id: r.group_id for r in near_duplicates.group_near_duplicates(docs, similarity=0.9).collect()}
+    found = {r.doc_id: r.group_id for r in near_duplicates.group_near_duplicates(docs, similarity=0.985).collect()}
     assert found == {i: 0 if i < 5 else i - (i - 5) % 2 for i in range(len(texts))}
 
 
