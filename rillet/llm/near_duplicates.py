@@ -19,8 +19,9 @@ Steps and their cost:
    large group at a cost that grows with its size.
 5. Connected components of the links are the groups so far.  All pairs of a band
    whose texts are in different groups are then compared too, so that no link is
-   lost because neither text is like the hub.
-6. Texts are read for pairs only whose samples agree often enough for a link.
+   lost because neither text is like the hub.  They are compared inside tasks, in
+   lists of bounded size, and only links that join two groups become rows.
+6. Texts are read only if their samples agree often enough with another text's for a link.
 """
 
 from __future__ import annotations
@@ -49,7 +50,8 @@ DF_BITS = 20
 DF_BLOCK = 1 << 14
 #: Only shingles in more documents than this share, and this number, weigh less than others.
 COMMON = (0.01, 100)
-BAND_BLOCK = 512        # members of a band that are compared with as many others in one group
+BAND_BLOCK = 1024       # members of a band that are compared with as many others in one list
+BAND_TEXT = 16 << 20    # characters that they have together
 MARK_BITS = 26
 
 _random = np.random.default_rng(20100801)
@@ -184,24 +186,77 @@ def _agree(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series((left == right).sum(axis=1) >= AGREEING)
 
 
-def _pairs_across(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The pairs in each list of members that are in different groups and share enough samples.
+class _Members:
+    """A list of texts of one band: each one's digest, its group's digest, its side of the list and its samples.
 
-    A member is its digest, its group's digest, its side and its samples.  Members on one side of a list
-    are compared in another list, unless the side is 2.
+    Members on one side are compared in another list, unless the side is 2.
     """
+
+    def __init__(self, packed: list[bytes]):
+        data = np.frombuffer(b"".join(packed), np.uint8).reshape(len(packed), -1)
+        self.digests = [m[:16] for m in packed]
+        self.root = pd.factorize(np.array([m[16:32] for m in packed], object))[0]
+        self.side, self.codes = data[:, 32], data[:, 33:]
+
+    def partners(self, i: int) -> np.ndarray:
+        """Later members in other groups that share enough samples with member ``i`` for a link."""
+        apart = (self.root[i + 1:] != self.root[i]) & ((self.side[i] == 2) | (self.side[i + 1:] != self.side[i]))
+        other = np.flatnonzero(apart) + i + 1
+        return other[(self.codes[other] == self.codes[i]).sum(axis=1) >= AGREEING]
+
+
+def _with_partners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The members of each list that may link to another of it."""
     for batch in batches:
-        found: list[tuple[bytes, bytes]] = []
-        for members in batch["members"]:
-            digests = [m[:16] for m in members]
-            data = np.frombuffer(b"".join(members), np.uint8).reshape(len(members), -1)
-            root, side, codes = pd.factorize(np.array([m[16:32] for m in members], object))[0], data[:, 32], data[:, 33:]
-            for i in range(len(members) - 1):
-                other = np.flatnonzero((root[i + 1:] != root[i]) & ((side[i] == 2) | (side[i + 1:] != side[i]))) + i + 1
-                if len(other):
-                    near = other[(codes[other] == codes[i]).sum(axis=1) >= AGREEING]
-                    found += [(min(digests[i], digests[j]), max(digests[i], digests[j])) for j in near]
-        yield pd.DataFrame(found, columns=["a", "b"])
+        found: list[tuple[int, bytes, bytes]] = []
+        for number, packed in zip(batch["list"], batch["members"]):
+            members = _Members(packed)
+            used = np.zeros(len(packed), bool)
+            for i in range(len(packed) - 1):
+                near = members.partners(i)
+                used[near] = True
+                used[i] |= len(near) > 0
+            found += [(number, members.digests[i], packed[i]) for i in np.flatnonzero(used)]
+        yield pd.DataFrame(found, columns=["list", "digest", "member"])
+
+
+def _joining_links(packed: list[bytes], texts: list[str], idf: np.ndarray, similarity: float) -> list[tuple[bytes, bytes]]:
+    """Links between the members of a list, as many as join all groups that have a link."""
+    members = _Members(packed)
+    sets = [weighted(text, idf) for text in texts]
+    lengths = np.array([len(keys) for keys, _ in sets])
+    known, numbers = np.unique(np.concatenate([keys for keys, _ in sets]), return_inverse=True)
+    numbers = np.split(numbers, np.cumsum(lengths)[:-1])
+    total = np.array([weights.sum() for _, weights in sets])
+    own = np.zeros(len(known))
+    links = []
+    for i in range(len(packed) - 1):
+        near = members.partners(i)
+        if not len(near):
+            continue
+        own[numbers[i]] = sets[i][1]
+        smaller = np.minimum(own[np.concatenate([numbers[j] for j in near])], np.concatenate([sets[j][1] for j in near]))
+        low = np.add.reduceat(smaller, np.cumsum(lengths[near]) - lengths[near])
+        own[numbers[i]] = 0
+        # Sums in another order may differ by rounding, so the similarity itself decides.
+        for j in near[low >= (similarity - 1e-6) * (total[i] + total[near] - low)]:
+            if members.root[i] != members.root[j] and weighted_jaccard(sets[i], sets[j]) >= similarity:
+                links.append((members.digests[i], members.digests[j]))
+                members.root[members.root == members.root[j]] = members.root[i]
+    return links
+
+
+def _whole_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of one list at a time, from rows sorted by ``list``."""
+    rest = pd.DataFrame()
+    for batch in batches:
+        if len(batch):
+            rows = pd.concat((rest, batch))
+            open_list = rows["list"] == rows["list"].iloc[-1]
+            yield from (group for _, group in rows[~open_list].groupby("list"))
+            rest = rows[open_list]
+    if len(rest):
+        yield rest
 
 
 def _may_be_in(digests: DataFrame, column: str) -> Column:
@@ -241,18 +296,19 @@ def _text_groups(texts: DataFrame, similarity: float) -> DataFrame:
             drawn = [samples(*found) if len((found := weighted(text, idf.value))[0]) else None for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "digest": batch["digest"],
                                 "bands": [None if codes is None else _bands(codes) for codes in drawn],
-                                "codes": [None if codes is None else codes.astype(np.uint8).tobytes() for codes in drawn]})
+                                "codes": [None if codes is None else codes.astype(np.uint8).tobytes() for codes in drawn],
+                                "size": batch["text"].str.len()})
 
     signed = saved(texts.select("doc_id", "digest", "text").mapInPandas(
-        sign, "doc_id bigint, digest binary, bands array<bigint>, codes binary"), "signatures")
+        sign, "doc_id bigint, digest binary, bands array<bigint>, codes binary, size bigint"), "signatures")
     copies = saved(signed.groupBy("digest").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("bands").alias("bands"),
-        F.first("codes").alias("codes")), "texts")
+        F.first("codes").alias("codes"), F.first("size").alias("size")), "texts")
     agree = F.pandas_udf(_agree, "boolean")
 
     def members(narrow: bool) -> DataFrame:
         bands = F.slice("bands", *((BROAD[0] + 1, NARROW[0]) if narrow else (1, BROAD[0])))
-        return copies.select("digest", "copies", "codes", F.posexplode(bands).alias("band", "key"))
+        return copies.select("digest", "copies", "codes", "size", F.posexplode(bands).alias("band", "key"))
 
     def pairs_with_hubs(narrow: bool) -> DataFrame:
         rank = F.struct(F.xxhash64("digest", "band") if narrow else F.col("copies"), "digest", "codes")
@@ -260,20 +316,33 @@ def _text_groups(texts: DataFrame, similarity: float) -> DataFrame:
         return (members(narrow).join(hubs, "key").where("hub.digest != digest").where(agree("codes", "hub.codes"))
                 .select(F.col("hub.digest").alias("a"), F.col("digest").alias("b")).distinct())
 
-    def other_pairs(groups: DataFrame) -> DataFrame:
+    def other_links(groups: DataFrame) -> DataFrame:
         placed = members(narrow=False).join(groups.withColumnRenamed("node", "digest"), "digest", "left").withColumn(
             "root", F.coalesce("root", "digest"))
-        mixed = placed.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
-        mixed = mixed.where("low < high").select("key", F.ceil(F.col("n") / BAND_BLOCK).alias("blocks"))
+        blocks = F.ceil(F.greatest(F.count("*") / BAND_BLOCK, F.sum("size") / BAND_TEXT))
+        mixed = placed.groupBy("key").agg(blocks.alias("blocks"), F.min("root").alias("low"), F.max("root").alias("high"))
+        mixed = mixed.where("low < high").select("key", "blocks")
         # Each two blocks of a band meet in one list, so that a large band is shared among many tasks.
         block = F.pmod(F.xxhash64("digest"), "blocks")
         met = placed.join(mixed, "key").withColumn("block", block).withColumn(
             "other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
         side = F.when(F.col("block") == F.col("other"), F.lit(b"\2")).when(
             F.col("block") < F.col("other"), F.lit(b"\0")).otherwise(F.lit(b"\1"))
-        lists = met.groupBy("key", F.least("block", "other"), F.greatest("block", "other")).agg(
+        lists = met.groupBy(F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("list")).agg(
             F.collect_list(F.concat("digest", "root", side, "codes")).alias("members"))
-        return lists.select("members").mapInPandas(_pairs_across, "a binary, b binary").distinct()
+        listed = saved(lists.mapInPandas(_with_partners, "list bigint, digest binary, member binary"), "lists")
+        compared = texts_of(listed.select("digest"), "listed")
+        return saved(listed.join(compared, "digest").select("list", "member", "text").repartition("list")
+                     .sortWithinPartitions("list").mapInPandas(compare_lists, "a binary, b binary"), "other-links")
+
+    def compare_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: list[tuple[bytes, bytes]] = []
+        for rows in _whole_lists(batches):
+            found += _joining_links(rows["member"].tolist(), rows["text"].tolist(), idf.value, similarity)
+            if len(found) >= 10_000:
+                yield pd.DataFrame(found, columns=["a", "b"])
+                found = []
+        yield pd.DataFrame(found, columns=["a", "b"])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -285,12 +354,15 @@ def _text_groups(texts: DataFrame, similarity: float) -> DataFrame:
                 keep.append(weighted_jaccard(known[a], weighted(right, idf.value)) >= similarity)
             yield batch.loc[keep, ["a", "b"]]
 
-    def linked(candidates: DataFrame, name: str) -> DataFrame:
+    def texts_of(digests: DataFrame, name: str) -> DataFrame:
         # Each text that is compared is written once, however many copies and pairs it has.
-        candidates = saved(candidates, f"{name}-pairs")
-        wanted = candidates.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
+        wanted = saved(digests.distinct(), f"{name}-digests")
         some = texts.select("digest", "text").where(_may_be_in(wanted, "digest"))
-        compared = saved(some.join(wanted, "digest", "left_semi").dropDuplicates(["digest"]), f"{name}-texts")
+        return saved(some.join(wanted, "digest", "left_semi").dropDuplicates(["digest"]), f"{name}-texts")
+
+    def linked(candidates: DataFrame, name: str) -> DataFrame:
+        candidates = saved(candidates, f"{name}-pairs")
+        compared = texts_of(candidates.select(F.explode(F.array("a", "b")).alias("digest")), name)
         return saved(candidates.join(compared.toDF("b", "right"), "b").join(compared.toDF("a", "left"), "a")
                      .select("a", "b", "left", "right").mapInPandas(compare, "a binary, b binary"), name)
 
@@ -299,7 +371,7 @@ def _text_groups(texts: DataFrame, similarity: float) -> DataFrame:
     links = links.unionByName(linked(_across(pairs_with_hubs(narrow=True), near_hub), "more-links"))
     groups = connected_components(links)
     # Groups stand for their links from here on.
-    links = groups.toDF("a", "b").unionByName(linked(other_pairs(groups), "other-links"))
+    links = groups.toDF("a", "b").unionByName(other_links(groups))
     groups = connected_components(links)
     return copies.join(groups, F.col("digest") == F.col("node"), "left").select(
         "digest", "first_id", "copies", F.coalesce("root", "digest").alias("root"))

@@ -380,6 +380,23 @@ def test_texts_unlike_the_most_copied_one_are_linked(spark):
     assert found == {i: 0 if i < 5 else i - (i - 5) % 2 for i in range(len(texts))}
 
 
+def test_a_large_family_of_unlinked_texts_makes_no_pairs(spark, monkeypatch):
+    """All made-up texts are alike, but only each two that follow one another are alike enough."""
+    start = some_text(2400, 400).split()
+    texts = []
+    for family in range(150):
+        words = list(start)
+        for at in range(7):
+            words[(family * 7 + at * 57) % 400] = f"new{family}at{at}"
+        texts += [" ".join(words), " ".join(words + ["end"])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    tables, save = [], near_duplicates.saved
+    monkeypatch.setattr(near_duplicates, "saved", lambda df, name: tables.append(save(df, name)) or tables[-1])
+    found = {r.doc_id: r.group_id for r in near_duplicates.group_near_duplicates(docs).collect()}
+    assert found == {i: i - i % 2 for i in range(300)}
+    assert max(table.count() for table in tables) <= 12 * len(texts)
+
+
 def test_similarity_does_not_fall_with_the_number_of_copies(spark):
     words = some_text(2200, 200).split()
     few, many = ([" ".join(words[:k] + [f"new{k}"] + words[k + 1:]) for k in range(n)] for n in (2, 60))
