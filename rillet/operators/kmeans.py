@@ -26,16 +26,19 @@ All batches before the first one whose centres are farther from the guess than
 that are settled, at least one more in every pass, and the next pass starts after
 them.  The models are the ones that batch-by-batch training gives.
 The points stay distributed; one task sees at most ``k`` rows of sums a batch,
-and about ``BORDER_POINTS`` points.
+and about ``BORDER_POINTS`` points.  Without decay, the centres after a run of
+batches are running sums over running counts, so the fold takes whole runs at once.
+Only batches with points to assign, or with a split, are trained one by one.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -150,39 +153,77 @@ def update_from_sums(centers: np.ndarray, weights: np.ndarray, rows: np.ndarray,
     return move_centers(centers, weights, counts, sums, decay)
 
 
-def rows_by_batch(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[int, np.ndarray]]:
-    """``(batch, rows)`` in turn, from frames sorted by their first column, the batch."""
-    current, parts = None, []
+def whole_batches(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``(batches, rows)`` of many whole batches at a time, from frames sorted by their first column, the batch."""
+    keys, rows = np.empty(0, np.int64), None
     for frame in frames:
         if frame.empty:
             continue
-        keys = frame.iloc[:, 0].to_numpy()
-        rows = frame.iloc[:, 1:].to_numpy(dtype=float)
-        cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-        for lo, hi in zip(np.r_[0, cuts], np.r_[cuts, len(keys)]):
-            if parts and keys[lo] != current:
-                yield current, np.vstack(parts)
-                parts = []
-            current = int(keys[lo])
-            parts.append(rows[lo:hi])
-    if parts:
-        yield current, np.vstack(parts)
-
-
-def fold_batches(frames: Iterator[pd.DataFrame], update: Callable, centers: np.ndarray,
-                 weights: np.ndarray, decay: float, chunk: int = 10_000) -> Iterator[pd.DataFrame]:
-    """Apply ``update`` per batch in order; yield the model before and after each."""
-    columns = ["batch", "before", "centers", "weights"]
-    out = []
-    for key, rows in rows_by_batch(frames):
-        before = centers
-        centers, weights = update(centers, weights, rows, decay)
-        out.append((key, before.tolist(), centers.tolist(), weights.tolist()))
-        if len(out) == chunk:
-            yield pd.DataFrame(out, columns=columns)
-            out = []
-    if out:
-        yield pd.DataFrame(out, columns=columns)
+        keys = np.concatenate((keys, frame.iloc[:, 0].to_numpy(np.int64)))
+        added = frame.iloc[:, 1:].to_numpy(dtype=float)
+        rows = added if rows is None else np.concatenate((rows, added))
+        last = int(np.searchsorted(keys, keys[-1]))
+        if last:
+            yield keys[:last], rows[:last]
+            keys, rows = keys[last:], rows[last:]
+    if len(keys):
+        yield keys, rows
+
+
+def _run_of_batches(centers: np.ndarray, weights: np.ndarray, counts: np.ndarray,
+                    sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The models after each batch of a run without decay, up to the first batch that splits a cluster."""
+    grown = weights + np.cumsum(counts, axis=0)
+    split = grown.min(axis=1) < SPLIT_RATIO * grown.max(axis=1)
+    grown = grown[:int(split.argmax())] if split.any() else grown
+    moved = (weights[:, None] * centers + np.cumsum(sums[:len(grown)], axis=0)) / grown[:, :, None]
+    return np.where((grown > weights)[:, :, None], moved, centers), grown
+
+
+def _lists(values: np.ndarray) -> pa.Array:
+    """An array of two or more dimensions as Arrow lists, nested where needed."""
+    found = pa.array(values.ravel())
+    for axis in range(values.ndim - 1, 0, -1):
+        ends = np.arange(math.prod(values.shape[:axis]) + 1, dtype=np.int32) * np.int32(values.shape[axis])
+        found = pa.ListArray.from_arrays(pa.array(ends), found)
+    return found
+
+
+def fold_batches(frames: Iterator[pd.DataFrame], centers: np.ndarray, weights: np.ndarray,
+                 decay: float) -> Iterator[pa.RecordBatch]:
+    """Apply the update rule per batch in order; yield the model before and after each.
+
+    Frames hold ``batch, cluster, count, sums…`` as :func:`update_from_sums` takes them, sorted by batch.
+    """
+    k, dim = centers.shape
+    for keys, rows in whole_batches(frames):
+        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        ends = np.r_[starts[1:], len(keys)]
+        number = np.repeat(np.arange(len(starts)), ends - starts)
+        cluster = rows[:, 0].astype(int)
+        known = cluster >= 0
+        counts, sums = np.zeros((len(starts), k)), np.zeros((len(starts), k, dim))
+        np.add.at(counts, (number[known], cluster[known]), rows[known, 1])
+        np.add.at(sums, (number[known], cluster[known]), rows[known, 2:])
+        alone = np.r_[np.unique(number[~known]) if decay == 1 else np.arange(len(starts)), len(starts)]
+        first = centers
+        after, weight = np.empty_like(sums), np.empty_like(counts)
+        at = 0
+        for stop in alone:
+            while at < min(stop + 1, len(starts)):
+                if at < stop:
+                    moved, grown = _run_of_batches(centers, weights, counts[at:stop], sums[at:stop])
+                    after[at:at + len(grown)], weight[at:at + len(grown)] = moved, grown
+                    at += len(grown)
+                    if len(grown):
+                        centers, weights = moved[-1], grown[-1]
+                        continue
+                centers, weights = update_from_sums(centers, weights, rows[starts[at]:ends[at]], decay)
+                after[at], weight[at] = centers, weights
+                at += 1
+        before = np.concatenate((first[None], after[:-1]))
+        yield pa.RecordBatch.from_arrays([pa.array(keys[starts]), _lists(before), _lists(after), _lists(weight)],
+                                         names=["batch", "before", "centers", "weights"])
 
 
 def _cluster_sums(points: DataFrame, guess: DataFrame, later: Column, dim: int,
@@ -242,23 +283,23 @@ def train_online(points: DataFrame, centers: Sequence[Sequence[float]],
     schema = ("batch bigint, before array<array<double>>, centers array<array<double>>, "
               "weights array<double>")
 
-    def fold(rows: DataFrame, update: Callable, c: np.ndarray, w: np.ndarray) -> DataFrame:
-        return rows.mapInPandas(lambda it: fold_batches(it, update, c, w, decay),
-                                schema).checkpoint()
+    def fold(rows: DataFrame, c: np.ndarray, w: np.ndarray) -> DataFrame:
+        in_order = rows.repartition(1).sortWithinPartitions(*rows.columns)
+        return in_order.mapInArrow(lambda it: fold_batches((part.to_pandas() for part in it), c, w, decay),
+                                   schema).checkpoint()
 
     points = points.where(F.col(batch).isNotNull()).select(
         F.unix_micros(batch).alias("batch"), "features").checkpoint()
     earliest = points.orderBy("batch").limit(first_guess_points).select(
-        "batch", *[F.get("features", i).alias(f"x{i}") for i in range(dim)])
-    found = fold(earliest.repartition(1).sortWithinPartitions("batch"), update_model, c0, w0)
+        "batch", F.lit(-1).alias("cluster"), F.lit(1).alias("n"), *[F.get("features", i).alias(f"x{i}") for i in range(dim)])
+    found = fold(earliest, c0, w0)
     last = found.orderBy(F.desc("batch")).select("centers").head()
     later = literal_centers(last.centers if last else c0)
     settled = []
     while True:
         guess = found
         sums, allowed = _cluster_sums(points, guess, later, dim, border_points)
-        found = fold(sums.repartition(1).sortWithinPartitions(*sums.columns),
-                     update_from_sums, c0, w0)
+        found = fold(sums, c0, w0)
         first = _moved(found, guess, later, allowed).agg(F.min("batch")).first()[0]
         if first is None:
             break

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -172,6 +173,28 @@ def test_kmeans_needs_few_passes_where_clusters_overlap(spark, monkeypatch):
     assert len(passes) <= 3
 
 
+def test_kmeans_folds_runs_of_batches_at_once(monkeypatch):
+    """Few batches are trained one by one, and every model is as if all were."""
+    rng = np.random.default_rng(6)
+    start = np.array([[0.0, 0.0], [4.0, 4.0], [-4.0, 4.0]])
+    rows = np.column_stack((np.sort(rng.integers(0, 4000, 9000)), rng.integers(0, 3, 9000), rng.integers(1, 5, 9000),
+                            rng.normal(size=(9000, 2)) * 9))
+    rows[rng.choice(9000, 20, replace=False), 1:3] = -1, 1      # points that the fold assigns
+    c, w, expected = start, np.zeros(3), []
+    for batch in np.unique(rows[:, 0]):
+        c, w = kmeans.update_from_sums(c, w, rows[rows[:, 0] == batch, 1:])
+        expected.append((c, w))
+    single, update = [], kmeans.update_from_sums
+    monkeypatch.setattr(kmeans, "update_from_sums", lambda *args: single.append(1) or update(*args))
+    frames = (pd.DataFrame(rows[i:i + 700]) for i in range(0, 9000, 700))
+    found = [r for part in kmeans.fold_batches(frames, start, np.zeros(3), 1.0) for r in part.to_pylist()]
+    assert [r["batch"] for r in found] == np.unique(rows[:, 0]).tolist()
+    assert np.allclose([r["centers"] for r in found], [c for c, _ in expected], rtol=1e-10, atol=1e-10)
+    assert np.allclose([r["weights"] for r in found], [w for _, w in expected])
+    assert [r["before"] for r in found] == [start.tolist()] + [r["centers"] for r in found[:-1]]
+    assert len(single) < 30
+
+
 def test_kmeans_without_points_gives_no_models(spark):
     none = spark.createDataFrame([], "batch_start timestamp, features array<double>")
     assert kmeans.train_online(none, [[0.0], [1.0]]).count() == 0
