@@ -12,11 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions.time import batch_start
 
+# Window lengths whose windows are counted together for a key.
+STRETCH = 4
+
 
 def _pane_windows(length: float, slide: float):
     panes = int(round(length / slide))
@@ -67,12 +70,28 @@ def sliding_count(words: DataFrame, ts: str, key: str = "word", length: float =
                   slide: float = 5.0, name: str = "count", by: Sequence[str] = ()) -> DataFrame:
     """Occurrences of each key in every sliding window that holds it.
 
-    Keys are counted per pane first (map-side combined), then each
-    ``(pane, key, count)`` is added to the windows that contain the pane.
+    Keys are counted per pane first (map-side combined).  The counts of a key
+    then meet once for each stretch of ``STRETCH`` window lengths, and its windows are
+    summed up there, so no task holds a copy of a count for every window.
     """
     by = list(by)
     per_pane = (words.select(*by, batch_start(ts, slide).alias("pane_start"), key)
                 .groupBy(*by, "pane_start", key).agg(F.count(F.lit(1)).alias("c")))
-    return (per_pane.select(*by, _window_starts("pane_start", length, slide).alias("window_start"),
-                            key, "c")
-            .groupBy(*by, "window_start", key).agg(F.sum("c").alias(name)))
+    panes, offsets = _pane_windows(length, slide)
+    width = int(round(length * 1_000_000))
+
+    def stretch(start: Column) -> Column:
+        return F.floor(start / F.lit(STRETCH * width))
+
+    pane = F.unix_micros("pane_start")
+    stretches = F.array_distinct(F.array(stretch(pane - F.lit(width - width // panes)), stretch(pane)))
+    met = (per_pane.select(*by, key, F.struct(pane.alias("at"), "c").alias("pane"), F.explode(stretches).alias("stretch"))
+           .groupBy(*by, key, "stretch").agg(F.collect_list("pane").alias("panes")))
+    starts = F.array_distinct(F.flatten(F.transform("panes", lambda p: F.transform(offsets, lambda off: p["at"] - off))))
+    each = met.select(*by, key, "panes", F.explode(
+        F.filter(starts, lambda start: stretch(start).eqNullSafe(F.col("stretch")))).alias("start"))
+    # Rows without a time are in as many windows without a start as others are in windows.
+    total = F.aggregate("panes", F.lit(0).cast("bigint"), lambda acc, p: acc + F.when(
+        F.col("start").isNull(), p["c"] * panes).when(
+        (p["at"] >= F.col("start")) & (p["at"] < F.col("start") + width), p["c"]).otherwise(F.lit(0)))
+    return each.select(*by, F.timestamp_micros("start").alias("window_start"), key, total.alias(name))

@@ -20,6 +20,12 @@ def test_batch_previews_limit_before_the_shuffle(spark, small_dir):
     assert partial > exchange
 
 
+def test_sliding_counts_fan_out_after_the_last_shuffle(spark, small_dir):
+    lines = _plan(words.sliding_word_count(spark, small_dir)).splitlines()
+    fan_out = next(i for i, line in enumerate(lines) if "Generate" in line)
+    assert fan_out < next(i for i, line in enumerate(lines) if "Exchange" in line)
+
+
 def test_scans_read_only_used_columns_and_push_filters(spark, small_dir):
     plan = _plan(messages.queue_console(spark, small_dir))
     assert "PushedFilters: [IsNotNull(queue), EqualTo(queue,lift.events)]" in plan
