@@ -18,30 +18,35 @@ The update rule per batch, in batch order:
 
 Each batch needs the centres left by the one before, but only the per-cluster
 counts and sums of its points.  So training guesses the centres that every
-batch starts from, lets Spark assign and sum all points under that guess, and
-folds the sums in batch order into new centres.  These are the next guess.
+batch starts from, and lets Spark assign and sum all points under that guess.
 A guess need not be exact: few points lie so near the border of two clusters that
-a slightly different centre would win them.  They are not summed, and the fold assigns them itself.
+a slightly different centre would win them.  They are not summed.
+
+Without decay, the centres after a run of batches are running sums over running
+counts.  So one task only folds the batches with points near a border, which it assigns itself,
+and the totals of the runs between them.  This gives the model before every run, and the
+models inside the runs are then running sums that Spark works out run by run.
+
 All batches before the first one whose centres are farther from the guess than
-that are settled, at least one more in every pass, and the next pass starts after
-them.  The models are the ones that batch-by-batch training gives.
-The points stay distributed; one task sees at most ``k`` rows of sums a batch,
-and about ``BORDER_POINTS`` points.  Without decay, the centres after a run of
-batches are running sums over running counts, so the fold takes whole runs at once.
-Only batches with points to assign, or with a split, are trained one by one.
+allowed, or that splits a cluster inside a run, are settled, at least one more in
+every pass, and the next pass starts after them with the new models as its
+guess.  The models are the ones that batch-by-batch training gives.
+One task sees about ``BORDER_POINTS`` points and the runs between them, however
+many points and batches there are.  With a decay, it sees the sums of every batch.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.operators.neighbours import nearest_reference
@@ -53,6 +58,12 @@ SPLIT_OFFSET = 1e-14
 FIRST_GUESS_POINTS = 20_000
 # About so many points near a border are left to the fold. It decides the number of passes, not the result.
 BORDER_POINTS = 100_000
+# Batches that are folded at once. It decides the time, not the result.
+RUN_BATCHES = 1_000
+# A guess is interpolated from so many of the first models, and again in every doubling of their number. It decides the number of passes, not the result.
+GUESS_MODELS = 5_000
+# Sorts before every batch.
+BEFORE_ALL = -2**63
 # Centres this close, relative to their size, differ by the order of summation only.
 SAME_CENTER = 1e-9
 # Small clusters that stand for all points while the number of clusters is chosen.
@@ -153,21 +164,19 @@ def update_from_sums(centers: np.ndarray, weights: np.ndarray, rows: np.ndarray,
     return move_centers(centers, weights, counts, sums, decay)
 
 
-def whole_batches(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """``(batches, rows)`` of many whole batches at a time, from frames sorted by their first column, the batch."""
-    keys, rows = np.empty(0, np.int64), None
+def whole_keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Frames sorted by their first column, cut anew so that rows with an equal value there stay together."""
+    kept = None
     for frame in frames:
         if frame.empty:
             continue
-        keys = np.concatenate((keys, frame.iloc[:, 0].to_numpy(np.int64)))
-        added = frame.iloc[:, 1:].to_numpy(dtype=float)
-        rows = added if rows is None else np.concatenate((rows, added))
-        last = int(np.searchsorted(keys, keys[-1]))
+        kept = frame if kept is None else pd.concat((kept, frame))
+        last = int(np.searchsorted(kept.iloc[:, 0], kept.iloc[-1, 0]))
         if last:
-            yield keys[:last], rows[:last]
-            keys, rows = keys[last:], rows[last:]
-    if len(keys):
-        yield keys, rows
+            yield kept.iloc[:last]
+            kept = kept.iloc[last:]
+    if kept is not None:
+        yield kept
 
 
 def _run_of_batches(centers: np.ndarray, weights: np.ndarray, counts: np.ndarray,
@@ -180,6 +189,30 @@ def _run_of_batches(centers: np.ndarray, weights: np.ndarray, counts: np.ndarray
     return np.where((grown > weights)[:, :, None], moved, centers), grown
 
 
+def _assign_border(centers: np.ndarray, weights: np.ndarray, counts: np.ndarray, sums: np.ndarray,
+                   batch: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The counts and sums of a run of batches with ``rows`` of ``count, sums…`` added to the cluster nearest at their time.
+
+    ``batch`` is the sorted place of each row in the run. Clusters must not split before the last of them.
+    """
+    had = weights + np.cumsum(np.vstack((np.zeros_like(counts[:1]), counts[:-1])), axis=0)
+    total = weights[:, None] * centers + np.cumsum(np.concatenate((np.zeros_like(sums[:1]), sums[:-1])), axis=0)
+    counts, sums = counts.copy(), sums.copy()
+    more, further = np.zeros_like(weights), np.zeros_like(centers)
+    points = rows[:, None, 1:] / rows[:, None, :1]
+    starts = np.flatnonzero(np.r_[True, batch[1:] != batch[:-1]]) if len(batch) else batch
+    for first, last in zip(starts.tolist(), [*starts[1:].tolist(), len(batch)]):
+        at = batch[first]
+        grown = (had[at] + more)[:, None]
+        now = (total[at] + further) / grown if grown.all() else np.where(
+            grown > 0, (total[at] + further) / np.where(grown > 0, grown, 1), centers)
+        for i, label in enumerate(((points[first:last] - now) ** 2).sum(axis=2).argmin(axis=1).tolist(), first):
+            for n, s in ((more, further), (counts[at], sums[at])):
+                n[label] += rows[i, 0]
+                s[label] += rows[i, 1:]
+    return counts, sums
+
+
 def _lists(values: np.ndarray) -> pa.Array:
     """An array of two or more dimensions as Arrow lists, nested where needed."""
     found = pa.array(values.ravel())
@@ -196,7 +229,8 @@ def fold_batches(frames: Iterator[pd.DataFrame], centers: np.ndarray, weights: n
     Frames hold ``batch, cluster, count, sums…`` as :func:`update_from_sums` takes them, sorted by batch.
     """
     k, dim = centers.shape
-    for keys, rows in whole_batches(frames):
+    for frame in whole_keys(frames):
+        keys, rows = frame.iloc[:, 0].to_numpy(np.int64), frame.iloc[:, 1:].to_numpy(dtype=float)
         starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
         ends = np.r_[starts[1:], len(keys)]
         number = np.repeat(np.arange(len(starts)), ends - starts)
@@ -205,61 +239,135 @@ def fold_batches(frames: Iterator[pd.DataFrame], centers: np.ndarray, weights: n
         counts, sums = np.zeros((len(starts), k)), np.zeros((len(starts), k, dim))
         np.add.at(counts, (number[known], cluster[known]), rows[known, 1])
         np.add.at(sums, (number[known], cluster[known]), rows[known, 2:])
-        alone = np.r_[np.unique(number[~known]) if decay == 1 else np.arange(len(starts)), len(starts)]
-        first = centers
+        border, near = number[~known], rows[~known, 1:]
+        first = centers, weights
         after, weight = np.empty_like(sums), np.empty_like(counts)
         at = 0
-        for stop in alone:
-            while at < min(stop + 1, len(starts)):
-                if at < stop:
-                    moved, grown = _run_of_batches(centers, weights, counts[at:stop], sums[at:stop])
-                    after[at:at + len(grown)], weight[at:at + len(grown)] = moved, grown
-                    at += len(grown)
-                    if len(grown):
-                        centers, weights = moved[-1], grown[-1]
-                        continue
-                centers, weights = update_from_sums(centers, weights, rows[starts[at]:ends[at]], decay)
-                after[at], weight[at] = centers, weights
-                at += 1
-        before = np.concatenate((first[None], after[:-1]))
-        yield pa.RecordBatch.from_arrays([pa.array(keys[starts]), _lists(before), _lists(after), _lists(weight)],
-                                         names=["batch", "before", "centers", "weights"])
-
-
-def _cluster_sums(points: DataFrame, guess: DataFrame, later: Column, dim: int,
-                  border_points: int) -> tuple[DataFrame, float]:
+        while at < len(starts):
+            if decay == 1:
+                run = slice(at, at + RUN_BATCHES)
+                part = slice(*np.searchsorted(border, (at, at + RUN_BATCHES)))
+                moved, grown = _run_of_batches(centers, weights, *_assign_border(
+                    centers, weights, counts[run], sums[run], border[part] - at, near[part]))
+                after[at:at + len(grown)], weight[at:at + len(grown)] = moved, grown
+                at += len(grown)
+                if len(grown):
+                    centers, weights = moved[-1], grown[-1]
+                    continue
+            centers, weights = update_from_sums(centers, weights, rows[starts[at]:ends[at]], decay)
+            after[at], weight[at] = centers, weights
+            at += 1
+        before, had = np.concatenate((first[0][None], after[:-1])), np.concatenate((first[1][None], weight[:-1]))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(keys[starts]), _lists(after), _lists(weight), _lists(before), _lists(had)],
+            names=["batch", "centers", "weights", "before", "weights_before"])
+
+
+class Guess:
+    """Centres at any time from the batch ``first`` on, between those of a few models."""
+
+    def __init__(self, models: DataFrame, first: int, centers: np.ndarray):
+        """``models`` has ``batch, centers``; those before ``first``, which starts from ``centers``, are not used."""
+        later = models.where(F.col("batch") > first).select("batch", "centers")
+        # Centres move less and less, so later models may lie farther apart.
+        i = F.row_number().over(Window.orderBy("batch"))
+        step = F.pow(F.lit(2), F.floor(F.log2(F.greatest(F.col("i") / GUESS_MODELS, F.lit(1.0))))).cast("long")
+        later = later.withColumn("i", i).where(F.col("i") % step == 0).drop("i")
+        few = later.toPandas().sort_values("batch")
+        self.shape = centers.shape
+        self.times = np.r_[first, few["batch"].to_numpy(np.int64)]
+        self.centers = np.array([centers, *map(np.stack, few["centers"])]).reshape(len(self.times), -1)
+
+    def at(self, batches: np.ndarray) -> np.ndarray:
+        found = [np.interp(batches, self.times, values) for values in self.centers.T]
+        return np.stack(found, axis=1).reshape(-1, *self.shape)
+
+
+def _place(points: pd.DataFrame, guess: Guess) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Nearest guessed centre of ``batch, x…``, the distance to the second, and how much farther that is."""
+    square = ((points.iloc[:, 1:].to_numpy(float)[:, None, :] - guess.at(points.iloc[:, 0].to_numpy())) ** 2).sum(axis=2)
+    if square.shape[1] == 1:
+        return np.zeros(len(points), int), np.zeros(len(points)), np.full(len(points), np.finfo(float).max)
+    two = np.sqrt(np.partition(square, 1, axis=1)[:, :2])
+    return square.argmin(axis=1), two[:, 1], two[:, 1] - two[:, 0]
+
+
+def _cluster_sums(points: DataFrame, guess: Guess, border_points: int) -> tuple[DataFrame, float]:
     """Count and sums of each batch's points per cluster, under the guessed centres, and how far these may be off.
 
     Points that could change their cluster within that distance are in cluster -1, a row for each different one.
     """
-    placed = points.join(guess.select("batch", "before"), "batch", "left").withColumn(
-        "distances", squared_distances(F.col("features"), F.coalesce("before", later)))
-    nearest_two = F.slice(F.array_sort(F.transform("distances", F.sqrt)), 1, 2)
-    placed = placed.withColumn("two", nearest_two).withColumn("gap", F.get("two", 1) - F.get("two", 0))
+    xs = points.columns[1:]
+
+    def gaps(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield pd.DataFrame({"gap": _place(frame, guess)[2]})
+
+    def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            label, far, more = _place(frame, guess)
+            # Room for rounding; a gap that is not a number counts as near.
+            clear = (more > gap + SAME_CENTER * np.maximum(far, 1.0)) & (more < math.inf) | (guess.shape[0] == 1)
+            frame.insert(1, "cluster", np.where(clear, label, -1))
+            yield frame
+
     n = max(points.count(), 1)
-    gap = placed.agg(F.percentile_approx("gap", min(1.0, border_points / n), 10_000)).first()[0] or 0.0
-    # Room for rounding; a gap that is not a number counts as near.
-    clear = (F.col("gap") > gap + SAME_CENTER * F.greatest(F.get("two", 1), F.lit(1.0))) & (F.col("gap") < math.inf)
-    border = ~F.coalesce(clear, F.lit(True))
-    label = F.array_position("distances", F.array_min("distances")) - 1
-    sums = [F.sum(F.get("features", i)).alias(f"s{i}") for i in range(dim)]
-    rows = placed.groupBy("batch", F.when(border, -1).otherwise(label).cast("int").alias("cluster"),
-                          F.when(border, F.col("features")).alias("point")).agg(F.count(F.lit(1)).alias("n"), *sums)
+    gap = points.mapInPandas(gaps, "gap double").agg(
+        F.percentile_approx("gap", min(1.0, border_points / n), 10_000)).first()[0] or 0.0
+    placed = points.mapInPandas(place, ", ".join(["batch bigint", "cluster int", *[f"{x} double" for x in xs]]))
+    rows = placed.groupBy("batch", "cluster", F.when(F.col("cluster") < 0, F.array(*xs)).alias("point")).agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(x).alias(x) for x in xs])
     # Both distances change by no more than their centre moves.
-    return rows.drop("point"), gap / (2 * math.sqrt(dim)) if math.isfinite(gap) else 0.0
+    return rows.drop("point"), gap / (2 * math.sqrt(len(xs))) if math.isfinite(gap) else 0.0
 
 
-def _moved(found: DataFrame, guess: DataFrame, later: Column, allowed: float) -> DataFrame:
-    """Batches that start from centres with a coordinate farther from the guess than ``allowed``."""
-    def differs(a: Column, b: Column) -> Column:
-        near = F.abs(a - b) <= F.greatest(F.lit(allowed), SAME_CENTER * F.greatest(F.abs(a), F.lit(1.0)))
-        return ~(a.eqNullSafe(b) | near)
+def mark_runs(frames: Iterator[pd.DataFrame], first: int, decay: float) -> Iterator[pd.DataFrame]:
+    """Add ``run``, the last batch of the run that a batch is in, to rows of ``batch, cluster…`` sorted by batch.
+
+    The first batch of all, those with points to assign and, with a decay, all others are runs of their own.
+    """
+    for frame in whole_keys(frames):
+        batch, row = np.unique(frame["batch"].to_numpy(), return_inverse=True)
+        alone = (batch == first) | (decay != 1)
+        alone[row[frame["cluster"].to_numpy() < 0]] = True
+        ends = np.flatnonzero(alone | np.r_[alone[1:], True])
+        yield frame.assign(run=batch[ends[np.searchsorted(ends, row)]])
 
-    pairs = found.select("batch", "before").join(
-        guess.select("batch", F.col("before").alias("guessed")), "batch", "left")
-    per_center = F.zip_with("before", F.coalesce("guessed", later),
-                            lambda c, g: F.exists(F.zip_with(c, g, differs), lambda d: d))
-    return pairs.where(F.exists(per_center, lambda d: d))
+
+def models_in_runs(frames: Iterator[pd.DataFrame], guess: Guess, allowed: float) -> Iterator[pa.RecordBatch]:
+    """The models after all batches of each run but its last, and which batches are ``wrong``.
+
+    Frames hold ``run, batch, cluster, count, values…`` sorted by run and batch: first the weights and
+    centres before the run, in batch ``BEFORE_ALL``, then the sums of its batches but the last.
+    A batch is wrong if it starts from centres with a coordinate farther from the guess than ``allowed``,
+    or if it splits a cluster.
+    """
+    for frame in whole_keys(frames):
+        keys, rows = frame.iloc[:, :2].to_numpy(np.int64), frame.iloc[:, 2:].to_numpy(float)
+        starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)])
+        number = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(keys)]))
+        run, batch = keys[starts].T
+        counts, sums = np.zeros((len(starts), guess.shape[0])), np.zeros((len(starts), *guess.shape))
+        np.add.at(counts, (number, rows[:, 0].astype(int)), rows[:, 1])
+        np.add.at(sums, (number, rows[:, 0].astype(int)), rows[:, 2:])
+        opens = batch == BEFORE_ALL
+        start = np.flatnonzero(opens)[np.cumsum(opens) - 1]
+        had, centers = counts[start], sums[start]
+        counts[opens], sums[opens] = 0, 0
+        counts, sums = np.cumsum(counts, axis=0), np.cumsum(sums, axis=0)
+        added = counts - counts[start]
+        weights = had + added
+        with np.errstate(invalid="ignore", divide="ignore"):
+            moved = (had[:, :, None] * centers + sums - sums[start]) / weights[:, :, None]
+        centers = np.where((added > 0)[:, :, None], moved, centers)
+        following = np.where(np.r_[opens[1:], True], run, np.r_[batch[1:], 0])
+        guessed = guess.at(following)
+        near = np.abs(centers - guessed) <= np.maximum(allowed, SAME_CENTER * np.maximum(np.abs(centers), 1.0))
+        split = ~opens & (weights.min(axis=1) < SPLIT_RATIO * weights.max(axis=1))
+        wrong = np.where(split, batch, following)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(batch, mask=opens), _lists(centers), _lists(weights),
+             pa.array(wrong, mask=~split & near.all(axis=(1, 2)))], names=["batch", "centers", "weights", "wrong"])
 
 
 def train_online(points: DataFrame, centers: Sequence[Sequence[float]],
@@ -279,36 +387,56 @@ def train_online(points: DataFrame, centers: Sequence[Sequence[float]],
     checkpoint_root(spark)
     c0 = np.asarray(centers, dtype=float)
     w0 = np.zeros(len(c0)) if weights is None else np.asarray(weights, dtype=float)
-    dim = c0.shape[1]
-    schema = ("batch bigint, before array<array<double>>, centers array<array<double>>, "
-              "weights array<double>")
+    xs = [f"x{i}" for i in range(c0.shape[1])]
+    model = "batch bigint, centers array<array<double>>, weights array<double>"
 
     def fold(rows: DataFrame, c: np.ndarray, w: np.ndarray) -> DataFrame:
         in_order = rows.repartition(1).sortWithinPartitions(*rows.columns)
         return in_order.mapInArrow(lambda it: fold_batches((part.to_pandas() for part in it), c, w, decay),
-                                   schema).checkpoint()
+                                   f"{model}, before array<array<double>>, weights_before array<double>").checkpoint()
 
     points = points.where(F.col(batch).isNotNull()).select(
-        F.unix_micros(batch).alias("batch"), "features").checkpoint()
-    earliest = points.orderBy("batch").limit(first_guess_points).select(
-        "batch", F.lit(-1).alias("cluster"), F.lit(1).alias("n"), *[F.get("features", i).alias(f"x{i}") for i in range(dim)])
-    found = fold(earliest, c0, w0)
-    last = found.orderBy(F.desc("batch")).select("centers").head()
-    later = literal_centers(last.centers if last else c0)
+        F.unix_micros(batch).alias("batch"), *[F.get("features", i).alias(x) for i, x in enumerate(xs)]).checkpoint()
+    earliest = points.orderBy("batch").limit(first_guess_points)
+    found = fold(earliest.select("batch", F.lit(-1).alias("cluster"), F.lit(1).alias("n"), *xs), c0, w0)
     settled = []
-    while True:
-        guess = found
-        sums, allowed = _cluster_sums(points, guess, later, dim, border_points)
-        found = fold(sums, c0, w0)
-        first = _moved(found, guess, later, allowed).agg(F.min("batch")).first()[0]
+    # All points of these batches were seen, except perhaps of the last one.
+    last = found.orderBy(F.desc("batch")).select("batch", "before", "weights_before").head()
+    if last:
+        settled.append(found.where(F.col("batch") < last.batch).select("batch", "centers", "weights"))
+        c0, w0 = np.array(last.before), np.array(last.weights_before)
+        points = points.where(F.col("batch") >= last.batch)
+        guess = Guess(found, last.batch, c0)
+    first = last and last.batch
+    while first is not None:
+        start = first
+        sums, allowed = _cluster_sums(points, guess, border_points)
+        marked = sums.repartitionByRange("batch").sortWithinPartitions("batch").mapInPandas(
+            lambda it: mark_runs(it, start, decay), ", ".join(
+                ["batch bigint", "cluster int", "n bigint", *[f"{x} double" for x in xs], "run bigint"])).checkpoint()
+        alone = F.when(F.col("cluster") < 0, F.array(*xs)).alias("point")
+        found = fold(marked.groupBy(F.col("run").alias("batch"), "cluster", alone).agg(
+            F.sum("n").alias("n"), *[F.sum(x).alias(x) for x in xs]).drop("point"), c0, w0)
+        before = found.select(F.col("batch").alias("run"), F.lit(BEFORE_ALL).alias("batch"), F.posexplode(
+            F.arrays_zip("weights_before", "before")).alias("cluster", "m")).select(
+            "run", "batch", "cluster", F.col("m.weights_before").alias("n"),
+            *[F.get("m.before", i).alias(x) for i, x in enumerate(xs)])
+        inside = before.unionByName(marked.where(F.col("batch") < F.col("run"))).repartition("run").sortWithinPartitions(
+            "run", "batch")
+        inside = inside.mapInArrow(lambda it: models_in_runs((part.to_pandas() for part in it), guess, allowed),
+                                   f"{model}, wrong bigint").checkpoint()
+        first = inside.agg(F.min("wrong")).first()[0]
+        models = found.select("batch", "centers", "weights").unionByName(
+            inside.where(F.col("batch").isNotNull()).drop("wrong"))
         if first is None:
+            settled.append(models)
             break
-        settled.append(found.where(F.col("batch") < first))
-        model = settled[-1].orderBy(F.desc("batch")).select("centers", "weights").head()
-        c0, w0 = np.array(model.centers), np.array(model.weights)
+        settled.append(models.where(F.col("batch") < first))
+        reached = settled[-1].orderBy(F.desc("batch")).head()
+        c0, w0 = np.array(reached.centers), np.array(reached.weights)
         points = points.where(F.col("batch") >= first)
-    for part in settled:
-        found = found.unionByName(part)
+        guess = Guess(found, first, c0)
+    found = reduce(DataFrame.unionByName, settled) if settled else found
     if final_only:
         found = found.orderBy(F.desc("batch")).limit(1)
     each = F.posexplode(F.arrays_zip("centers", "weights")).alias("cluster", "model")

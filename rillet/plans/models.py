@@ -170,7 +170,7 @@ def _scored_with_versions(spark: SparkSession, folder: str) -> DataFrame:
     initial = [row["center"] for row in start.orderBy("cluster").collect()]
     history = _materialize(spark, kmeans.train_online(training_points(spark, folder), initial))
     versions = kmeans.model_versions(history).withColumnRenamed("batch_start", "model_batch")
-    scoring = scoring_points(spark, folder)
+    scoring = _materialize(spark, scoring_points(spark, folder))
     lookup = _materialize(spark, latest_version(scoring, history, "batch_start", "batch_start",
                                                 name="model_batch"))
     with_model = scoring.join(lookup, "batch_start", "left").join(versions, "model_batch", "left")

@@ -195,6 +195,47 @@ def test_kmeans_folds_runs_of_batches_at_once(monkeypatch):
     assert len(single) < 30
 
 
+def _same_models(history, seconds, xs, centers, weights):
+    """Whether the models are those of training batch by batch."""
+    got = {(r.t, r.cluster): (r.center, r.weight) for r in history.withColumn("t", F.unix_seconds("batch_start")).collect()}
+    c, w = np.array(centers), np.array(weights, float)
+    for t, x in zip(seconds, xs):
+        c, w = kmeans.update_model(c, w, x[None])
+        for j in range(len(c)):
+            assert np.allclose(got[t, j][0], c[j], rtol=1e-8, atol=1e-8) and math.isclose(got[t, j][1], w[j], rel_tol=1e-12)
+    assert len(got) == len(seconds) * len(centers)
+
+
+def test_kmeans_folds_few_rows_in_one_task(spark, monkeypatch):
+    """One task sees the points between clusters and the totals of the runs between them, not all batches."""
+    rng = np.random.default_rng(8)
+    centers = [[0.0, 0.0], [4.0, 4.0], [-4.0, 4.0]]
+    xs = rng.normal(size=(8000, 2)) + np.array(centers)[rng.integers(0, 3, 8000)]
+    pts = spark.createDataFrame([(t, x.tolist()) for t, x in enumerate(xs)], "t long, features array<double>")
+    seen, fold = spark.sparkContext.accumulator(0), kmeans.fold_batches
+
+    def counted(frames, *args):
+        return fold((seen.add(len(frame)) or frame for frame in frames), *args)
+
+    monkeypatch.setattr(kmeans, "fold_batches", counted)
+    history = kmeans.train_online(pts.withColumn("batch_start", F.timestamp_seconds("t")), centers,
+                                  first_guess_points=1000, border_points=100)
+    assert 1000 < seen.value < 5000
+    _same_models(history, range(8000), xs, centers, [0, 0, 0])
+
+
+def test_kmeans_splits_a_cluster_between_far_batches(spark):
+    """The heaviest cluster outgrows the lightest long after the first batches, with no point near a border."""
+    xs = np.array([[0.5 + (-1) ** t * (1 + t % 7 / 10)] for t in range(400)])
+    pts = spark.createDataFrame([(t, x.tolist()) for t, x in enumerate(xs)], "t long, features array<double>")
+    start, weights = [[0.5], [90.0]], [1e8 - 299.5, 1.0]
+    history = kmeans.train_online(pts.withColumn("batch_start", F.timestamp_seconds("t")), start, weights,
+                                  first_guess_points=20, border_points=5).cache()
+    light = {r.t: r.weight for r in history.where("cluster = 1").withColumn("t", F.unix_seconds("batch_start")).collect()}
+    assert light[298] == 1 and light[299] > 1e7
+    _same_models(history, range(400), xs, start, weights)
+
+
 def test_kmeans_without_points_gives_no_models(spark):
     none = spark.createDataFrame([], "batch_start timestamp, features array<double>")
     assert kmeans.train_online(none, [[0.0], [1.0]]).count() == 0
